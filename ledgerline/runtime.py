@@ -88,3 +88,26 @@ def remove_own(spark: SparkSession, uri: str) -> None:
 
 def env_flag(name: str) -> bool:
     return os.environ.get(name, "").lower() in ("1", "true", "yes")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs that run Python inside tasks (pandas functions, stateful streaming) call
+    this once per Spark application; the package is zipped and added with
+    `addPyFile`, which distributes it with the application's files.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="ledgerline-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out_dir, "ledgerline"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
