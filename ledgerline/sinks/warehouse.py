@@ -233,3 +233,29 @@ class Warehouse:
 
     def row_count(self, table: str) -> int:
         return self.read(table).count()
+
+
+def split_by_age(warehouse: Warehouse, table: str, archive_table: str, ts_column: str, cutoff) -> dict:
+    """Move rows with `ts_column` strictly before `cutoff` to an archive table.
+
+    The archive is written first, the live rows go to a staging folder, and the
+    table is replaced only after archived + live equals the rows read. Rows with
+    a null time stay live.
+    """
+    spark = warehouse.spark
+    src = warehouse.read(table)
+    total = src.count()
+    is_old = F.coalesce(F.col(ts_column) < F.lit(cutoff), F.lit(False))
+    old_obs, live_obs = Observation("archived_rows"), Observation("live_rows")
+    warehouse.append(src.where(is_old).observe(old_obs, F.count(F.lit(1)).alias("n")), archive_table)
+    staging = warehouse.location(table) + f"__staging_{uuid.uuid4().hex[:12]}"
+    src.where(~is_old).observe(live_obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(staging)
+    archived, live = int(old_obs.get["n"]), int(live_obs.get["n"])
+    try:
+        if archived + live != total:
+            raise RuntimeError(f"retention of {table}: {archived} archived + {live} live != {total} read")
+        schema = src.schema
+        spark.read.schema(schema).parquet(staging).write.mode("overwrite").parquet(warehouse.location(table))
+    finally:
+        remove_own(spark, staging)
+    return {"archive": archived, "live": live, "total": total}
