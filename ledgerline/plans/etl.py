@@ -203,3 +203,40 @@ def run_incremental_sales_load(spark: SparkSession, tables_dir: str,
                                warehouse_root: str | None = None) -> DataFrame:
     return incremental_sales_load(spark, _warehouse(spark, warehouse_root),
                                   read_table(spark, tables_dir, "purchases"))
+
+
+# ---- product change batches ----------------------------------------------------
+
+CHANGE_COLUMNS = ["name", "category", "price", "brand", "updated_date"]
+
+
+def latest_changes(product_updates: DataFrame):
+    """The winning change per product: greatest change_ts, ties to the greatest change_id.
+
+    Copies of a change_id count once; changes with a null product_id are returned
+    apart as quarantine. `max_by` is a streaming aggregate with map-side partials,
+    so a product with very many changes is combined before the shuffle.
+    """
+    once = product_updates.dropDuplicates(["change_id"])
+    quarantine = once.where(F.col("product_id").isNull())
+    keyed = once.where(F.col("product_id").isNotNull())
+    latest = keyed.groupBy("product_id").agg(
+        F.max_by(F.struct(*CHANGE_COLUMNS), F.struct("change_ts", "change_id")).alias("c"))
+    return latest.select("product_id", *[F.col(f"c.{c}").alias(c) for c in CHANGE_COLUMNS]), quarantine
+
+
+def product_change_upsert(spark: SparkSession, warehouse: Warehouse, product_updates: DataFrame,
+                          table: str = PRODUCTS_TABLE,
+                          quarantine_table: str = "raw_data.product_change_rejects") -> DataFrame:
+    """Merge a change batch into the product table: new products inserted, changed
+    columns overwritten by the latest change (nulls included), others kept."""
+    changes, quarantine = latest_changes(product_updates)
+    warehouse.append(quarantine, quarantine_table)
+    warehouse.upsert(changes, table, ["product_id"], update_columns=CHANGE_COLUMNS)
+    return warehouse.read(table)
+
+
+def run_product_change_upsert(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, warehouse_root)
+    wh.replace(read_table(spark, tables_dir, "shop_products"), PRODUCTS_TABLE, primary_key=["product_id"])
+    return product_change_upsert(spark, wh, read_table(spark, tables_dir, "product_updates"))

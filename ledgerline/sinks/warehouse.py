@@ -156,12 +156,16 @@ class Warehouse:
             raise ValueError(f"unknown load strategy {if_exists!r}")
 
     def upsert(self, df: DataFrame, table: str, conflict_columns: Sequence[str],
-               update_columns: Sequence[str] | None = None) -> int:
+               update_columns: Sequence[str] | None = None,
+               precedence: Sequence[str] | None = None) -> int:
         """Merge a batch into a table by key and return the batch's row count.
 
         New keys are inserted; a matched key takes the batch's `update_columns`
         (default all non-key columns), nulls included, and keeps its other values.
-        Null keys never match. An empty key list or a key repeated within the batch
+        Null keys never match. With `precedence` columns, a matched key takes the
+        batch row only when its precedence tuple is greater than the stored one,
+        so replaying a batch, or batches out of order, converges to the same
+        table. An empty key list or a key repeated within the batch
         is an error; the batch's repeat check rides on the merge itself, through
         an observed window count on the key partitioning the join uses anyway.
         """
@@ -191,6 +195,11 @@ class Warehouse:
         joined = t.join(b, cond, "full_outer")
         in_b = F.coalesce(F.col("__in_b"), F.lit(False))
         in_t = F.coalesce(F.col("__in_t"), F.lit(False))
+        if precedence:
+            newer = (F.struct(*[F.col(f"b_{idx[c]}") for c in precedence])
+                     > F.struct(*[F.col(f"t_{idx[c]}") for c in precedence]))
+            in_b = in_b & (~in_t | F.coalesce(newer, F.lit(False)))
+            updates = set(cols) - set(keys)
         out = []
         for c in cols:
             i = idx[c]
@@ -204,7 +213,7 @@ class Warehouse:
         merged = joined.observe(
             obs,
             F.coalesce(F.max("__copies"), F.lit(0)).alias("max_copies"),
-            F.count_if(in_b).alias("batch_rows"),
+            F.count_if(F.coalesce(F.col("__in_b"), F.lit(False))).alias("batch_rows"),
         ).select(*out)
         staging = self.location(table) + f"__staging_{uuid.uuid4().hex[:12]}"
         merged.write.mode("errorifexists").parquet(staging)
