@@ -15,6 +15,10 @@ from ledgerline.operators.quality import (
 )
 from ledgerline.plans.etl import _warehouse, transform_products, transform_sales, transform_users
 from ledgerline.sinks.warehouse import Warehouse
+from ledgerline.plans.reference_sql import (
+    CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
+    half_up_average,
+)
 from ledgerline.sources.tables import read_table
 
 log = logging.getLogger("ledgerline.quality")
@@ -145,3 +149,29 @@ def run_check_type_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("shop_products", read_table(spark, tables_dir, "shop_products"), PRODUCT_LIMITS),
         ("purchases", read_table(spark, tables_dir, "purchases"), SALES_LIMITS),
     ])
+
+
+# ---- reference SQL -------------------------------------------------------------
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'user_id' AS "constraint", user_id AS value, count(*) AS sales_rows FROM purchases
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM shop_users WHERE user_id IS NOT NULL)
+GROUP BY user_id
+UNION ALL
+SELECT 'product_id', product_id, count(*) FROM purchases
+WHERE product_id IS NOT NULL
+  AND product_id NOT IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL)
+GROUP BY product_id"""
+
+CHECK_UNIQUE_SQL = """
+SELECT 'shop_users' AS table_name, 'user_id' AS column_name, user_id AS value, count(*) AS occurrences
+FROM shop_users WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1
+UNION ALL
+SELECT 'shop_users', 'email', email, count(*) FROM shop_users WHERE email IS NOT NULL
+GROUP BY email HAVING count(*) > 1
+UNION ALL
+SELECT 'shop_products', 'product_id', product_id, count(*) FROM shop_products WHERE product_id IS NOT NULL
+GROUP BY product_id HAVING count(*) > 1
+UNION ALL
+SELECT 'purchases', 'sale_id', sale_id, count(*) FROM purchases WHERE sale_id IS NOT NULL
+GROUP BY sale_id HAVING count(*) > 1"""

@@ -18,6 +18,10 @@ from ledgerline.plans.etl import _warehouse
 from ledgerline.plans.marts import col_or_null
 from ledgerline.runtime import stage
 from ledgerline.sinks.warehouse import Warehouse
+from ledgerline.plans.reference_sql import (
+    CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
+    half_up_average,
+)
 from ledgerline.sources.tables import read_table
 
 # Dashboard age bands, right-closed: (0,25], (25,35], (35,45], (45,100].
@@ -217,3 +221,48 @@ def run_store_avg_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_dashboard_refresh(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     return dashboard_refresh(spark, _warehouse(spark, warehouse_root), read_table(spark, tables_dir, "shop_users"),
                              read_table(spark, tables_dir, "shop_products"), read_table(spark, tables_dir, "purchases"))
+
+
+# ---- reference SQL -------------------------------------------------------------
+
+DAILY_REVENUE_SQL = "WITH" + CLEAN_PURCHASES + """
+SELECT sale_date AS date, CAST(sum(total_amount) AS DECIMAL(20,2)) AS sales
+FROM clean_purchases GROUP BY sale_date ORDER BY date"""
+
+TOP_PRODUCTS_SQL = "WITH" + CLEAN_PURCHASES + """
+SELECT CAST(row_number() OVER (ORDER BY sales DESC, product_id) AS INT) AS rank, product_id, sales
+FROM (SELECT product_id, CAST(sum(total_amount) AS DECIMAL(20,2)) AS sales
+      FROM clean_purchases GROUP BY product_id)
+ORDER BY sales DESC, product_id LIMIT 5"""
+
+STORE_REVENUE_SQL = "WITH" + CLEAN_PURCHASES + """
+SELECT store_location, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total
+FROM clean_purchases GROUP BY store_location ORDER BY total DESC, store_location"""
+
+STORE_AVG_ORDER_SQL = "WITH" + CLEAN_PURCHASES + """
+SELECT store_location, CAST(sum(total_amount) AS DOUBLE) / count(*) AS mean_amount
+FROM clean_purchases GROUP BY store_location ORDER BY mean_amount DESC, store_location"""
+
+PAYMENT_METHOD_COUNTS_SQL = "WITH" + CLEAN_PURCHASES + """
+SELECT payment_method AS value, count(*) AS count
+FROM clean_purchases GROUP BY payment_method ORDER BY count DESC, value"""
+
+USER_LOCATION_COUNTS_SQL = "WITH" + CLEAN_USERS + """
+SELECT location AS value, count(*) AS count
+FROM clean_users GROUP BY location ORDER BY count DESC, value"""
+
+AGE_BANDS_SQL = "WITH" + CLEAN_USERS + """,
+bands AS (SELECT * FROM (VALUES ('18-24', 0, 25, 0), ('25-34', 25, 35, 1), ('35-44', 35, 45, 2),
+                                ('45+', 45, 100, 3)) AS b(age_band, lo, hi, ord))
+SELECT b.age_band, count(u.age) AS users
+FROM bands b LEFT JOIN clean_users u ON u.age > b.lo AND u.age <= b.hi
+GROUP BY b.age_band, b.ord ORDER BY b.ord"""
+
+DASHBOARD_KPIS_SQL = "WITH" + CLEAN_PURCHASES + "," + CLEAN_USERS + "," + CLEAN_PRODUCTS + """
+SELECT (SELECT count(*) FROM clean_users) AS total_users,
+       (SELECT count(*) FROM clean_products) AS total_products,
+       CAST((SELECT sum(total_amount) FROM clean_purchases) AS DECIMAL(20,2)) AS total_sales,
+       (SELECT CAST(sum(total_amount) AS DOUBLE) / count(*) FROM clean_purchases) AS avg_order_value,
+       CAST((SELECT sum(total_amount) FROM clean_purchases) AS DECIMAL(20,2)) AS total_revenue,
+       (SELECT count(DISTINCT location) FROM clean_users) AS unique_locations,
+       (SELECT count(DISTINCT category) FROM clean_products) AS product_categories"""

@@ -18,6 +18,10 @@ from ledgerline.operators.clean import clean_data, q
 from ledgerline.plans.runlog import RunLog
 from ledgerline.runtime import scratch_root
 from ledgerline.sinks.warehouse import Warehouse
+from ledgerline.plans.reference_sql import (
+    CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
+    half_up_average,
+)
 from ledgerline.sources.tables import read_table
 
 USERS_TABLE = "raw_data.users"
@@ -141,39 +145,43 @@ def sales_etl(spark: SparkSession, warehouse: Warehouse, purchases: DataFrame,
 
 
 def incremental_sales_load(spark: SparkSession, warehouse: Warehouse, purchases: DataFrame,
-                           stop_after: int | None = None) -> DataFrame:
-    """Load purchases batch by batch, one extraction day per batch, oldest first.
+                           stop_after: int | None = None, batch_unit: str = "day") -> DataFrame:
+    """Load purchases batch by batch in extraction order, oldest first.
 
-    Each batch is cleaned and upserted as in `sales_etl`; after its write the
-    batch's extraction day is committed as the high-water mark in a small
-    warehouse table. A restart skips days at or before the mark. `stop_after`
-    stops after that many batches, as an interrupted run would.
+    A batch is one extraction day (or week, or month with `batch_unit`). Each is
+    cleaned and upserted as in `sales_etl`; after its write the batch's last
+    extraction day is committed as the high-water mark in a small warehouse
+    table. A restart skips days at or before the mark. `stop_after` stops after
+    that many batches, as an interrupted run would.
 
     A later extraction always wins over an earlier one for the same sale, and
-    batches arrive in extraction order, so upserting day by day ends in the same
-    table as one upsert of everything. Exact repeats never span two days, since
-    the extraction time is part of the row.
+    batches arrive in extraction order, so upserting batch by batch ends in the
+    same table as one upsert of everything. Exact repeats never span two
+    batches, since the extraction time is part of the row.
     """
+    if batch_unit not in ("day", "week", "month"):
+        raise ValueError(f"batch_unit must be day, week or month, not {batch_unit!r}")
     mark_table = "analytics.sales_load_watermark"
     mark = None
     if warehouse.exists(mark_table):
         row = warehouse.read(mark_table).agg(F.max("extraction_day").alias("d")).first()
         mark = row["d"] if row else None
-    days_df = purchases.select(F.to_date("extraction_timestamp").alias("d")).distinct()
-    if mark is not None:
-        days_df = days_df.where(F.col("d") > F.lit(mark))
-    days = sorted(r["d"] for r in days_df.collect())
+    day = F.to_date("extraction_timestamp")
+    pending = purchases if mark is None else purchases.where(day > F.lit(mark))
+    unit = F.date_trunc(batch_unit, day).cast("date") if batch_unit != "day" else day
+    batches = sorted((r["b"], r["last"]) for r in
+                     pending.groupBy(unit.alias("b")).agg(F.max(day).alias("last")).collect())
     done = 0
-    for day in days:
+    for start, last in batches:
         if stop_after is not None and done >= stop_after:
             break
-        batch = purchases.where(F.to_date("extraction_timestamp") == F.lit(day))
+        batch = pending.where(unit == F.lit(start))
         cleaned = transform_sales(batch)
         if not warehouse.exists(SALES_TABLE):
             warehouse.create(SALES_TABLE, cleaned.schema, primary_key=["sale_id"])
         warehouse.upsert(cleaned, SALES_TABLE, ["sale_id"])
         warehouse.append(
-            spark.createDataFrame([(day, _dt.datetime.now().replace(tzinfo=None))],
+            spark.createDataFrame([(last, _dt.datetime.now().replace(tzinfo=None))],
                                   "extraction_day date, committed_at timestamp_ntz"),
             mark_table,
         )
@@ -200,9 +208,10 @@ def run_sales_etl(spark: SparkSession, tables_dir: str, warehouse_root: str | No
 
 
 def run_incremental_sales_load(spark: SparkSession, tables_dir: str,
-                               warehouse_root: str | None = None) -> DataFrame:
+                               warehouse_root: str | None = None, batch_unit: str = "month") -> DataFrame:
+    """Monthly batches: each batch is a full-table upsert, so batch count drives cost."""
     return incremental_sales_load(spark, _warehouse(spark, warehouse_root),
-                                  read_table(spark, tables_dir, "purchases"))
+                                  read_table(spark, tables_dir, "purchases"), batch_unit=batch_unit)
 
 
 # ---- product change batches ----------------------------------------------------
@@ -240,3 +249,12 @@ def run_product_change_upsert(spark: SparkSession, tables_dir: str, warehouse_ro
     wh = _warehouse(spark, warehouse_root)
     wh.replace(read_table(spark, tables_dir, "shop_products"), PRODUCTS_TABLE, primary_key=["product_id"])
     return product_change_upsert(spark, wh, read_table(spark, tables_dir, "product_updates"))
+
+
+# ---- reference SQL -------------------------------------------------------------
+
+USERS_ETL_SQL = "WITH" + LOADED_USERS + " SELECT * FROM users"
+
+PRODUCTS_ETL_SQL = "WITH" + LOADED_PRODUCTS + " SELECT * FROM products"
+
+SALES_ETL_SQL = "WITH" + LOADED_SALES + " SELECT * FROM sales"

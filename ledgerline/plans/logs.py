@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.clean import cast_types, clean_data, standardize_columns
+from ledgerline.plans.reference_sql import (
+    CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
+    half_up_average,
+)
 from ledgerline.sources.tables import read_table
 
 
@@ -86,3 +90,22 @@ def run_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_transform_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit, _summary, _out = transform_audit(read_table(spark, tables_dir, "shop_products"))
     return audit
+
+
+# ---- reference SQL -------------------------------------------------------------
+
+RUN_SUMMARY_SQL = """
+WITH log AS (SELECT DISTINCT * FROM step_log)
+SELECT run_id, arg_min(pipeline_name, entry_id) AS pipeline_name, count(*) AS total_steps,
+       count(*) FILTER (WHERE status = 'success') AS successful_steps,
+       count(*) FILTER (WHERE status = 'error') AS failed_steps,
+       arg_min(logged_at, entry_id) AS start_time, arg_max(logged_at, entry_id) AS end_time
+FROM log GROUP BY run_id"""
+
+LOAD_SUMMARY_SQL = """
+WITH log AS (SELECT DISTINCT * FROM step_log),
+loads AS (SELECT * FROM log WHERE step = 'load' AND status = 'success')
+SELECT r.run_id, count(l.entry_id) AS total_loads, CAST(coalesce(sum(l.rows_count), 0) AS BIGINT) AS total_rows_loaded,
+       list_sort(list_distinct(list(l.table_name))) AS tables_loaded,
+       list_sort(list_distinct(list(l.operation))) AS operations
+FROM (SELECT DISTINCT run_id FROM log) r LEFT JOIN loads l ON r.run_id = l.run_id GROUP BY r.run_id"""

@@ -19,6 +19,10 @@ from ledgerline.functions.columns import (
 from ledgerline.operators.aggregate import top_value_per_group
 from ledgerline.plans.etl import _warehouse, transform_products, transform_sales, transform_users
 from ledgerline.sinks.warehouse import Warehouse
+from ledgerline.plans.reference_sql import (
+    CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
+    half_up_average,
+)
 from ledgerline.sources.tables import read_table
 
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
@@ -181,3 +185,62 @@ def run_daily_sales_analytics(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_mart_refresh(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     users, products, sales = cleaned_inputs(spark, tables_dir)
     return mart_refresh(spark, _warehouse(spark, warehouse_root), users, products, sales)
+
+
+# ---- reference SQL -------------------------------------------------------------
+
+_FAVOURITE = """
+ranked AS (
+  SELECT s.user_id, p.category, count(*) AS n,
+         row_number() OVER (PARTITION BY s.user_id ORDER BY count(*) DESC, p.category) AS rk
+  FROM sales s JOIN products p ON s.product_id = p.product_id GROUP BY s.user_id, p.category)"""
+
+USER_ANALYTICS_SQL = "WITH" + LOADED_SALES + "," + LOADED_USERS + "," + LOADED_PRODUCTS + "," + _FAVOURITE + """,
+per_user AS (
+  SELECT user_id, count(*) AS n, sum(total_amount) AS spent, max(sale_date) AS last_d, min(sale_date) AS first_d
+  FROM sales GROUP BY user_id)
+SELECT u.user_id, u.name,
+       CASE WHEN u.age < 25 THEN '18-24' WHEN u.age < 35 THEN '25-34' WHEN u.age < 45 THEN '35-44'
+            WHEN u.age < 55 THEN '45-54' ELSE '55+' END AS age_group,
+       u.location, coalesce(p.n, 0) AS total_purchases,
+       CAST(coalesce(p.spent, 0) AS DECIMAL(20,2)) AS total_spent,
+       CASE WHEN p.n IS NULL THEN CAST(0 AS DECIMAL(10,2)) ELSE """ + half_up_average("p.spent", "p.n") + """ END
+         AS avg_purchase_value,
+       r.category AS favorite_category,
+       CASE WHEN u.last_active IS NOT NULL THEN CAST(DATE '2025-01-01' - u.registration_date AS INT) END
+         AS customer_lifetime_days,
+       p.last_d AS last_purchase_date, p.first_d AS first_purchase_date,
+       coalesce(u.last_active >= DATE '2025-01-01' - INTERVAL 30 DAY, false) AS is_active
+FROM users u LEFT JOIN per_user p ON u.user_id = p.user_id
+LEFT JOIN ranked r ON u.user_id = r.user_id AND r.rk = 1"""
+
+PRODUCT_ANALYTICS_SQL = "WITH" + LOADED_SALES + "," + LOADED_PRODUCTS + """,
+per_product AS (
+  SELECT product_id, count(*) AS n, sum(total_amount) AS revenue, count(DISTINCT user_id) AS customers,
+         list_sort(list_distinct(list(store_location))) AS locations
+  FROM sales GROUP BY product_id)
+SELECT p.product_id, p.name, p.category, p.brand, coalesce(s.n, 0) AS total_sales,
+       CAST(coalesce(s.revenue, 0) AS DECIMAL(20,2)) AS total_revenue, p.price AS avg_price,
+       coalesce(s.customers, 0) AS unique_customers,
+       coalesce(s.locations, []) AS top_locations
+FROM products p LEFT JOIN per_product s ON p.product_id = s.product_id"""
+
+DAILY_SALES_ANALYTICS_SQL = "WITH" + LOADED_SALES + "," + LOADED_PRODUCTS + """,
+cat AS (
+  SELECT s.sale_date, p.category,
+         row_number() OVER (PARTITION BY s.sale_date ORDER BY count(*) DESC, p.category) AS rk
+  FROM sales s JOIN products p ON s.product_id = p.product_id GROUP BY s.sale_date, p.category),
+loc AS (
+  SELECT sale_date, store_location,
+         row_number() OVER (PARTITION BY sale_date ORDER BY count(*) DESC, store_location) AS rk
+  FROM sales GROUP BY sale_date, store_location),
+daily AS (
+  SELECT sale_date, count(*) AS n, sum(total_amount) AS revenue, count(DISTINCT user_id) AS customers,
+         count(DISTINCT product_id) AS products
+  FROM sales GROUP BY sale_date)
+SELECT d.sale_date AS date, d.n AS total_sales, CAST(d.revenue AS DECIMAL(20,2)) AS total_revenue,
+       """ + half_up_average("d.revenue", "d.n") + """ AS avg_order_value,
+       d.customers AS unique_customers, d.products AS unique_products,
+       c.category AS top_category, l.store_location AS top_location
+FROM daily d LEFT JOIN cat c ON d.sale_date = c.sale_date AND c.rk = 1
+LEFT JOIN loc l ON d.sale_date = l.sale_date AND l.rk = 1"""

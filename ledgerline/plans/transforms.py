@@ -12,6 +12,10 @@ from ledgerline.operators.clean import cast_types, clean_data, fill_median, fill
 from ledgerline.operators.features import create_features
 from ledgerline.operators.filters import filter_data
 from ledgerline.sources.catalog import sql_query, table_profile
+from ledgerline.plans.reference_sql import (
+    CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
+    half_up_average,
+)
 from ledgerline.sources.tables import read_table
 
 USER_TYPE_MAPPING = {
@@ -97,3 +101,28 @@ def run_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     read_table(spark, tables_dir, "purchases").createOrReplaceTempView("purchases")
     profile, _sample, _error = table_profile(spark, "purchases")
     return profile
+
+
+# ---- reference SQL -------------------------------------------------------------
+
+FILTER_IN_LIST_SQL = """
+SELECT * FROM purchases WHERE payment_method IN ('Credit Card', 'Debit Card') OR payment_method IS NULL"""
+
+FILTER_NOT_IN_LIST_SQL = """
+SELECT * FROM purchases WHERE store_location NOT IN ('Online', 'Harborview') OR store_location IS NULL"""
+
+FILTER_EQUALS_SQL = """
+SELECT * FROM purchases WHERE payment_method = 'Gift Card' AND store_location = 'Online'"""
+
+SQL_QUERY_SQL = """
+SELECT sale_id, user_id, total_amount, sale_date FROM purchases
+WHERE store_location = 'Online' AND total_amount >= 100.00"""
+
+AGGREGATE_DATA_SQL = """
+SELECT store_location, payment_method,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) AS total_amount_sum,
+       CAST(sum(total_amount) AS DOUBLE) / count(total_amount) AS total_amount_mean,
+       count(total_amount) AS total_amount_count, max(quantity) AS quantity_max,
+       count(DISTINCT quantity) AS quantity_nunique, count(*) AS sale_id_size
+FROM purchases WHERE store_location IS NOT NULL AND payment_method IS NOT NULL
+GROUP BY store_location, payment_method ORDER BY store_location, payment_method"""
