@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.sources.payloads import is_json
 
-RESPONSES_SCHEMA = T.StructType.fromDDL(
+RESPONSES_SCHEMA = (
     "response_id bigint, run_id string, endpoint string, params string, page int, attempt int, "
     "status int, content_type string, body string, fetched_at timestamp_ntz")
 
-USER_FIELDS = T.StructType.fromDDL("id bigint, name string, email string")
+USER_RECORDS = "array<struct<id:bigint,name:string,email:string>>"
 
 
 def landed_records(batch: DataFrame):
@@ -25,7 +24,7 @@ def landed_records(batch: DataFrame):
     good = users.where(F.coalesce(is_json(F.col("body")), F.lit(False)))
     bad = users.where(~F.coalesce(is_json(F.col("body")), F.lit(False))).select(
         "response_id", F.lit("unparseable body").alias("reason"))
-    data = F.from_json(F.get_json_object("body", "$.data"), T.ArrayType(USER_FIELDS))
+    data = F.from_json(F.get_json_object("body", "$.data"), USER_RECORDS)
     records = (good.select("response_id", F.posexplode(data).alias("position", "r"))
                .select("response_id", F.col("position").cast("int"), "r.id", "r.name", "r.email"))
     return records, bad

@@ -18,7 +18,7 @@ from ledgerline.operators.clean import drop_null_rows
 from ledgerline.plans.etl import SALES_TABLE, latest_per_key
 from ledgerline.sinks.warehouse import Warehouse
 
-PURCHASES_SCHEMA = T.StructType.fromDDL(
+PURCHASES_SCHEMA = (
     "sale_id string, user_id string, product_id string, quantity int, unit_price decimal(10,2), "
     "total_amount decimal(10,2), sale_date date, store_location string, payment_method string, "
     "source_file string, extraction_timestamp timestamp_ntz")
@@ -47,7 +47,7 @@ def _apply_batch(warehouse: Warehouse, table: str, daily_table: str | None):
         elif daily_table is not None:
             days = [r["sale_date"] for r in best.select("sale_date").distinct().collect()]
         if not warehouse.exists(table):
-            warehouse.create(table, PURCHASES_SCHEMA, primary_key=["sale_id"])
+            warehouse.create(table, T.StructType.fromDDL(PURCHASES_SCHEMA), primary_key=["sale_id"])
         warehouse.upsert(best, table, ["sale_id"], precedence=PRECEDENCE)
         if daily_table is not None and days:
             sales = warehouse.read(table)
