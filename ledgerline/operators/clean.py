@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 import warnings
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,12 +50,18 @@ def _nan_to_null(df: DataFrame) -> DataFrame:
 def dedup_rows(df: DataFrame, cluster_by: str | None = None) -> DataFrame:
     """Keep one copy of rows equal in every column (nulls compare equal).
 
-    `cluster_by` names a column to hash-partition on first. Exact copies agree on it,
-    so the dedup stays correct, and a later per-key step on that column reuses the
-    partitioning instead of shuffling again.
+    Rows are hash-partitioned first, then deduplicated within each partition:
+    repeats are rare in extracts, so a map-side partial pass would save little.
+    Hashing the whole row spreads a hot key evenly. `cluster_by` hashes on one
+    column instead; exact copies agree on it, so the dedup stays correct, and a
+    later per-key step on that column reuses the partitioning.
     """
+    if not df.columns:
+        return df
     if cluster_by is not None:
         df = df.repartition(q(cluster_by))
+    else:
+        df = df.repartition(*[q(c) for c in df.columns])
     return df.dropDuplicates()
 
 
@@ -80,6 +87,30 @@ def drop_sparse_columns(df: DataFrame, missing_threshold: float = 0.5) -> DataFr
     return df.select(*[q(c) for c in df.columns if c not in drop])
 
 
+def _null_aggs(columns: list[str]) -> list[Column]:
+    return [F.count(F.lit(1)).alias("__rows")] + [
+        F.count_if(q(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)]
+
+
+def staged_dedup(df: DataFrame, cluster_by: str | None = None) -> tuple[DataFrame, int, dict[str, int]]:
+    """Deduplicate once into the shared scratch area, counting nulls on the way.
+
+    The null counts of the distinct rows ride on the write as an observation, so
+    the input is scanned and shuffled once; the returned frame reads the written
+    files. Returns (distinct rows, row count, null count per column).
+    """
+    from ledgerline.runtime import scratch_root
+
+    spark = df.sparkSession
+    cols = df.columns
+    obs = Observation(f"clean_{uuid.uuid4().hex[:8]}")
+    path = f"{scratch_root(spark, 'clean')}/data"
+    dedup_rows(df, cluster_by).observe(obs, *_null_aggs(cols)).write.mode("errorifexists").parquet(path)
+    stats = obs.get
+    nulls = {c: int(stats[f"n{i}"]) for i, c in enumerate(cols)}
+    return spark.read.schema(df.schema).parquet(path), int(stats["__rows"]), nulls
+
+
 def drop_null_rows(df: DataFrame) -> DataFrame:
     """Drop rows holding a null in any column."""
     if not df.columns:
@@ -185,14 +216,23 @@ def clean_data(
     handle_missing: str = "drop",
     missing_threshold: float = 0.5,
     cluster_by: str | None = None,
+    staged: bool = True,
 ) -> DataFrame:
     """Remove exact repeats, then handle missing values.
 
     `drop`: drop columns whose null share (after dedup) exceeds the threshold, then
     rows with any null left. `fill`: numeric nulls get the median, text nulls the
     mode. Any other value leaves nulls alone. An empty frame keeps all its columns.
+
+    `staged` (with dedup and `drop`) writes the distinct rows once to the shared
+    scratch area while counting their nulls, so the statistics and the output
+    share one scan and one shuffle; otherwise the statistics are a separate pass.
     """
     df = _nan_to_null(df)
+    if remove_duplicates and handle_missing == "drop" and staged:
+        df, total, nulls = staged_dedup(df, cluster_by)
+        drop = set() if total == 0 else {c for c in df.columns if nulls[c] / total > missing_threshold}
+        return drop_null_rows(df.select(*[q(c) for c in df.columns if c not in drop]))
     if remove_duplicates:
         df = dedup_rows(df, cluster_by)
     if handle_missing == "drop":

@@ -16,7 +16,6 @@ from ledgerline.operators.aggregate import histogram, ranked, value_counts
 from ledgerline.operators.clean import clean_data
 from ledgerline.plans.etl import _warehouse
 from ledgerline.plans.marts import col_or_null
-from ledgerline.runtime import stage
 from ledgerline.sinks.warehouse import Warehouse
 from ledgerline.plans.reference_sql import (
     CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
@@ -139,12 +138,13 @@ def dashboard_refresh(spark: SparkSession, warehouse: Warehouse, shop_users: Dat
                       shop_products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Clean the three tables once, then write every figure to `analytics.dashboard_*`.
 
-    The cleaned tables are staged to the shared scratch area, so the figures read
-    them instead of repeating the dedup shuffles. Returns one row per figure.
+    Cleaning stages the distinct rows to the shared scratch area, so all twelve
+    figures read them instead of repeating the dedup shuffles. Returns one row per
+    figure.
     """
-    users = stage(clean_data(shop_users), spark, "dash-users")
-    products = stage(clean_data(shop_products), spark, "dash-products")
-    sales = stage(clean_data(purchases), spark, "dash-sales")
+    users = clean_data(shop_users)
+    products = clean_data(shop_products)
+    sales = clean_data(purchases)
     figures = {
         "kpis": dashboard_kpis(users, products, sales),
         "daily_revenue": daily_revenue(sales),
