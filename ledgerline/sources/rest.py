@@ -147,3 +147,58 @@ def replay_fetch(recorded: DataFrame, token: str | None = None, retries: int = 3
     grouped = recorded.select(F.col("run_id").alias("request_id"), "run_id", "endpoint", "params",
                               F.col("page").cast("int"), "attempt", "status", "content_type", "body")
     return grouped.groupBy("run_id", "page").applyInPandas(run, FETCH_SCHEMA)
+
+
+PAGE_SCHEMA = T.StructType([
+    T.StructField("endpoint", T.StringType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
+
+def _page_items(body: str):
+    """(records, total_pages) of a page body, whatever the envelope."""
+    data = json.loads(body)
+    if isinstance(data, list):
+        return data, None
+    records = data.get("data", data.get("results"))
+    meta = data.get("pagination") or data.get("meta") or {}
+    return (records if isinstance(records, list) else None), meta.get("total_pages")
+
+
+def paginated_fetch(endpoints: DataFrame, transport: Transport | None = None, token: str | None = None,
+                    page_param: str = "page", size_param: str = "limit", page_size: int = 100,
+                    max_pages: int = 1000, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Walk each endpoint page by page from page 1, one endpoint per group.
+
+    Stops at an empty page, at the reported page count or at `max_pages`; a page
+    that fails all its attempts ends the walk with an error row instead of
+    silently cutting the result. Endpoints run in parallel across tasks.
+    """
+    transport = transport or http_transport
+    ship_package(endpoints.sparkSession)
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        url = pdf["endpoint"].iloc[0]
+        out = []
+        for page in range(1, max_pages + 1):
+            params = {page_param: page, size_param: page_size}
+            _attempts, status, _ctype, body, error = fetch_with_retries(transport, url, params, token, sleep=sleep)
+            if error:
+                out.append((url, page, status, body, error))
+                break
+            try:
+                records, total = _page_items(body)
+            except (ValueError, AttributeError) as exc:
+                out.append((url, page, status, body, f"unreadable page: {exc}"))
+                break
+            if not records:
+                break
+            out.append((url, page, status, body, None))
+            if total is not None and page >= int(total):
+                break
+        return pd.DataFrame(out, columns=PAGE_SCHEMA.fieldNames()).astype({"page": "Int32", "status": "Int32"})
+
+    return endpoints.select("endpoint").distinct().groupBy("endpoint").applyInPandas(walk, PAGE_SCHEMA)
