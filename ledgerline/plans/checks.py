@@ -15,10 +15,6 @@ from ledgerline.operators.quality import (
 )
 from ledgerline.plans.etl import _warehouse, transform_products, transform_sales, transform_users
 from ledgerline.sinks.warehouse import Warehouse
-from ledgerline.plans.reference_sql import (
-    CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
-    half_up_average,
-)
 from ledgerline.sources.tables import read_table
 
 log = logging.getLogger("ledgerline.quality")

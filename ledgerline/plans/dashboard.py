@@ -6,7 +6,6 @@ dropped; there is no key dedup and no filter, so a sale extracted twice counts t
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +16,7 @@ from ledgerline.operators.clean import clean_data
 from ledgerline.plans.etl import _warehouse
 from ledgerline.plans.marts import col_or_null
 from ledgerline.sinks.warehouse import Warehouse
-from ledgerline.plans.reference_sql import (
-    CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
-    half_up_average,
-)
+from ledgerline.plans.reference_sql import CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS
 from ledgerline.sources.tables import read_table
 
 # Dashboard age bands, right-closed: (0,25], (25,35], (35,45], (45,100].

@@ -18,10 +18,7 @@ from ledgerline.operators.clean import clean_data, q
 from ledgerline.plans.runlog import RunLog
 from ledgerline.runtime import scratch_root
 from ledgerline.sinks.warehouse import Warehouse
-from ledgerline.plans.reference_sql import (
-    CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
-    half_up_average,
-)
+from ledgerline.plans.reference_sql import LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS
 from ledgerline.sources.tables import read_table
 
 USERS_TABLE = "raw_data.users"

@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.clean import cast_types, clean_data, standardize_columns
-from ledgerline.plans.reference_sql import (
-    CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
-    half_up_average,
-)
 from ledgerline.sources.tables import read_table
 
 

@@ -11,7 +11,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions.columns import (
     age_group, as_date, customer_lifetime_days, is_active, money_average, money_total, run_timestamp,
@@ -19,10 +18,7 @@ from ledgerline.functions.columns import (
 from ledgerline.operators.aggregate import top_value_per_group
 from ledgerline.plans.etl import _warehouse, transform_products, transform_sales, transform_users
 from ledgerline.sinks.warehouse import Warehouse
-from ledgerline.plans.reference_sql import (
-    CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
-    half_up_average,
-)
+from ledgerline.plans.reference_sql import LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS, half_up_average
 from ledgerline.sources.tables import read_table
 
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)

@@ -12,10 +12,6 @@ from ledgerline.operators.clean import cast_types, clean_data, fill_median, fill
 from ledgerline.operators.features import create_features
 from ledgerline.operators.filters import filter_data
 from ledgerline.sources.catalog import sql_query, table_profile
-from ledgerline.plans.reference_sql import (
-    CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS, LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS,
-    half_up_average,
-)
 from ledgerline.sources.tables import read_table
 
 USER_TYPE_MAPPING = {
