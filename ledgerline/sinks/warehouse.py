@@ -176,7 +176,7 @@ class Warehouse:
         if missing:
             raise ValueError(f"conflict columns {missing} are not in the batch")
         if not self.exists(table):
-            self.create(table, df.schema, primary_key=keys)
+            return self._write_new(df, table, keys)
         target = self.read(table)
         batch = self._aligned(df, table)
         cols = target.columns
@@ -209,10 +209,14 @@ class Warehouse:
                 out.append(F.when(in_b, F.col(f"b_{i}")).otherwise(F.col(f"t_{i}")).alias(c))
             else:
                 out.append(F.when(in_t, F.col(f"t_{i}")).otherwise(F.col(f"b_{i}")).alias(c))
+        b_key_set = None
+        for k in keys:
+            term = F.col(f"b_{idx[k]}").isNotNull()
+            b_key_set = term if b_key_set is None else (b_key_set & term)
         obs = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
         merged = joined.observe(
             obs,
-            F.coalesce(F.max("__copies"), F.lit(0)).alias("max_copies"),
+            F.coalesce(F.max(F.when(b_key_set, F.col("__copies"))), F.lit(0)).alias("max_copies"),
             F.count_if(F.coalesce(F.col("__in_b"), F.lit(False))).alias("batch_rows"),
         ).select(*out)
         staging = self.location(table) + f"__staging_{uuid.uuid4().hex[:12]}"
@@ -229,6 +233,33 @@ class Warehouse:
             remove_own(self.spark, staging)
         return int(metrics["batch_rows"])
 
+    def _write_new(self, df: DataFrame, table: str, keys: list[str]) -> int:
+        """First load of an upsert target: the batch is the table, once its keys are unique."""
+        by_key = Window.partitionBy(*[q(k) for k in keys])
+        obs = Observation(f"first_load_{uuid.uuid4().hex[:8]}")
+        counted = df.withColumn("__copies", F.count(F.lit(1)).over(by_key))
+        valid_key = None
+        for k in keys:
+            term = q(k).isNotNull()
+            valid_key = term if valid_key is None else (valid_key & term)
+        staging = self.location(table) + f"__staging_{uuid.uuid4().hex[:12]}"
+        (counted.observe(obs, F.coalesce(F.max(F.when(valid_key, F.col("__copies"))), F.lit(0)).alias("max_copies"),
+                         F.count(F.lit(1)).alias("batch_rows"))
+         .drop("__copies").write.mode("errorifexists").parquet(staging))
+        metrics = obs.get
+        try:
+            if metrics["max_copies"] > 1:
+                raise ValueError(f"upsert into {table}: a key of {keys} repeats within the batch")
+            fs, Path = hadoop_fs(self.spark, self.root)
+            parent = Path(self.location(table)).getParent()
+            fs.mkdirs(parent)
+            if not fs.rename(Path(staging), Path(self.location(table))):
+                raise OSError(f"could not move the first load of {table} into place")
+            self._write_metadata(table, df.schema, keys)
+        finally:
+            remove_own(self.spark, staging)
+        return int(metrics["batch_rows"])
+
     def backup(self, table: str, suffix: str) -> str:
         """Copy a table to `<table>_backup_<suffix>`; an existing backup name is an error."""
         name = f"{table}_backup_{suffix}"

@@ -29,8 +29,15 @@ def test_upsert_is_idempotent_and_null_keys_never_match(spark, scratch):
     first = sorted(map(tuple, wh.read("raw_data.t").collect()), key=str)
     wh.upsert(spark.createDataFrame([(1, "a", "x")], SCHEMA), "raw_data.t", ["k"])
     assert sorted(map(tuple, wh.read("raw_data.t").collect()), key=str) == first
-    wh.upsert(spark.createDataFrame([(None, "m", "m")], SCHEMA), "raw_data.t", ["k"])
-    assert wh.read("raw_data.t").where("k IS NULL").count() == 2
+    wh.upsert(spark.createDataFrame([(None, "m", "m"), (None, "o", "o")], SCHEMA), "raw_data.t", ["k"])
+    assert wh.read("raw_data.t").where("k IS NULL").count() == 3
+
+
+def test_first_load_rejects_repeated_keys(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    with pytest.raises(ValueError):
+        wh.upsert(spark.createDataFrame([(2, "a", "x"), (2, "b", "y")], SCHEMA), "raw_data.n", ["k"])
+    assert not wh.exists("raw_data.n")
 
 
 def test_upsert_rejects_repeated_keys_and_empty_key_list(spark, scratch):
