@@ -6,6 +6,8 @@ dropped; there is no key dedup and no filter, so a sale extracted twice counts t
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,9 +140,9 @@ def dashboard_refresh(spark: SparkSession, warehouse: Warehouse, shop_users: Dat
     figures read them instead of repeating the dedup shuffles. Returns one row per
     figure.
     """
-    users = clean_data(shop_users)
-    products = clean_data(shop_products)
-    sales = clean_data(purchases)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        users, products, sales = [f.result() for f in [pool.submit(clean_data, t)
+                                                       for t in (shop_users, shop_products, purchases)]]
     figures = {
         "kpis": dashboard_kpis(users, products, sales),
         "daily_revenue": daily_revenue(sales),
@@ -165,9 +167,14 @@ def dashboard_refresh(spark: SparkSession, warehouse: Warehouse, shop_users: Dat
 
 # ---- runners -------------------------------------------------------------------
 
+def cleaned_all(spark: SparkSession, tables_dir: str, names=("shop_users", "shop_products", "purchases")):
+    """Clean several raw tables at once; each cleaning is its own Spark job."""
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return [f.result() for f in [pool.submit(cleaned, spark, tables_dir, n) for n in names]]
+
+
 def run_dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard_kpis(cleaned(spark, tables_dir, "shop_users"), cleaned(spark, tables_dir, "shop_products"),
-                          cleaned(spark, tables_dir, "purchases"))
+    return dashboard_kpis(*cleaned_all(spark, tables_dir))
 
 
 def run_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

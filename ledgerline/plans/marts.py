@@ -8,6 +8,7 @@ partial aggregation instead of landing whole in one join task.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,12 +138,19 @@ def daily_sales_analytics(products: DataFrame, sales: DataFrame,
     )
 
 
-def cleaned_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """users, products and sales as their load jobs would leave them."""
-    users = transform_users(read_table(spark, tables_dir, "shop_users"))
-    products = transform_products(read_table(spark, tables_dir, "shop_products"))
-    sales = transform_sales(read_table(spark, tables_dir, "purchases"))
-    return users, products, sales
+LOADS = {"users": (transform_users, "shop_users"), "products": (transform_products, "shop_products"),
+         "sales": (transform_sales, "purchases")}
+
+
+def cleaned_inputs(spark: SparkSession, tables_dir: str, which=("users", "products", "sales")):
+    """users, products and sales (or the ones named) as their load jobs would leave them.
+
+    The cleanings are independent Spark jobs, so they are submitted together and
+    share the cluster instead of queueing behind each other.
+    """
+    with ThreadPoolExecutor(max_workers=len(which)) as pool:
+        futures = [pool.submit(LOADS[w][0], read_table(spark, tables_dir, LOADS[w][1])) for w in which]
+        return tuple(f.result() for f in futures)
 
 
 def mart_refresh(spark: SparkSession, warehouse: Warehouse, users: DataFrame, products: DataFrame,
@@ -169,12 +177,12 @@ def run_user_analytics(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 
 
 def run_product_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, products, sales = cleaned_inputs(spark, tables_dir)
+    products, sales = cleaned_inputs(spark, tables_dir, ("products", "sales"))
     return product_analytics(products, sales)
 
 
 def run_daily_sales_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, products, sales = cleaned_inputs(spark, tables_dir)
+    products, sales = cleaned_inputs(spark, tables_dir, ("products", "sales"))
     return daily_sales_analytics(products, sales)
 
 
