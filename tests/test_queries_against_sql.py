@@ -24,6 +24,7 @@ CASES = [
     (reports.run_price_mismatch_report, reports.PRICE_MISMATCH_REPORT_SQL),
     (reports.run_orphan_sales_impact, reports.ORPHAN_SALES_IMPACT_SQL),
     (reports.run_customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
+    (reports.run_store_payment_mix, reports.STORE_PAYMENT_MIX_SQL),
     (transforms.run_filter_in_list, transforms.FILTER_IN_LIST_SQL),
     (transforms.run_filter_not_in_list, transforms.FILTER_NOT_IN_LIST_SQL),
     (transforms.run_filter_equals, transforms.FILTER_EQUALS_SQL),
