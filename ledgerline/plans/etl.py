@@ -142,7 +142,8 @@ def sales_etl(spark: SparkSession, warehouse: Warehouse, purchases: DataFrame,
 
 
 def incremental_sales_load(spark: SparkSession, warehouse: Warehouse, purchases: DataFrame,
-                           stop_after: int | None = None, batch_unit: str = "day") -> DataFrame:
+                           stop_after: int | None = None, batch_unit: str = "day",
+                           partition_by: list[str] | None = None) -> DataFrame:
     """Load purchases batch by batch in extraction order, oldest first.
 
     A batch is one extraction day (or week, or month with `batch_unit`). Each is
@@ -155,6 +156,9 @@ def incremental_sales_load(spark: SparkSession, warehouse: Warehouse, purchases:
     batches arrive in extraction order, so upserting batch by batch ends in the
     same table as one upsert of everything. Exact repeats never span two
     batches, since the extraction time is part of the row.
+
+    `partition_by` (for example ["sale_date"]) partitions a new sales table so each
+    batch rewrites only the days it touches instead of the whole table.
     """
     if batch_unit not in ("day", "week", "month"):
         raise ValueError(f"batch_unit must be day, week or month, not {batch_unit!r}")
@@ -175,7 +179,7 @@ def incremental_sales_load(spark: SparkSession, warehouse: Warehouse, purchases:
         batch = pending.where(unit == F.lit(start))
         cleaned = transform_sales(batch)
         if not warehouse.exists(SALES_TABLE):
-            warehouse.create(SALES_TABLE, cleaned.schema, primary_key=["sale_id"])
+            warehouse.create(SALES_TABLE, cleaned.schema, primary_key=["sale_id"], partition_by=partition_by)
         warehouse.upsert(cleaned, SALES_TABLE, ["sale_id"])
         warehouse.append(
             spark.createDataFrame([(last, _dt.datetime.now().replace(tzinfo=None))],

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ledgerline.operators.clean import q
+from ledgerline.operators.filters import in_list as in_values
 from ledgerline.runtime import hadoop_fs, remove_own
 
 log = logging.getLogger("ledgerline.warehouse")
@@ -54,7 +55,8 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.location(table))
+        df = reader.parquet(self.location(table))
+        return df.select(*[q(c) for c in schema.fieldNames()]) if schema is not None else df
 
     def metadata(self, table: str) -> dict:
         fs, Path = hadoop_fs(self.spark, self.root)
@@ -74,12 +76,14 @@ class Warehouse:
             stream.close()
         return json.loads("\n".join(lines))
 
-    def _write_metadata(self, table: str, schema: T.StructType, primary_key=None, defaults=None) -> None:
+    def _write_metadata(self, table: str, schema: T.StructType, primary_key=None, defaults=None,
+                        partition_by=None) -> None:
         fs, Path = hadoop_fs(self.spark, self.root)
         out = fs.create(Path(self._meta_location(table)), True)
         try:
             body = json.dumps({"table": table, "schema": json.loads(schema.json()),
-                               "primary_key": primary_key, "defaults": defaults or {}})
+                               "primary_key": primary_key, "defaults": defaults or {},
+                               "partition_by": list(partition_by or [])})
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
@@ -99,8 +103,13 @@ class Warehouse:
 
     # ---- DDL ------------------------------------------------------------------
     def create(self, table: str, schema: T.StructType, if_exists: str = "ignore",
-               primary_key: Sequence[str] | None = None, defaults: dict | None = None) -> bool:
-        """Create an empty table. `if_exists`: ignore, replace or fail. Returns True if created."""
+               primary_key: Sequence[str] | None = None, defaults: dict | None = None,
+               partition_by: Sequence[str] | None = None) -> bool:
+        """Create an empty table. `if_exists`: ignore, replace or fail. Returns True if created.
+
+        `partition_by` names one column whose values become folders; upserts then
+        rewrite only the partitions a batch touches.
+        """
         if self.exists(table):
             if if_exists == "ignore":
                 return False
@@ -108,9 +117,14 @@ class Warehouse:
                 raise FileExistsError(f"table {table} already exists")
         key = [k for k in (primary_key or []) if k in schema.fieldNames()] or None
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.location(table))
-        self._write_metadata(table, schema, key, defaults)
+        self._write_metadata(table, schema, key, defaults, partition_by)
         return True
 
+    def _writer(self, df: DataFrame, table: str):
+        part = self.metadata(table).get("partition_by") if self.exists(table) else None
+        writer = df.write
+        return writer.partitionBy(*part) if part else writer
+
     # ---- loads ----------------------------------------------------------------
     def _aligned(self, df: DataFrame, table: str) -> DataFrame:
         target = self.read(table).schema
@@ -131,16 +145,16 @@ class Warehouse:
     def append(self, df: DataFrame, table: str) -> None:
         """Append by column name; create the table from the frame when it is missing."""
         if self.exists(table):
-            self._aligned(df, table).write.mode("append").parquet(self.location(table))
+            self._writer(self._aligned(df, table), table).mode("append").parquet(self.location(table))
         else:
             self.replace(df, table)
 
     def replace(self, df: DataFrame, table: str, primary_key: Sequence[str] | None = None) -> None:
         """Drop and recreate the table with the frame's rows and schema."""
         meta = self.metadata(table) if self.exists(table) else {}
-        df.write.mode("overwrite").parquet(self.location(table))
+        self._writer(df, table).mode("overwrite").parquet(self.location(table))
         key = primary_key if primary_key is not None else meta.get("primary_key")
-        self._write_metadata(table, df.schema, key, meta.get("defaults"))
+        self._write_metadata(table, df.schema, key, meta.get("defaults"), meta.get("partition_by"))
 
     def load(self, df: DataFrame, table: str, if_exists: str = "append") -> None:
         """Load with a strategy: append, replace, or fail (refuse an existing table)."""
@@ -157,7 +171,7 @@ class Warehouse:
 
     def upsert(self, df: DataFrame, table: str, conflict_columns: Sequence[str],
                update_columns: Sequence[str] | None = None,
-               precedence: Sequence[str] | None = None) -> int:
+               precedence: Sequence[str] | None = None, _full: bool = False) -> int:
         """Merge a batch into a table by key and return the batch's row count.
 
         New keys are inserted; a matched key takes the batch's `update_columns`
@@ -168,6 +182,11 @@ class Warehouse:
         table. An empty key list or a key repeated within the batch
         is an error; the batch's repeat check rides on the merge itself, through
         an observed window count on the key partitioning the join uses anyway.
+
+        On a partitioned table only the partitions the batch touches are read and
+        rewritten: those of its rows and those holding the stored versions of its
+        keys. If a touched partition would end up empty, the whole table is
+        rewritten instead, so no stale partition survives.
         """
         keys = list(conflict_columns)
         if not keys:
@@ -177,8 +196,14 @@ class Warehouse:
             raise ValueError(f"conflict columns {missing} are not in the batch")
         if not self.exists(table):
             return self._write_new(df, table, keys)
+        meta = self.metadata(table)
+        part = (meta.get("partition_by") or [None])[0]
         target = self.read(table)
         batch = self._aligned(df, table)
+        scope = None
+        if part is not None and not _full:
+            scope = self._touched_partitions(target, batch, keys, part)
+            target = target.where(in_values(q(part), scope))
         cols = target.columns
         updates = set(update_columns) if update_columns is not None else set(cols) - set(keys)
 
@@ -220,19 +245,41 @@ class Warehouse:
             F.count_if(F.coalesce(F.col("__in_b"), F.lit(False))).alias("batch_rows"),
         ).select(*out)
         staging = self.location(table) + f"__staging_{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").parquet(staging)
+        writer = merged.write.partitionBy(part) if part is not None else merged.write
+        writer.mode("errorifexists").parquet(staging)
         metrics = obs.get
         try:
             if metrics["max_copies"] > 1:
                 raise ValueError(f"upsert into {table}: a key of {keys} repeats within the batch")
             schema = target.schema
-            self.spark.read.schema(schema).parquet(staging).write.mode("overwrite").parquet(self.location(table))
-            meta = self.metadata(table)
-            self._write_metadata(table, schema, meta.get("primary_key") or keys, meta.get("defaults"))
+            staged = self.spark.read.schema(schema).parquet(staging).select(*[q(c) for c in cols])
+            if scope is not None:
+                written = {r[0] for r in staged.select(q(part)).distinct().collect()}
+                if set(scope) - written:
+                    log.info("upsert into %s would empty a partition; rewriting the whole table", table)
+                    return self.upsert(df, table, conflict_columns, update_columns, precedence, _full=True)
+                (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(part).parquet(self.location(table)))
+            else:
+                out = staged.write.partitionBy(part) if part is not None else staged.write
+                out.mode("overwrite").parquet(self.location(table))
+            self._write_metadata(table, schema, meta.get("primary_key") or keys, meta.get("defaults"),
+                                 meta.get("partition_by"))
         finally:
             remove_own(self.spark, staging)
         return int(metrics["batch_rows"])
 
+    def _touched_partitions(self, target: DataFrame, batch: DataFrame, keys: list[str], part: str) -> list:
+        """Partition values of the batch's rows and of the stored versions of its keys.
+
+        The stored side reads only the key and partition columns. The list is
+        bounded by the number of partitions.
+        """
+        keyed = batch.select(*[q(k) for k in keys]).dropna()
+        old = target.select(*[q(k) for k in keys], q(part)).join(keyed, keys, "left_semi").select(q(part))
+        both = batch.select(q(part)).unionByName(old).distinct()
+        return [r[0] for r in both.collect()]
+
     def _write_new(self, df: DataFrame, table: str, keys: list[str]) -> int:
         """First load of an upsert target: the batch is the table, once its keys are unique."""
         by_key = Window.partitionBy(*[q(k) for k in keys])

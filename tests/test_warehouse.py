@@ -128,3 +128,32 @@ def test_metadata_is_json(spark, scratch):
     wh = Warehouse(spark, scratch)
     wh.create("raw_data.k", spark.createDataFrame([], "a int").schema, primary_key=["a", "zz"])
     assert json.loads(json.dumps(wh.metadata("raw_data.k")))["primary_key"] == ["a"]
+
+
+def test_partitioned_upsert_rewrites_touched_partitions_only(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    schema = spark.createDataFrame([], "k int, v string, d date").schema
+    wh.create("raw_data.pt", schema, primary_key=["k"], partition_by=["d"])
+    day = dt.date(2024, 1, 1)
+    first = [(i, "a", day + dt.timedelta(days=i % 3)) for i in range(6)]
+    wh.upsert(spark.createDataFrame(first, schema), "raw_data.pt", ["k"])
+    # key 0 moves from day 0 to day 9, key 1 changes in place, key 7 is new
+    batch = [(0, "b", day + dt.timedelta(days=9)), (1, "c", day + dt.timedelta(days=1)), (7, "n", day)]
+    wh.upsert(spark.createDataFrame(batch, schema), "raw_data.pt", ["k"])
+    got = sorted(tuple(r) for r in wh.read("raw_data.pt").collect())
+    want = sorted([(0, "b", day + dt.timedelta(days=9)), (1, "c", day + dt.timedelta(days=1)),
+                   (2, "a", day + dt.timedelta(days=2)), (3, "a", day), (4, "a", day + dt.timedelta(days=1)),
+                   (5, "a", day + dt.timedelta(days=2)), (7, "n", day)])
+    assert got == want
+    assert wh.read("raw_data.pt").columns == ["k", "v", "d"]
+
+
+def test_partitioned_upsert_that_empties_a_partition_rewrites_all(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    schema = spark.createDataFrame([], "k int, v string, d date").schema
+    wh.create("raw_data.pe", schema, primary_key=["k"], partition_by=["d"])
+    day = dt.date(2024, 1, 1)
+    wh.upsert(spark.createDataFrame([(1, "a", day), (2, "a", day + dt.timedelta(days=1))], schema), "raw_data.pe", ["k"])
+    wh.upsert(spark.createDataFrame([(1, "b", day + dt.timedelta(days=1))], schema), "raw_data.pe", ["k"])
+    assert sorted(tuple(r) for r in wh.read("raw_data.pe").collect()) == [
+        (1, "b", day + dt.timedelta(days=1)), (2, "a", day + dt.timedelta(days=1))]
