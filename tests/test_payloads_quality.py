@@ -101,3 +101,102 @@ def test_fetch_retries_then_gives_up():
     attempts, status, _, _, error = fetch_with_retries(transport, "http://x", {}, token="t0k",
                                                        sleep=lambda s: None)
     assert (attempts, status, error) == (3, 503, "HTTP 503") and calls == ["Bearer t0k"] * 3
+
+
+def test_header_standardize_matches_python(spark, sf001):
+    import csv
+    import io
+    import os
+    import re
+
+    import duckdb
+
+    from ledgerline.plans.files import run_header_standardize
+
+    got = {(r["file_id"], r["position"]): (r["header"], r["column_name"], r["collides"])
+           for r in run_header_standardize(spark, sf001).collect()}
+    path = os.path.join(sf001, "landed_files.parquet")
+    want = {}
+    for fid, content in duckdb.sql(
+            f"select file_id, content from '{path}' where file_format = 'csv' and content <> ''").fetchall():
+        line = content.split("\n", 1)[0]
+        line = line[1:] if line.startswith("\ufeff") else line
+        line = line[:-1] if line.endswith("\r") else line
+        fields = next(csv.reader(io.StringIO(line))) if line else []
+        names = [re.sub(r"[^A-Za-z0-9_]", "_", f).lower().strip("_") for f in fields]
+        for i, (f, n) in enumerate(zip(fields, names)):
+            want[(fid, i + 1)] = (f, n, names.count(n) > 1)
+    assert got == want
+
+
+def _python_paged_runs(path, suffix, list_key, meta_key):
+    """Run rules in plain Python over the recorded responses."""
+    import json
+
+    import duckdb
+
+    rows = duckdb.sql(f"select distinct response_id, run_id, endpoint, page, attempt, status, body "
+                      f"from '{path}' where page is not null").fetchall()
+    runs = {}
+    for rid, run, ep, page, attempt, status, body in rows:
+        if not ep.endswith(suffix):
+            continue
+        runs.setdefault(run, {"pages": set(), "ok": {}})
+        runs[run]["pages"].add(page)
+        if status == 200 and (page not in runs[run]["ok"] or attempt < runs[run]["ok"][page][0]):
+            runs[run]["ok"][page] = (attempt, body)
+    out = set()
+    for run, info in runs.items():
+        parsed = {}
+        for page, (_a, body) in info["ok"].items():
+            try:
+                doc = json.loads(body)
+            except (TypeError, ValueError):
+                continue
+            if isinstance(doc, dict) and isinstance(doc.get(list_key), list):
+                parsed[page] = doc
+        empties = [p for p, d in parsed.items() if not d[list_key]]
+        totals = [d.get(meta_key, {}).get("total_pages") for d in parsed.values()]
+        totals = [t for t in totals if t is not None]
+        bounds = ([min(empties) - 1] if empties else []) + ([min(totals)] if totals else [])
+        k = min(bounds) if bounds else max(info["pages"])
+        if all(p in parsed for p in range(1, k + 1)):
+            for p in range(1, k + 1):
+                for i, rec in enumerate(parsed[p][list_key]):
+                    out.add((run, p, i, json.dumps(rec, sort_keys=True)))
+    return out
+
+
+def test_paged_users_ingest_matches_python_rules(spark, sf001):
+    import json
+    import os
+
+    from ledgerline.plans.api import user_page_records
+    from ledgerline.sources.tables import read_table
+
+    records, _failed = user_page_records(read_table(spark, sf001, "api_responses"))
+    got = {(r["run_id"], r["page"], r["position"], r["id"]) for r in records.collect()}
+    want = {(run, p, i, json.loads(rec).get("id"))
+            for run, p, i, rec in _python_paged_runs(os.path.join(sf001, "api_responses.parquet"),
+                                                     "/v1/users", "data", "pagination")}
+    assert got == want and got
+
+
+def test_paged_products_ingest_matches_python_rules(spark, sf001):
+    import json
+    import os
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from ledgerline.plans.api import product_page_records
+    from ledgerline.sources.tables import read_table
+
+    records, _failed = product_page_records(read_table(spark, sf001, "api_responses"))
+    got = {(r["run_id"], r["page"], r["position"], r["sku"], r["price"]) for r in records.collect()}
+    want = set()
+    for run, p, i, rec in _python_paged_runs(os.path.join(sf001, "api_responses.parquet"),
+                                             "/v1/products", "results", "meta"):
+        d = json.loads(rec)
+        price = d.get("price")
+        price = None if price is None else Decimal(str(price)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        want.add((run, p, i, d.get("sku"), price))
+    assert got == want and got
