@@ -51,8 +51,13 @@ def money_average(total: Column, count: Column) -> Column:
     return F.coalesce(F.round(exact, 2), F.lit(0)).cast("decimal(10,2)")
 
 
+def ntz_lit(value: _dt.datetime) -> Column:
+    """A wall-clock literal as timestamp_ntz, built from text so no time zone applies."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def run_timestamp(value: _dt.datetime | None = None) -> Column:
     """The run's clock as timestamp_ntz: a fixed value when given, else the query start."""
     if value is None:
         return F.localtimestamp()
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_lit(value)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from ledgerline.functions.columns import ntz_lit
 from ledgerline.operators.clean import clean_data
 from ledgerline.runtime import now_ntz, ship_package, stage
 from ledgerline.sinks.warehouse import Warehouse
@@ -64,7 +65,7 @@ def csv_etl_job(spark: SparkSession, warehouse: Warehouse, root: str,
     """
     run_ts = run_ts or now_ntz()
     rows, report = landed.read_csv_groups(spark, root, SALES_TEXT_COLUMNS)
-    typed = typed_sales(rows).withColumn("extraction_timestamp", F.lit(run_ts).cast("timestamp_ntz"))
+    typed = typed_sales(rows).withColumn("extraction_timestamp", ntz_lit(run_ts))
     cleaned = clean_data(typed)
     if "total_amount" in cleaned.columns:
         cleaned = cleaned.where(F.col("total_amount") >= 0)
@@ -134,7 +135,7 @@ def archive_old_files(spark: SparkSession, root: str, files: DataFrame, now: _dt
     ship_package(spark)
     cutoff = now - _dt.timedelta(days=days_old)
     local_root = root[len("file:"):] if root.startswith("file:") else root
-    old = (F.col("modified_at") < F.lit(cutoff).cast("timestamp_ntz")) & F.col("path").startswith(live_prefix)
+    old = (F.col("modified_at") < ntz_lit(cutoff)) & F.col("path").startswith(live_prefix)
     marked = files.select("file_id", "path", old.alias("old"))
     copies = (marked.where("old").select("path")
               .mapInPandas(_copy_verified(local_root.rstrip("/"), live_prefix, archive_prefix), ARCHIVE_SCHEMA))

@@ -9,8 +9,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import ntz_lit
 from ledgerline.plans import etl
 from ledgerline.plans.checks import QualityGateError, quality_gate
 from ledgerline.plans.etl import _warehouse
@@ -58,7 +58,7 @@ def multi_job_run(spark: SparkSession, warehouse: Warehouse, jobs, run_name: str
     row = spark.createDataFrame(
         [(run_name, "full_pipeline", start, end, status, processed, runlog.rows_loaded(), error, metadata)],
         JOB_LOG_DDL)
-    warehouse.append(row.withColumn("created_at", F.lit(end).cast("timestamp_ntz")), JOB_LOG_TABLE)
+    warehouse.append(row.withColumn("created_at", ntz_lit(end)), JOB_LOG_TABLE)
     return row, results
 
 

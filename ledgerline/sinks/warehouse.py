@@ -8,6 +8,7 @@ staging folder before the table is replaced.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 import logging
 import uuid
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from ledgerline.functions.columns import ntz_lit
 from ledgerline.operators.clean import q
 from ledgerline.operators.filters import in_list as in_values
 from ledgerline.runtime import hadoop_fs, remove_own
@@ -332,7 +334,7 @@ def split_by_age(warehouse: Warehouse, table: str, archive_table: str, ts_column
     spark = warehouse.spark
     src = warehouse.read(table)
     total = src.count()
-    is_old = F.coalesce(F.col(ts_column) < F.lit(cutoff), F.lit(False))
+    is_old = F.coalesce(F.col(ts_column) < (ntz_lit(cutoff) if isinstance(cutoff, _dt.datetime) else F.lit(cutoff)), F.lit(False))
     old_obs, live_obs = Observation("archived_rows"), Observation("live_rows")
     warehouse.append(src.where(is_old).observe(old_obs, F.count(F.lit(1)).alias("n")), archive_table)
     staging = warehouse.location(table) + f"__staging_{uuid.uuid4().hex[:12]}"
