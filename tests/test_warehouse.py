@@ -157,3 +157,17 @@ def test_partitioned_upsert_that_empties_a_partition_rewrites_all(spark, scratch
     wh.upsert(spark.createDataFrame([(1, "b", day + dt.timedelta(days=1))], schema), "raw_data.pe", ["k"])
     assert sorted(tuple(r) for r in wh.read("raw_data.pe").collect()) == [
         (1, "b", day + dt.timedelta(days=1)), (2, "a", day + dt.timedelta(days=1))]
+
+
+def test_retention_cutoff_ignores_the_session_time_zone(spark, scratch):
+    rows = [(1, dt.datetime(2025, 1, 1, 0, 0)), (2, dt.datetime(2024, 12, 31, 23, 59, 59))]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for i, zone in enumerate(["UTC", "America/New_York", "Asia/Tokyo"]):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            wh = Warehouse(spark, f"{scratch}/{i}")
+            wh.replace(spark.createDataFrame(rows, "id int, ts timestamp_ntz"), "raw_data.s")
+            counts = split_by_age(wh, "raw_data.s", "raw_data.a", "ts", dt.datetime(2025, 1, 1))
+            assert (counts["archive"], counts["live"]) == (1, 1), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
