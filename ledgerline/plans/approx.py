@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerline.plans.etl import transform_sales
 from ledgerline.sources.tables import read_table
@@ -35,12 +34,13 @@ def frequent_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Products with at least `share` of all sales rows, with their row counts.
 
     Counts per product are combined on the map side before the shuffle, so the
-    busiest product costs no more than a quiet one; the threshold comes from the
-    same pass through a window over the per-product totals.
+    busiest product costs no more than a quiet one; the threshold comes from a
+    one-row total over the per-product counts.
     """
     per_product = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return (per_product.withColumn("total", total)
+    # one-row total, broadcast back: the per-product rows stay spread over tasks
+    total = per_product.agg(F.sum("n").alias("total")).withColumn("__one", F.lit(1))
+    return (per_product.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
             .where(F.col("n") >= F.lit(share) * F.col("total"))
             .select("product_id", F.col("n").cast("double").alias("approx_rows")))
 

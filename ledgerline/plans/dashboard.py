@@ -11,7 +11,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerline.operators.aggregate import histogram, ranked, value_counts
 from ledgerline.operators.clean import clean_data
@@ -112,10 +111,10 @@ def category_share(products: DataFrame) -> DataFrame:
     """Products per category and their percentage of all cleaned products, one decimal, half up."""
     counts = products.groupBy(col_or_null(products, "category").alias("category")).agg(
         F.count(F.lit(1)).alias("products"))
-    # the total runs over the per-category rows, one per distinct category
-    total = F.sum("products").over(Window.partitionBy())
-    pct = F.round(F.col("products").cast("decimal(20,0)") * 100 / total.cast("decimal(20,0)"), 1)
-    return (counts
+    # one-row total, broadcast back onto the per-category rows
+    total = counts.agg(F.sum("products").alias("total")).withColumn("__one", F.lit(1))
+    pct = F.round(F.col("products").cast("decimal(20,0)") * 100 / F.col("total").cast("decimal(20,0)"), 1)
+    return (counts.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
             .select("category", "products", pct.cast("double").alias("pct"))
             .orderBy(F.desc("products"), F.asc("category")))
 
