@@ -37,11 +37,11 @@ def reach(words: list[int], least: int) -> list[int]:
 
 
 def fingerprints(text: str, min_words: int) -> list[tuple]:
-    """(hash, line, length, before, after) of each fingerprint; lines without words don't count."""
+    """(hash, line, length, before, after) of each fingerprint."""
     from xxhash import xxh3_64_intdigest
 
-    lines = [line.encode("utf-8", "surrogatepass") for line in text.split("\n") if not line.isspace() and line]
-    words = [len(line.split()) or 1 for line in lines]
+    lines = [line.encode("utf-8", "surrogatepass") for line in text.split("\n")]
+    words = [len(line.split()) for line in lines]
     hashes = [xxh3_64_intdigest(line) - 2**63 for line in lines]
     grams, windows = reach(words, -(-min_words // 2)), reach(words, min_words)
     keys = [xxh3_64_intdigest(repr(hashes[i:end])) - 2**63 if end else 0 for i, end in enumerate(grams)]
@@ -66,7 +66,7 @@ def common_start(x: Column, y: Column) -> Column:
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, runs): the runs (start, end) of lines to delete, counting lines that hold words.
+    """(key, runs): the runs (start, end) of lines to delete.
 
     Places are ordered by key, then line. Rows that repeat a key count as one document, and a
     null key comes first. Null and empty texts have no runs.
@@ -85,31 +85,30 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, key: str = "doc_id", tex
 
     marks = cut_lineage(rows.mapInPandas(scan, f"doc {rows.schema['doc'].dataType.simpleString()}, hash bigint, line int, "
                                                "length int, before array<bigint>, after array<bigint>"))
-    first = marks.groupBy("hash").agg(F.count("*").alias("places"), F.min(F.struct("doc", "line")).alias("at")).where("places > 1")
-    known = marks.withColumn("at", F.struct("doc", "line")).join(first.select("hash", "at"), ["hash", "at"], "left_semi").groupBy(
-        "hash").agg(F.first(F.struct("at", "before", "after")).alias("first"))
-    later = marks.join(known, "hash").where(~F.struct("doc", "line").eqNullSafe(F.col("first.at")))
+    first = marks.groupBy("hash").agg(F.count("*").alias("places"), F.min(F.struct("doc", "line", "before", "after")).alias("first"))
+    later = marks.join(first.where("places > 1"), "hash").where(
+        ~(F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("line") == F.col("first.line"))))
     start = F.col("line") - common_start(F.col("before"), F.col("first.before"))
     end = F.col("line") + F.col("length") + common_start(F.col("after"), F.col("first.after"))
-    # A run that repeats right after itself must not delete its first copy too.
-    own = F.when(F.col("doc").eqNullSafe(F.col("first.at.doc")), F.greatest(start, F.col("first.at.line") + F.col("length"))).otherwise(start)
-    return later.select("doc", own.alias("start"), end.alias("end"), (end - start).alias("lines")).groupBy("doc").agg(
-        F.collect_set(F.struct("start", "end")).alias("runs")).withColumnRenamed("doc", key)
+    return later.groupBy("doc").agg(F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("runs")).withColumnRenamed("doc", key)
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Pack each row as `row` and add its text without repeated runs, and the lines deleted.
+    """Pack each row as `row` and add its text without repeated runs, and how many lines that cost.
 
-    Lines without words stay. A document whose lines all repeat keeps an empty text.
+    A document whose lines all repeat keeps an empty text; so does a null text.
     """
     runs = repeated_runs(docs, min_words, key, text).select(F.col(key).alias("run_key"), "runs")
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("run_key")).join(runs, "run_key", "left")
-    lines = rows.withColumn("lines", F.split(F.coalesce(f"row.{text}", F.lit("")), "\n"))
-    # Number the lines that hold words, as the runs do.
-    counted = lines.withColumn("places", F.when(F.col("runs").isNotNull(), F.map_from_entries(F.transform(F.filter(
-        F.transform("lines", lambda x, i: F.struct(i.alias("i"), x.alias("x"))), lambda p: p["x"].rlike(r"\S")),
-        lambda p, place: F.struct(p["i"], place)))))
-    gone = lambda i: F.exists("runs", lambda r: (F.col("places")[i] >= r["start"]) & (F.col("places")[i] < r["end"]))
-    kept = F.when(F.col("runs").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda _, i: ~F.coalesce(gone(i), F.lit(False))))
-    return counted.withColumn("kept", kept).select(
-        "row", F.array_join("kept", "\n").alias("clean_text"), (F.size("lines") - F.size("kept")).cast("long").alias("n_deleted"))
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("body"), F.col(key).alias("own_key"))
+    gone = lambda i: F.exists("runs", lambda run: (i >= run["start"]) & (i < run["end"]))
+    lines = rows.join(runs, F.col("own_key").eqNullSafe(F.col("run_key")), "left").select("row", "body", "runs", F.when(
+        F.col("runs").isNotNull(), F.filter(F.split("body", "\n"), lambda _, i: ~gone(i))).alias("kept"))
+    deleted = F.size(F.split("body", "\n")) - F.size("kept")
+    return lines.select("row", F.coalesce(F.array_join("kept", "\n"), "body").alias("clean_text"),
+                        F.when(F.col("runs").isNotNull(), deleted).otherwise(0).cast("long").alias("n_deleted"))
+
+
+def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words and more that stand earlier in the corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return dedup_lines(docs).select("row.doc_id", "n_deleted", F.col("clean_text").alias("text"))

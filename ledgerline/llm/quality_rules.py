@@ -83,7 +83,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 def shares() -> Column:
     """Every rule's value for a document, in whole thousandths from 0 to 1000."""
     return F.array(*[F.struct(F.lit(name).alias("rule"), F.least(F.lit(1000), F.coalesce(
-        F.expr(f"{part} * 1000 div {whole}"), F.lit(0))).cast("int").alias("level"))
+        F.expr(f"{part} * 1000 div greatest({whole}, 1)"), F.lit(0))).cast("int").alias("level"))
         for name, (part, whole) in RULES.items()])
 
 
