@@ -76,8 +76,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.aggregate(
         F.transform(starts, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - at, F.lit(3)))),
         F.lit(0), lambda total, n: total + n)
-    return repeated.select("row", F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-                           *[m for m in MEASURES if m != "n_repeat_words"])
+    measures = repeated.select("row", F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
+                               *[m for m in MEASURES if m != "n_repeat_words"])
+    # Passing through a generator stops Spark from copying these long expressions into later filters.
+    return measures.select("row", F.inline(F.array(F.struct(*MEASURES))))
 
 
 def shares() -> Column:
