@@ -75,7 +75,7 @@ def token_sets(texts: list[str], n: int) -> list[np.ndarray]:
         grams = np.zeros(max(0, end - start - size + 1) if size else 0, dtype=np.uint64)
         for i in range(size):
             grams = grams * np.uint64(0x9E3779B97F4A7C15) + words[start + i:start + i + len(grams)]
-        grams = np.sort(mixed(grams + np.uint64(size)))
+        grams = np.sort(mixed(grams + np.uint64(size)) >> np.uint64(1))  # 63 bits: the same order in Spark's signed numbers
         sets.append(grams[np.r_[True, grams[1:] != grams[:-1]]] if len(grams) else grams)
     return sets
 
@@ -92,10 +92,10 @@ def class_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     tokens = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     spread, keys, owners = mixed(tokens), [], []
-    for depth in range(65):
+    for depth in range(64):
         if not len(tokens):
             break
-        half = tokens >> np.uint64(64 - depth) if depth else np.zeros_like(tokens)
+        half = tokens >> np.uint64(63 - depth)
         starts, sizes = runs(np.r_[True, (half[1:] != half[:-1]) | (owner[1:] != owner[:-1])])
         small = sizes <= most
         keys.append(mixed(np.add.reduceat(spread, starts)[small] + mixed(half[starts][small] + np.uint64(depth << 56))))
@@ -181,14 +181,28 @@ def groups(links: DataFrame) -> DataFrame:
         before = state
 
 
-def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+def prefixes_allow(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Drop the pairs whose prefixes alone differ in more tokens than linked sets may.
+
+    Up to the smaller of their last tokens, both prefixes hold all tokens of their sets. So a
+    tenth of the tokens rules out nearly all pairs of long texts that only share a key.
+    """
+    own = lambda side, name: sets.select(F.col("doc").alias(side), F.struct("size", "prefix").alias(name))
+    both = pairs.join(own("b", "y"), "b").join(own("a", "x"), "a")
+    last = F.least(F.element_at("x.prefix", -1), F.element_at("y.prefix", -1))
+    within = lambda name: F.size(F.filter(f"{name}.prefix", lambda token: token <= last))
+    apart = within("x") + within("y") - 2 * F.size(F.array_intersect("x.prefix", "y.prefix"))
+    return both.where((100 + percent) * apart <= (100 - percent) * (F.col("x.size") + F.col("y.size"))).select("a", "b")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets link."""
-    pairs = cut_lineage(pairs.distinct())
+    pairs = cut_lineage(prefixes_allow(pairs.distinct(), sets, percent))
     ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
     wanted = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc", "left_semi")
-    sets = per_text(wanted, lambda texts: {"tokens": lists(token_sets(texts, n))}, "tokens array<bigint>")
-    first = pairs.join(sets.select(F.col("doc").alias("b"), F.col("tokens").alias("right")), "b")
-    both = first.join(sets.select(F.col("doc").alias("a"), F.col("tokens").alias("left")), "a")
+    whole = per_text(wanted, lambda texts: {"tokens": lists(token_sets(texts, n))}, "tokens array<bigint>")
+    first = pairs.join(whole.select(F.col("doc").alias("b"), F.col("tokens").alias("right")), "b")
+    both = first.join(whole.select(F.col("doc").alias("a"), F.col("tokens").alias("left")), "a")
     shared = F.size(F.array_intersect("left", "right"))
     return both.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("total")).where(
         f"100 * shared >= {percent} * (total - shared)").select("a", "b")
@@ -228,7 +242,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     pivots = keys.withColumn("pivot", F.min("doc").over(in_key)).where("doc != pivot").select("pivot", "doc").distinct()
     near = pivots.join(described.select("doc", F.col("set").alias("y")), "doc").join(
         described.select(F.col("doc").alias("pivot"), F.col("set").alias("x")), "pivot").where(may_link("x", "y", percent))
-    links = cut_lineage(verified(near.select(F.col("pivot").alias("a"), F.col("doc").alias("b")), texts, n, percent))
+    links = cut_lineage(verified(near.select(F.col("pivot").alias("a"), F.col("doc").alias("b")), sets, texts, n, percent))
 
     grouped = keys.join(groups(links), "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
     several = cut_lineage(grouped.withColumn("main", F.min("component").over(in_key)).withColumn(
@@ -236,7 +250,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     x = several.where("component != main").select("key", F.col("set").alias("x"), F.col("component").alias("x_component"))
     across = x.join(several.withColumnRenamed("set", "y"), "key").where(
         (F.col("component") < F.col("x_component")) & may_link("x", "y", percent))
-    more = verified(across.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")), texts, n, percent)
+    more = verified(across.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")), sets, texts, n, percent)
     joined = groups(links.unionAll(more))
 
     # Copies of a set follow the one that stands for them.
