@@ -129,9 +129,9 @@ def _is_numeric(dt: T.DataType) -> bool:
 def fill_median(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Fill nulls of numeric (not boolean) columns with the column's exact median.
 
-    A filled column becomes double (the median of an even count is the mean of the
-    two middle values); an all-null column stays null. Columns without nulls keep
-    their type.
+    Every such column becomes double, since the median of an even count is the mean of
+    the two middle values; the output types do not depend on the data. An all-null column
+    stays null.
     """
     df = _nan_to_null(df)
     numeric = [f.name for f in df.schema.fields if _is_numeric(f.dataType)]
@@ -142,15 +142,9 @@ def fill_median(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
         return df
     aggs = []
     for i, c in enumerate(numeric):
-        aggs.append(F.count_if(q(c).isNull()).alias(f"n{i}"))
         aggs.append(F.median(q(c).cast("double")).alias(f"m{i}"))
     row = df.agg(*aggs).first()
-    fills = {}
-    for i, c in enumerate(numeric):
-        if row[f"n{i}"] and row[f"m{i}"] is not None:
-            fills[c] = float(row[f"m{i}"])
-        elif row[f"n{i}"]:
-            fills[c] = None
+    fills = {c: row[f"m{i}"] for i, c in enumerate(numeric)}
     out = []
     for c in df.columns:
         if c in fills:

@@ -17,9 +17,6 @@ from pyspark.sql import types as T
 
 from ledgerline.operators.clean import q, warn
 
-MAX_CATEGORIES = 1000
-
-
 def add_derived(df: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a column from an expression; one that does not analyse is skipped with a warning."""
     try:
@@ -47,14 +44,12 @@ def add_date_features(df: DataFrame, name: str, column: str) -> DataFrame:
 def add_one_hot(df: DataFrame, name: str, column: str, categories: Sequence | None = None) -> DataFrame:
     """One boolean column per category; a null row is false everywhere.
 
-    Without given categories the distinct values are read first; more than
-    MAX_CATEGORIES is an error rather than a silent cut.
+    Without given categories the distinct values are read first. Every one becomes a
+    column, so only a column of few distinct values is fit for this.
     """
     c = q(column)
     if categories is None:
-        found = df.where(c.isNotNull()).select(c.alias("v")).distinct().limit(MAX_CATEGORIES + 1).collect()
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"{column} has more than {MAX_CATEGORIES} categories; pass them explicitly")
+        found = df.where(c.isNotNull()).select(c.alias("v")).distinct().collect()
         categories = sorted(r["v"] for r in found)
     return df.withColumns({f"{name}_{v}": F.coalesce(c.eqNullSafe(F.lit(v)), F.lit(False)) for v in categories})
 

@@ -18,16 +18,23 @@ from ledgerline.operators.clean import q
 
 
 def in_list(c: Column, values: Sequence) -> Column:
-    """True when c is a listed value, or null with null listed; never null itself."""
+    """True when c is a listed value, or null with null listed.
+
+    Null, not false, for an unlisted null: a filter drops both, and Spark can push the plain
+    condition into the scan.
+    """
     listed = [v for v in values if v is not None]
     pred = c.isin(listed) if listed else F.lit(False)
     if any(v is None for v in values):
         pred = pred | c.isNull()
-    return F.coalesce(pred, F.lit(False))
+    return pred
 
 
 def not_in_list(c: Column, values: Sequence) -> Column:
-    return ~in_list(c, values)
+    """True when c is none of the listed values; a null passes unless null is listed."""
+    listed = [v for v in values if v is not None]
+    other = ~c.isin(listed) if listed else F.lit(True)
+    return c.isNotNull() & other if any(v is None for v in values) else c.isNull() | other
 
 
 def in_range(c: Column, lo=None, hi=None) -> Column:
@@ -42,7 +49,7 @@ def in_range(c: Column, lo=None, hi=None) -> Column:
 def equals(c: Column, value) -> Column:
     if value is None:
         return F.lit(False)
-    return F.coalesce(c == F.lit(value), F.lit(False))
+    return c == F.lit(value)
 
 
 def filter_predicate(df: DataFrame, filters: Mapping) -> Column:

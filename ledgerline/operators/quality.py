@@ -47,7 +47,7 @@ def validate_data(df: DataFrame, validation_rules: Mapping[str, Mapping]) -> tup
             plan.append((col, "range_check", i, (lo, hi)))
         if "allowed_values" in rules:
             allowed = list(rules["allowed_values"])
-            bad = ~in_list(c, allowed)
+            bad = ~F.coalesce(in_list(c, allowed), F.lit(False))
             aggs.append(F.count_if(bad).alias(f"av{i}"))
             aggs.append(F.sort_array(F.collect_set(F.when(bad, c.cast("string")))).alias(f"ai{i}"))
             aggs.append(F.count_if(bad & c.isNull()).alias(f"an{i}"))

@@ -86,10 +86,6 @@ def remove_own(spark: SparkSession, uri: str) -> None:
         fs.delete(p, True)
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -177,7 +177,8 @@ class Warehouse:
         """Merge a batch into a table by key and return the batch's row count.
 
         New keys are inserted; a matched key takes the batch's `update_columns`
-        (default all non-key columns), nulls included, and keeps its other values.
+        (default all its non-key columns), nulls included, and keeps its other values,
+        those of columns that the batch lacks among them.
         Null keys never match. With `precedence` columns, a matched key takes the
         batch row only when its precedence tuple is greater than the stored one,
         so replaying a batch, or batches out of order, converges to the same
@@ -207,7 +208,7 @@ class Warehouse:
             scope = self._touched_partitions(target, batch, keys, part)
             target = target.where(in_values(q(part), scope))
         cols = target.columns
-        updates = set(update_columns) if update_columns is not None else set(cols) - set(keys)
+        updates = set(update_columns) if update_columns is not None else set(df.columns) - set(keys)
 
         by_key = Window.partitionBy(*[q(k) for k in keys])
         batch = batch.withColumn("__copies", F.count(F.lit(1)).over(by_key))
@@ -226,7 +227,7 @@ class Warehouse:
             newer = (F.struct(*[F.col(f"b_{idx[c]}") for c in precedence])
                      > F.struct(*[F.col(f"t_{idx[c]}") for c in precedence]))
             in_b = in_b & (~in_t | F.coalesce(newer, F.lit(False)))
-            updates = set(cols) - set(keys)
+            updates = set(df.columns) - set(keys)
         out = []
         for c in cols:
             i = idx[c]
@@ -250,6 +251,7 @@ class Warehouse:
         writer = merged.write.partitionBy(part) if part is not None else merged.write
         writer.mode("errorifexists").parquet(staging)
         metrics = obs.get
+        disposable = True  # while the live table is whole; once it is being replaced, the staged rows are the only copy
         try:
             if metrics["max_copies"] > 1:
                 raise ValueError(f"upsert into {table}: a key of {keys} repeats within the batch")
@@ -260,15 +262,21 @@ class Warehouse:
                 if set(scope) - written:
                     log.info("upsert into %s would empty a partition; rewriting the whole table", table)
                     return self.upsert(df, table, conflict_columns, update_columns, precedence, _full=True)
+                disposable = False
                 (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy(part).parquet(self.location(table)))
             else:
+                disposable = False
                 out = staged.write.partitionBy(part) if part is not None else staged.write
                 out.mode("overwrite").parquet(self.location(table))
             self._write_metadata(table, schema, meta.get("primary_key") or keys, meta.get("defaults"),
                                  meta.get("partition_by"))
+            disposable = True
         finally:
-            remove_own(self.spark, staging)
+            if disposable:
+                remove_own(self.spark, staging)
+            else:
+                log.error("replacing %s failed; its merged rows are in %s", table, staging)
         return int(metrics["batch_rows"])
 
     def _touched_partitions(self, target: DataFrame, batch: DataFrame, keys: list[str], part: str) -> list:
@@ -340,11 +348,20 @@ def split_by_age(warehouse: Warehouse, table: str, archive_table: str, ts_column
     staging = warehouse.location(table) + f"__staging_{uuid.uuid4().hex[:12]}"
     src.where(~is_old).observe(live_obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(staging)
     archived, live = int(old_obs.get["n"]), int(live_obs.get["n"])
+    disposable = True
     try:
         if archived + live != total:
             raise RuntimeError(f"retention of {table}: {archived} archived + {live} live != {total} read")
-        schema = src.schema
-        spark.read.schema(schema).parquet(staging).write.mode("overwrite").parquet(warehouse.location(table))
+        schema, meta = src.schema, warehouse.metadata(table)
+        part = meta.get("partition_by")
+        staged = spark.read.schema(schema).parquet(staging).write.mode("overwrite")
+        disposable = False
+        (staged.partitionBy(*part) if part else staged).parquet(warehouse.location(table))
+        warehouse._write_metadata(table, schema, meta.get("primary_key"), meta.get("defaults"), part)
+        disposable = True
     finally:
-        remove_own(spark, staging)
+        if disposable:
+            remove_own(spark, staging)
+        else:
+            log.error("replacing %s failed; its live rows are in %s", table, staging)
     return {"archive": archived, "live": live, "total": total}

@@ -8,6 +8,7 @@ replaying transport serves recorded responses.
 
 from __future__ import annotations
 
+import itertools
 import json
 import time
 import urllib.error
@@ -170,12 +171,13 @@ def _page_items(body: str):
 
 def paginated_fetch(endpoints: DataFrame, transport: Transport | None = None, token: str | None = None,
                     page_param: str = "page", size_param: str = "limit", page_size: int = 100,
-                    max_pages: int = 1000, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+                    max_pages: int | None = None, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Walk each endpoint page by page from page 1, one endpoint per group.
 
-    Stops at an empty page, at the reported page count or at `max_pages`; a page
-    that fails all its attempts ends the walk with an error row instead of
-    silently cutting the result. Endpoints run in parallel across tasks.
+    Stops at an empty page or at the reported page count. A page that fails all its
+    attempts ends the walk with an error row, and so does the page after `max_pages`
+    where a caller sets that limit: no result is cut silently. Endpoints run in
+    parallel across tasks.
     """
     transport = transport or http_transport
     ship_package(endpoints.sparkSession)
@@ -183,7 +185,10 @@ def paginated_fetch(endpoints: DataFrame, transport: Transport | None = None, to
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:
         url = pdf["endpoint"].iloc[0]
         out = []
-        for page in range(1, max_pages + 1):
+        for page in itertools.count(1):
+            if max_pages is not None and page > max_pages:
+                out.append((url, page, None, None, f"stopped at the limit of {max_pages} pages"))
+                break
             params = {page_param: page, size_param: page_size}
             _attempts, status, _ctype, body, error = fetch_with_retries(transport, url, params, token, sleep=sleep)
             if error:

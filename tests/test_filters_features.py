@@ -68,3 +68,15 @@ def test_one_hot_null_row_all_false(spark):
     assert [c for c in out.columns if c.startswith("c_")] == ["c_x", "c_y"]
     last = out.where("c IS NULL").first()
     assert (last["c_x"], last["c_y"]) == (False, False)
+
+
+@pytest.mark.parametrize("filters, pushed", [({"k": {"values": [1, 2]}}, "In(k"), ({"k": 1}, "EqualTo(k,1)"), ({"k": {"not_values": [1, 2]}}, "Or(IsNull(k),Not(In(k")])
+def test_filters_reach_the_scan(spark, scratch, filters, pushed):
+    spark.createDataFrame([(1,), (3,), (None,)], "k int").write.parquet(f"{scratch}/t")
+    plan = filter_data(spark.read.parquet(f"{scratch}/t"), filters)._jdf.queryExecution().executedPlan().toString()
+    assert pushed in plan.split("PushedFilters:")[1]
+
+
+def test_one_hot_has_a_column_for_each_of_many_categories(spark):
+    df = spark.range(1001).selectExpr("cast(id as string) as c")
+    assert len(create_features(df, {"f": {"type": "categorical_encoding", "column": "c"}}).columns) == 1002

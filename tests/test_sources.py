@@ -2,6 +2,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from ledgerline.operators.union import union_by_name
 from ledgerline.plans.transform_chain import transform_data
 from ledgerline.sources.files import csv_multi_scan, csv_scan
@@ -66,3 +68,12 @@ def test_paginated_fetch_stops_and_reports_errors(spark):
                   paginated_fetch(eps, transport, sleep=lambda s: None).collect())
     assert rows == [("http://api/bad", 1, None), ("http://api/bad", 2, "HTTP 503"),
                     ("http://api/ok", 1, None), ("http://api/ok", 2, None)]
+
+
+@pytest.mark.parametrize("limit, pages, error", [(None, 1001, None), (3, 4, "stopped at the limit of 3 pages")])
+def test_paging_has_no_silent_end(spark, limit, pages, error):
+    def answer(url, params, *args, **kwargs):
+        return 200, "application/json", '{"data": [{"id": 1}], "pagination": {"total_pages": 1001}}'
+
+    rows = paginated_fetch(spark.createDataFrame([("http://shop.example.com/users",)], "endpoint string"), answer, max_pages=limit).collect()
+    assert len(rows) == pages and max(rows, key=lambda r: r["page"])["error"] == error

@@ -171,3 +171,33 @@ def test_retention_cutoff_ignores_the_session_time_zone(spark, scratch):
             assert (counts["archive"], counts["live"]) == (1, 1), zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_upsert_keeps_stored_values_of_columns_the_batch_lacks(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.replace(spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], SCHEMA), "raw_data.t")
+    wh.upsert(spark.createDataFrame([(1, "z"), (3, "n")], "k int, a string"), "raw_data.t", ["k"])
+    assert sorted(map(tuple, wh.read("raw_data.t").collect())) == [(1, "z", "x"), (2, "b", "y"), (3, "n", None)]
+
+
+def test_failed_publish_leaves_the_merged_rows(spark, scratch, monkeypatch):
+    import glob
+    wh = Warehouse(spark, scratch)
+    wh.upsert(spark.createDataFrame([(1, "a", "x")], SCHEMA), "raw_data.t", ["k"])
+
+    def fail(*args, **kwargs):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(wh, "_write_metadata", fail)
+    with pytest.raises(OSError):
+        wh.upsert(spark.createDataFrame([(2, "b", "y")], SCHEMA), "raw_data.t", ["k"])
+    (staged,) = [p for p in glob.glob(f"{scratch}/**/*__staging_*", recursive=True)]
+    assert sorted(r["k"] for r in spark.read.parquet(staged).collect()) == [1, 2]
+
+
+def test_retention_keeps_the_primary_key(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = [(1, dt.datetime(2020, 1, 1)), (2, dt.datetime(2024, 1, 1))]
+    wh.upsert(spark.createDataFrame(rows, "k int, ts timestamp_ntz"), "raw_data.t", ["k"])
+    split_by_age(wh, "raw_data.t", "archive.t", "ts", dt.datetime(2022, 1, 1))
+    assert wh.metadata("raw_data.t")["primary_key"] == ["k"] and wh.row_count("raw_data.t") == 1
