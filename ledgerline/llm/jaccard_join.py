@@ -208,11 +208,17 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent
         f"100 * shared >= {percent} * (total - shared)").select("a", "b")
 
 
-def may_link(x: str, y: str, percent: int) -> Column:
-    """False only where sizes or sketches rule out that the sets of structs x and y link."""
-    small, large = F.least(f"{x}.size", f"{y}.size"), F.greatest(f"{x}.size", f"{y}.size")
-    apart = sum((F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in SKETCH), F.lit(0))
-    return (100 * small >= percent * large) & ((100 + percent) * apart <= (100 - percent) * (small + large))
+def may_link(percent: int) -> Column:
+    """False only where sizes or sketches rule out that the sets of columns x_* and y_* link.
+
+    A quarter of the sketch rejects most pairs, before the rest is looked at.
+    """
+    small, large = F.least("x_size", "y_size"), F.greatest("x_size", "y_size")
+    near = 100 * small >= percent * large
+    for part in (SKETCH[:len(SKETCH) // 4], SKETCH):
+        apart = sum((F.bit_count(F.col(f"x_{s}").bitwiseXOR(F.col(f"y_{s}"))) for s in part), F.lit(0))
+        near &= (100 + percent) * apart <= (100 - percent) * (small + large)
+    return near
 
 
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -236,21 +242,20 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     often = tokens.where(f"holders > {FREQUENT}").select("doc").distinct()
     classes = sets.select("doc", "classes").join(often, "doc", "left_semi").select("doc", F.explode("classes").alias("key")).withColumn(
         "holders", F.count("*").over(in_key)).where("holders > 1")
-    described = sets.select("doc", F.struct("doc", "size", *SKETCH).alias("set"))
+    described = lambda side: sets.select("doc", *[F.col(c).alias(f"{side}_{c}") for c in ("size", *SKETCH)])
     keys = cut_lineage(tokens.where(f"holders <= {FREQUENT}").unionAll(classes).select("key", "doc"))
 
     pivots = keys.withColumn("pivot", F.min("doc").over(in_key)).where("doc != pivot").select("pivot", "doc").distinct()
-    near = pivots.join(described.select("doc", F.col("set").alias("y")), "doc").join(
-        described.select(F.col("doc").alias("pivot"), F.col("set").alias("x")), "pivot").where(may_link("x", "y", percent))
+    near = pivots.join(described("y"), "doc").join(described("x").withColumnRenamed("doc", "pivot"), "pivot").where(may_link(percent))
     links = cut_lineage(verified(near.select(F.col("pivot").alias("a"), F.col("doc").alias("b")), sets, texts, n, percent))
 
     grouped = keys.join(groups(links), "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
     several = cut_lineage(grouped.withColumn("main", F.min("component").over(in_key)).withColumn(
-        "last", F.max("component").over(in_key)).where("main < last").drop("last").join(described, "doc"))
-    x = several.where("component != main").select("key", F.col("set").alias("x"), F.col("component").alias("x_component"))
-    across = x.join(several.withColumnRenamed("set", "y"), "key").where(
-        (F.col("component") < F.col("x_component")) & may_link("x", "y", percent))
-    more = verified(across.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")), sets, texts, n, percent)
+        "last", F.max("component").over(in_key)).where("main < last").drop("last").join(described("y"), "doc"))
+    x = several.where("component != main").select("key", F.col("doc").alias("x_doc"), F.col("component").alias("x_component"),
+                                                  *[F.col(f"y_{c}").alias(f"x_{c}") for c in ("size", *SKETCH)])
+    across = x.join(several, "key").where((F.col("component") < F.col("x_component")) & may_link(percent))
+    more = verified(across.select(F.col("x_doc").alias("a"), F.col("doc").alias("b")), sets, texts, n, percent)
     joined = groups(links.unionAll(more))
 
     # Copies of a set follow the one that stands for them.
