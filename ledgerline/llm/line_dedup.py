@@ -13,8 +13,10 @@ A deleted line always has an equal line at an earlier place, and the earliest st
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from ledgerline.llm.common import cut_lineage
 from ledgerline.runtime import ship_package
 from ledgerline.sources.tables import read_table
 
+#: Fingerprints that leave a Python worker together.
+MARKS_AT_ONCE = 5_000
+
 
 def reach(words: list[int], least: int) -> list[int]:
     """For each line, the end of the fewest lines from it that hold `least` words; 0 if none do."""
@@ -38,17 +43,29 @@ def reach(words: list[int], least: int) -> list[int]:
 
 def fingerprints(text: str, min_words: int) -> list[tuple]:
     """(hash, line, length, before, after) of each fingerprint."""
-    from xxhash import xxh3_64_intdigest
+    from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
     lines = [line.encode("utf-8", "surrogatepass") for line in text.split("\n")]
     words = [len(line.split()) for line in lines]
-    hashes = [xxh3_64_intdigest(line) - 2**63 for line in lines]
     grams, windows = reach(words, -(-min_words // 2)), reach(words, min_words)
-    keys = [xxh3_64_intdigest(repr(hashes[i:end])) - 2**63 if end else 0 for i, end in enumerate(grams)]
-    chosen = set()
+    if not windows[0]:
+        return []
+    digests = b"".join(map(xxh3_64_digest, lines))
+    hashes = np.frombuffer(digests, dtype=">i8").tolist()
+    keys = [xxh3_64_intdigest(digests[8 * i:8 * end]) - 2**63 if end else 0 for i, end in enumerate(grams)]
+    # Both ends of the windows only move on, so a queue of rising hashes always starts with the smallest.
+    chosen, queue, entered = set(), deque(), 0
     for start, end in enumerate(windows):
-        if end:
-            chosen.add(min((keys[i], i) for i in range(start, end) if grams[i] and grams[i] <= end)[1])
+        if not end:
+            break
+        while entered < len(lines) and 0 < grams[entered] <= end:
+            while queue and keys[queue[-1]] > keys[entered]:
+                queue.pop()
+            queue.append(entered)
+            entered += 1
+        while queue[0] < start:
+            queue.popleft()
+        chosen.add(queue[0])
     back = [len(lines) - end for end in reach(words[::-1], min_words)][::-1]  # start of the run that ends with a line
     found = []
     for i in sorted(chosen):
@@ -77,11 +94,16 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, key: str = "doc_id", tex
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, body in zip(batch["doc"].array, batch["body"]):
-                if found := fingerprints(body, min_words):
+            owners, found = [], []
+            for i, body in enumerate(batch["body"], 1):
+                own = fingerprints(body, min_words)
+                owners += [i - 1] * len(own)
+                found += own
+                if found and (len(found) >= MARKS_AT_ONCE or i == len(batch)):
                     out = pd.DataFrame(found, columns=names)
-                    out.insert(0, "doc", pd.Series([doc] * len(found), dtype=batch["doc"].dtype))
+                    out.insert(0, "doc", batch["doc"].array.take(owners))
                     yield out
+                    owners, found = [], []
 
     marks = cut_lineage(rows.mapInPandas(scan, f"doc {rows.schema['doc'].dataType.simpleString()}, hash bigint, line int, "
                                                "length int, before array<bigint>, after array<bigint>"))
