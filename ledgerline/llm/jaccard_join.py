@@ -249,8 +249,10 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     near = pivots.join(described("y"), "doc").join(described("x").withColumnRenamed("doc", "pivot"), "pivot").where(may_link(percent))
     links = cut_lineage(verified(near.select(F.col("pivot").alias("a"), F.col("doc").alias("b")), sets, texts, n, percent))
 
+    # The pivot has met every other set of its key, so pairs are left among the others only.
     grouped = keys.join(groups(links), "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
-    several = cut_lineage(grouped.withColumn("main", F.min("component").over(in_key)).withColumn(
+    others = grouped.withColumn("pivot", F.min("doc").over(in_key)).where("doc != pivot").drop("pivot")
+    several = cut_lineage(others.withColumn("main", F.min("component").over(in_key)).withColumn(
         "last", F.max("component").over(in_key)).where("main < last").drop("last").join(described("y"), "doc"))
     x = several.where("component != main").select("key", F.col("doc").alias("x_doc"), F.col("component").alias("x_component"),
                                                   *[F.col(f"y_{c}").alias(f"x_{c}") for c in ("size", *SKETCH)])
