@@ -144,7 +144,7 @@ def lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def indexed(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per (doc, body) row: set size, set hash, sketch, prefix tokens and class keys."""
+    """Per (doc, body) row: set size, set hash, sketch and prefix tokens."""
     def columns(texts: list[str]) -> dict:
         from xxhash import xxh3_64_intdigest
 
@@ -154,10 +154,9 @@ def indexed(docs: DataFrame, n: int, percent: int) -> DataFrame:
             "same": pa.array(np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], dtype=np.uint64).view(np.int64)),
             **dict(zip(SKETCH, map(pa.array, np.ascontiguousarray(sketches(sets).T)))),
             "prefix": lists([s[:len(s) - -(-percent * len(s) // 100) + 1] for s in sets]),
-            "classes": lists(class_keys(sets, percent)),
         }
 
-    return per_text(docs, columns, f"size bigint, same bigint, {' bigint, '.join(SKETCH)} bigint, prefix array<bigint>, classes array<bigint>")
+    return per_text(docs, columns, f"size bigint, same bigint, {' bigint, '.join(SKETCH)} bigint, prefix array<bigint>")
 
 
 def groups(links: DataFrame) -> DataFrame:
@@ -195,11 +194,16 @@ def prefixes_allow(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return both.where((100 + percent) * apart <= (100 - percent) * (F.col("x.size") + F.col("y.size"))).select("a", "b")
 
 
+def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `doc` is among the distinct `ids`."""
+    ids = cut_lineage(ids)
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc", "left_semi")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets link."""
     pairs = cut_lineage(prefixes_allow(pairs.distinct(), sets, percent))
-    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
-    wanted = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc", "left_semi")
+    wanted = only(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
     whole = per_text(wanted, lambda texts: {"tokens": lists(token_sets(texts, n))}, "tokens array<bigint>")
     first = pairs.join(whole.select(F.col("doc").alias("b"), F.col("tokens").alias("right")), "b")
     both = first.join(whole.select(F.col("doc").alias("a"), F.col("tokens").alias("left")), "a")
@@ -240,7 +244,9 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     tokens = cut_lineage(sets.select("doc", F.explode("prefix").alias("key")).withColumn(
         "holders", F.count("*").over(in_key)).where("holders > 1"))
     often = tokens.where(f"holders > {FREQUENT}").select("doc").distinct()
-    classes = sets.select("doc", "classes").join(often, "doc", "left_semi").select("doc", F.explode("classes").alias("key")).withColumn(
+    # Class keys are many, so they are made from the texts here instead of being stored and joined.
+    classed = per_text(only(texts, often), lambda bodies: {"classes": lists(class_keys(token_sets(bodies, n), percent))}, "classes array<bigint>")
+    classes = classed.select("doc", F.explode("classes").alias("key")).withColumn(
         "holders", F.count("*").over(in_key)).where("holders > 1")
     described = lambda side: sets.select("doc", *[F.col(c).alias(f"{side}_{c}") for c in ("size", *SKETCH)])
     keys = cut_lineage(tokens.where(f"holders <= {FREQUENT}").unionAll(classes).select("key", "doc"))
