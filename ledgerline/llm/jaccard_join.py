@@ -3,12 +3,13 @@
 Exact on every pair, without comparing all pairs:
 
 1. Documents with equal sets become one. Each set's smallest token hashes, its prefix, are
-   indexed: two sets that link share a token of their prefixes.
-2. A token that few prefixes hold is an index key by itself. Where a prefix holds a frequent
-   token, the index is extended to the whole set: its tokens are split into classes by their
-   leading hash bits until a class is so small that sets which link must agree on all of some
-   class. All tokens of a class together are one key. That tells copies from documents that
-   only share a passage.
+   indexed. Prefixes are extended so far that two sets that link share SHARED tokens of them.
+2. A token that few prefixes hold is an index key by itself. That finds every link of a set
+   with fewer than SHARED frequent tokens in its prefix, since one of the shared ones is rare.
+   For other sets, the index is extended to the whole set: its tokens are split into classes
+   by their leading hash bits until a class is so small that sets which link must agree on
+   all of some class. All tokens of a class together are one key. That tells copies from
+   documents that only share a passage.
 3. Candidates under a key are verified on their whole sets, first each against one pivot of
    the key. After that only pairs between different groups are left to verify, so a large
    group of copies costs its size, not its square.
@@ -30,6 +31,8 @@ from ledgerline.sources.tables import read_table
 
 #: Prefixes that may hold a token before it counts as frequent.
 FREQUENT = 100
+#: Tokens that the prefixes of linked sets have in common, or all shared ones of smaller sets.
+SHARED = 10
 #: Ids that may be broadcast, 8 bytes each; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -153,7 +156,7 @@ def indexed(docs: DataFrame, n: int, percent: int) -> DataFrame:
             "size": pa.array([len(s) for s in sets], pa.int64()),
             "same": pa.array(np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], dtype=np.uint64).view(np.int64)),
             **dict(zip(SKETCH, map(pa.array, np.ascontiguousarray(sketches(sets).T)))),
-            "prefix": lists([s[:len(s) - -(-percent * len(s) // 100) + 1] for s in sets]),
+            "prefix": lists([s[:len(s) - -(-percent * len(s) // 100) + SHARED] for s in sets]),
         }
 
     return per_text(docs, columns, f"size bigint, same bigint, {' bigint, '.join(SKETCH)} bigint, prefix array<bigint>")
@@ -243,7 +246,8 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     in_key = W.partitionBy("key")
     tokens = cut_lineage(sets.select("doc", F.explode("prefix").alias("key")).withColumn(
         "holders", F.count("*").over(in_key)).where("holders > 1"))
-    often = tokens.where(f"holders > {FREQUENT}").select("doc").distinct()
+    often = tokens.where(f"holders > {FREQUENT}").groupBy("doc").count().join(index.select("doc", "size"), "doc").where(
+        f"count >= least({SHARED}, ceil({percent} * size / 100))").select("doc").distinct()
     # Class keys are many, so they are made from the texts here instead of being stored and joined.
     classed = per_text(only(texts, often), lambda bodies: {"classes": lists(class_keys(token_sets(bodies, n), percent))}, "classes array<bigint>")
     classes = classed.select("doc", F.explode("classes").alias("key")).withColumn(
