@@ -197,16 +197,18 @@ def prefixes_allow(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return both.where((100 + percent) * apart <= (100 - percent) * (F.col("x.size") + F.col("y.size"))).select("a", "b")
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc` is among the distinct `ids`."""
+def only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of `docs` whose `doc` is among the distinct `ids`, or with left_anti the others."""
     ids = cut_lineage(ids)
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc", "left_semi")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc", how)
 
 
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets link."""
-    pairs = cut_lineage(prefixes_allow(pairs.distinct(), sets, percent))
-    wanted = only(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
+    members = lambda: pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    pairs = cut_lineage(pairs.distinct())
+    pairs = cut_lineage(prefixes_allow(pairs, only(sets, members()), percent))
+    wanted = only(docs, members())
     whole = per_text(wanted, lambda texts: {"tokens": lists(token_sets(texts, n))}, "tokens array<bigint>")
     first = pairs.join(whole.select(F.col("doc").alias("b"), F.col("tokens").alias("right")), "b")
     both = first.join(whole.select(F.col("doc").alias("a"), F.col("tokens").alias("left")), "a")
@@ -240,7 +242,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     alike = index.where("size > 0 and doc is not null").groupBy("same", "size").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
     alike = cut_lineage(alike.where("copies > 1"))
     extra = index.where("size > 0").select("doc", "same", "size").join(alike.withColumnRenamed("doc", "kept"), ["same", "size"]).where("doc != kept")
-    sets = index.where("size > 0 and doc is not null").join(extra.select("doc"), "doc", "left_anti")
+    sets = only(index.where("size > 0 and doc is not null"), extra.select("doc").distinct(), "left_anti")
 
     # Keys that only one set holds lead nowhere, and most keys are such.
     in_key = W.partitionBy("key")
@@ -252,12 +254,12 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     classed = per_text(only(texts, often), lambda bodies: {"classes": lists(class_keys(token_sets(bodies, n), percent))}, "classes array<bigint>")
     classes = classed.select("doc", F.explode("classes").alias("key")).withColumn(
         "holders", F.count("*").over(in_key)).where("holders > 1")
-    described = lambda side: sets.select("doc", *[F.col(c).alias(f"{side}_{c}") for c in ("size", *SKETCH)])
+    described = lambda side: index.select("doc", *[F.col(c).alias(f"{side}_{c}") for c in ("size", *SKETCH)])
     keys = cut_lineage(tokens.where(f"holders <= {FREQUENT}").unionAll(classes).select("key", "doc"))
 
     pivots = keys.withColumn("pivot", F.min("doc").over(in_key)).where("doc != pivot").select("pivot", "doc").distinct()
     near = pivots.join(described("y"), "doc").join(described("x").withColumnRenamed("doc", "pivot"), "pivot").where(may_link(percent))
-    links = cut_lineage(verified(near.select(F.col("pivot").alias("a"), F.col("doc").alias("b")), sets, texts, n, percent))
+    links = cut_lineage(verified(near.select(F.col("pivot").alias("a"), F.col("doc").alias("b")), index, texts, n, percent))
 
     # The pivot has met every other set of its key, so pairs are left among the others only.
     grouped = keys.join(groups(links), "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
@@ -267,7 +269,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     x = several.where("component != main").select("key", F.col("doc").alias("x_doc"), F.col("component").alias("x_component"),
                                                   *[F.col(f"y_{c}").alias(f"x_{c}") for c in ("size", *SKETCH)])
     across = x.join(several, "key").where((F.col("component") < F.col("x_component")) & may_link(percent))
-    more = verified(across.select(F.col("x_doc").alias("a"), F.col("doc").alias("b")), sets, texts, n, percent)
+    more = verified(across.select(F.col("x_doc").alias("a"), F.col("doc").alias("b")), index, texts, n, percent)
     joined = groups(links.unionAll(more))
 
     # Copies of a set follow the one that stands for them.
