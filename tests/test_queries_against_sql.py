@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.plans import api, checks, dashboard, etl, logs, marts, reports, transforms
+from ledgerline.plans import api, checks, dashboard, etl, logs, marts, purchases, reports, transforms
 from tests.oracle import assert_same
 
 CASES = [
@@ -25,6 +25,10 @@ CASES = [
     (reports.run_orphan_sales_impact, reports.ORPHAN_SALES_IMPACT_SQL),
     (reports.run_customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
     (reports.run_store_payment_mix, reports.STORE_PAYMENT_MIX_SQL),
+    (purchases.run_repeat_purchase_gaps, purchases.REPEAT_PURCHASE_GAPS_SQL),
+    (purchases.run_first_last_purchase, purchases.FIRST_LAST_PURCHASE_SQL),
+    (purchases.run_revenue_restatements, purchases.REVENUE_RESTATEMENTS_SQL),
+    (purchases.run_sales_load_reconciliation, purchases.SALES_LOAD_RECONCILIATION_SQL),
     (transforms.run_filter_in_list, transforms.FILTER_IN_LIST_SQL),
     (transforms.run_filter_not_in_list, transforms.FILTER_NOT_IN_LIST_SQL),
     (transforms.run_filter_equals, transforms.FILTER_EQUALS_SQL),
