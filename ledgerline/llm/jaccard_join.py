@@ -30,7 +30,7 @@ from ledgerline.runtime import ship_package
 from ledgerline.sources.tables import read_table
 
 #: Prefixes that may hold a token before it counts as frequent.
-FREQUENT = 100
+FREQUENT = 20
 #: Tokens that the prefixes of linked sets have in common, or all shared ones of smaller sets.
 SHARED = 10
 #: Ids that may be broadcast, 8 bytes each; more are joined by a shuffle.
