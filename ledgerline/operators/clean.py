@@ -7,16 +7,20 @@ aggregation over the whole input; nothing is sampled.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import re
 import uuid
 import warnings
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.columns import ntz_lit
+
 log = logging.getLogger("ledgerline.clean")
 
 NUMERIC_TYPES = (
@@ -286,9 +290,23 @@ DEFAULT_DATETIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss'Z'", "yyyy-MM-dd HH:mm:ss", "
                             "yyyy-MM-dd", "MM/dd/yyyy")
 
 
+def _wall_time(c: Column, fmt: str) -> Column:
+    """Text as a timestamp without zone, or null; the session's zone has no say.
+
+    The text is read as UTC and its distance from 1970 added to that date. A format with a
+    zone of its own is converted to the session's zone instead.
+    """
+    if re.search("[VzOXxZ]", re.sub("'[^']*'", "", fmt)):
+        return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+    micros = F.unix_micros(F.try_to_timestamp(F.concat(c, F.lit("+00:00")), F.lit(fmt + "XXX")))
+    zero = F.lit(0)
+    seconds = (micros.cast("decimal(18,0)") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+    return ntz_lit(dt.datetime(1970, 1, 1)) + F.make_dt_interval(zero, zero, zero, seconds)
+
+
 def _converted(c: Column, source: T.DataType, target: str, formats) -> Column:
     if target == "timestamp_ntz" and isinstance(source, T.StringType):
-        return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats])
+        return F.coalesce(*[_wall_time(c, fmt) for fmt in formats])
     if target == "boolean" and isinstance(source, T.StringType):
         low = F.lower(F.trim(c))
         return (F.when(low.isin("true", "t", "yes", "y", "1"), F.lit(True))

@@ -83,3 +83,14 @@ def test_nan_counts_as_missing(spark):
     out = fill_median(df)
     assert sorted(r["v"] for r in out.collect()) == [1.0, 2.0, 3.0]
     assert clean_data(df).where(F.isnan("v")).count() == 0
+
+
+def test_cast_datetime_keeps_wall_time_in_a_daylight_saving_gap(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10T02:30:00Z",), ("03/10/2024",), ("1969-12-31 23:59:59",), (None,)], "t string")
+        got = [str(r["t"]) for r in cast_datetime(df, "t").select(F.col("t").cast("string").alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2024-03-10 02:30:00", "2024-03-10 00:00:00", "1969-12-31 23:59:59", "None"]

@@ -1,14 +1,17 @@
 """Stopped and restarted loads end in the same table as one batch load."""
 
+import datetime as dt
 import glob
 import os
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans.etl import incremental_sales_load, run_sales_etl
 from ledgerline.sinks.warehouse import Warehouse
 from ledgerline.sources.tables import read_table
-from ledgerline.streaming.sales import daily_revenue_view, stream_sales
+from ledgerline.streaming.sales import DAILY_TABLE, PURCHASES_SCHEMA, _apply_batch, daily_revenue_view, stream_sales
 
 
 def _same(a, b):
@@ -48,3 +51,26 @@ def test_stream_restart_converges_to_the_batch_load(spark, sf0001, scratch):
     daily = expected.groupBy(F.col("sale_date").alias("date")).agg(
         F.count(F.lit(1)).alias("total_sales"), F.sum("total_amount").cast("decimal(20,2)").alias("total_revenue"))
     assert _same(daily_revenue_view(wh), daily)
+
+
+def test_replay_after_a_stop_between_sales_and_daily_figures_moves_the_sale(spark, scratch, monkeypatch):
+    def batch(day, extracted):
+        return spark.createDataFrame([("s1", "u", "p", 1, Decimal("5.00"), Decimal("5.00"), dt.date(2024, 1, day), "shop",
+                                       "card", "f.csv", dt.datetime(2024, 2, extracted))], PURCHASES_SCHEMA)
+
+    wh = Warehouse(spark, f"{scratch}/moved")
+    apply = _apply_batch(wh, "raw_data.sales", DAILY_TABLE)
+    apply(batch(1, 1), 0)
+    upsert = Warehouse.upsert
+
+    def stopped(self, df, table, *args, **kwargs):
+        if table == DAILY_TABLE:
+            raise RuntimeError("stopped")
+        return upsert(self, df, table, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "upsert", stopped)
+        with pytest.raises(RuntimeError):
+            apply(batch(2, 2), 1)
+    apply(batch(2, 2), 1)
+    assert [(r["date"], r["total_sales"]) for r in daily_revenue_view(wh).collect()] == [(dt.date(2024, 1, 2), 1)]
