@@ -81,7 +81,8 @@ def selection_cuts(rows: DataFrame, targets: DataFrame) -> DataFrame:
     goals = goals.join(cuts, KEYS, "left").select(
         *KEYS, "source_size", "target", "whole", "rest",
         # Without a document inside the range the cut lies just below it.
-        F.coalesce("cut.draw", F.shiftleft("range", 50) - 1).alias("cut"),
+        # The lowest range starts at the smallest number, which has none below it.
+        F.coalesce("cut.draw", F.try_subtract(F.shiftleft("range", 50), F.lit(1)), F.shiftleft("range", 50)).alias("cut"),
         (F.col("rest") - F.coalesce("cut.upto", "before")).alias("gap"))
     miss = F.abs(F.col("size") - F.col("gap"))
     fillers = rows.join(goals.select(*KEYS, "cut", "gap"), KEYS).where("draw > cut and size > 0 and size < 2 * gap").groupBy(
