@@ -1,10 +1,12 @@
 """Rule-based quality filter whose cutoffs carry a guarantee on good documents.
 
 Each rule compares one share of a document (symbols, capitals, repeated words, ...) with
-a cutoff. Labelled documents pick the cutoffs: a cutoff is certified for a stratum when an
-exact binomial test shows that, with the stated confidence, it rejects at most the allowed
-share of good documents there. Certified cutoffs that catch the most bad documents win.
-A stratum with too few labels certifies nothing, and its rules then reject nobody.
+a cutoff. All cutoffs of a stratum are one strictness times a fixed scale per rule, so they
+tighten together and one number decides. Labelled documents pick it: a strictness is certified
+for a stratum when an exact binomial test shows that, with the stated confidence, all rules
+together reject at most the allowed share of good documents there. The certified one that
+catches the most bad documents wins. A stratum with too few labels (86 good ones among four
+strata) certifies nothing, and its rules then reject nobody.
 
 Everything runs as Spark expressions; nothing leaves the JVM.
 """
@@ -22,13 +24,14 @@ from ledgerline.sources.tables import read_table
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks"]
 
-#: Shares in thousandths, each rejected above its cutoff.
+#: Part, whole, and the share in thousandths that is suspicious in ordinary prose. The last must
+#: not come from the labels that certify a cutoff, or the guarantee is lost.
 RULES = {
-    "symbols": ("n_symbols", "n_words"),
-    "capitals": ("n_capitals", "word_chars"),
-    "marks": ("n_marks", "n_words"),
-    "repeated_words": ("n_repeat_words", "n_words"),
-    "repeated_lines": ("n_dup_lines", "n_lines"),
+    "symbols": ("n_symbols", "n_words", 100),
+    "capitals": ("n_capitals", "word_chars", 300),
+    "marks": ("n_marks", "n_words", 100),
+    "repeated_words": ("n_repeat_words", "n_words", 500),
+    "repeated_lines": ("n_dup_lines", "n_lines", 300),
 }
 
 
@@ -82,11 +85,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     return measures.select("row", F.inline(F.array(F.struct(*MEASURES))))
 
 
-def shares() -> Column:
-    """Every rule's value for a document, in whole thousandths from 0 to 1000."""
-    return F.array(*[F.struct(F.lit(name).alias("rule"), F.least(F.lit(1000), F.coalesce(
-        F.expr(f"{part} * 1000 div greatest({whole}, 1)"), F.lit(0))).cast("int").alias("level"))
-        for name, (part, whole) in RULES.items()])
+def excess() -> Column:
+    """The highest of a document's shares, each in thousandths of its rule's scale."""
+    return F.greatest(*[F.coalesce(F.expr(f"least(1000, {part} * 1000 div greatest({whole}, 1)) * 1000 div {scale}"), F.lit(0))
+                        for part, whole, scale in RULES.values()]).cast("int")
 
 
 def most_failures(n: Column, share: float, doubt: float) -> Column:
@@ -108,44 +110,42 @@ def most_failures(n: Column, share: float, doubt: float) -> Column:
 
 def calibrate(measured: DataFrame, labels: DataFrame, stratum: str = "lang", key: str = "doc_id",
               good: str = "quality", max_false_rejection: float = 0.05, confidence: float = 0.95) -> DataFrame:
-    """Cutoffs per stratum: (stratum, {rule: cutoff}).
+    """The certified cutoff for `excess` per stratum: (stratum, cutoff).
 
-    `measured` comes from `measure`, its rows holding `key` and `stratum`. The allowed
-    share of rejected good documents is split evenly over the rules, and the doubt over
-    all rules and strata (Bonferroni), so both hold for all rules together. Within a rule,
-    cutoffs are tested from the most lenient down, which needs no further correction.
+    `measured` comes from `measure`, its rows holding `key` and `stratum`. Cutoffs are tested
+    from the most lenient down, which needs no correction. The doubt is split evenly over the
+    strata whose good labels could certify a cutoff at all, so it holds for all of them together.
     Labels without a document, or without a verdict, are left out.
     """
+    doubt = 1 - confidence
     marks = labels.where(F.col(key).isNotNull() & F.col(good).isNotNull()).select(
         F.col(key).alias("label_key"), (F.col(good) == 1).alias("good"))
     known = measured.select(F.col(f"row.{key}").alias("label_key"), F.coalesce(
-        F.col(f"row.{stratum}").cast("string"), F.lit("")).alias("stratum"), F.explode(shares()).alias("x"))
-    levels = known.join(marks, "label_key").groupBy("stratum", "x.rule", "x.level").agg(
+        F.col(f"row.{stratum}").cast("string"), F.lit("")).alias("stratum"), excess().alias("level"))
+    levels = known.join(marks, "label_key").groupBy("stratum", "level").agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-    above = W.partitionBy("stratum", "rule").orderBy(F.desc("level")).rowsBetween(W.unboundedPreceding, -1)
-    whole = W.partitionBy("stratum", "rule")
-    strata = F.size(F.collect_set("stratum").over(W.partitionBy("rule")))
+    above = W.partitionBy("stratum").orderBy(F.desc("level")).rowsBetween(W.unboundedPreceding, -1)
     tests = levels.select(
-        "stratum", "rule", "level", strata.alias("strata"), F.sum("good").over(whole).alias("n"),
-        F.coalesce(F.sum("good").over(above), F.lit(0)).alias("good_lost"),
+        "stratum", "level", "good", F.coalesce(F.sum("good").over(above), F.lit(0)).alias("good_lost"),
         F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("bad_caught"))
-    limits = tests.groupBy("stratum", "rule", "n", "strata").agg(F.collect_list(
-        F.struct("level", "good_lost", "bad_caught")).alias("cuts")).withColumn("limit", most_failures(
-            F.col("n"), max_false_rejection / len(RULES), (1 - confidence) / len(RULES) / F.col("strata")))
+    strata = tests.groupBy("stratum").agg(F.sum("good").alias("n"), F.collect_list(
+        F.struct("level", "good_lost", "bad_caught")).alias("cuts")).where(
+            F.col("n") * math.log1p(-max_false_rejection) <= math.log(doubt))
+    limits = strata.withColumn("strata", F.count("*").over(W.partitionBy(F.lit(1)))).withColumn(
+        "limit", most_failures(F.col("n"), max_false_rejection, doubt / F.col("strata")))
     certified = F.filter("cuts", lambda c: (c["good_lost"] <= F.col("limit")) & (c["bad_caught"] > c["good_lost"]))
     best = F.array_max(F.transform(certified, lambda c: F.struct(
         (c["bad_caught"] - c["good_lost"]).alias("gain"), c["level"].alias("level"))))
-    return limits.select("stratum", "rule", best["level"].alias("cutoff")).where("cutoff is not null").groupBy(
-        "stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    return limits.select("stratum", best["level"].alias("cutoff")).where("cutoff is not null")
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Add base_failed (under 50 words, or over half of them repeated) and kept."""
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    over = F.exists(shares(), lambda x: F.coalesce(x["level"] > F.col("cutoffs")[x["rule"]], F.lit(False)))
+    over = F.coalesce(excess() > F.col("cutoff"), F.lit(False))
     return (measured.withColumn("stratum", F.coalesce(F.col(f"row.{stratum}").cast("string"), F.lit("")))
             .join(cutoffs, "stratum", "left").withColumn("base_failed", base)
-            .withColumn("kept", ~F.col("base_failed") & ~over).drop("stratum", "cutoffs"))
+            .withColumn("kept", ~F.col("base_failed") & ~over).drop("stratum", "cutoff"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:

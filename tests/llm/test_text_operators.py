@@ -244,6 +244,17 @@ def test_certified_cutoffs_match_the_binomial(spark):
         assert got == best
 
 
+def test_a_hundred_good_labels_certify_the_rules(spark):
+    # Made-up texts: 100 good ones and 12 bad ones per language, each bad by another rule, and a language with few labels.
+    clean = " ".join(f"word{i}" for i in range(80))
+    bad = [clean + " #" * 40, clean.upper(), clean + " ?!" * 30]
+    docs = [(f"{lang}{i}", lang, clean if i < good else bad[i % 3]) for lang, good in (("en", 100), ("de", 100), ("fr", 20)) for i in range(good + 12)]
+    labels = [(i, int(text == clean)) for i, _, text in docs]
+    kept = quality_rules.keep_good(spark.createDataFrame(docs, "doc_id string, lang string, text string"),
+                                   spark.createDataFrame(labels, "doc_id string, quality int"))
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, lang, text in docs if text == clean or lang == "fr"}
+
+
 def test_quality_model_tells_classes_apart(spark):
     docs = [(i, ("river stone wandering through quiet valleys " + str(i) + " ") * (i % 5 + 3) if i % 2 else "BUY!! NOW!! $$$ ### " * (i % 7 + 2)) for i in range(400)]
     scored = quality_model.described(spark.createDataFrame(docs, "doc_id long, text string"))
