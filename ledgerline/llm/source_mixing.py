@@ -6,8 +6,8 @@ source is above its cap. Each source then takes whole repetitions of all its doc
 and for the rest a seeded selection of whole documents that comes as near to the target
 as the document sizes allow.
 
-A document's part in the selection depends only on its seeded hash and one cut per source,
-so texts are never shuffled and a hot source costs no more than its rows.
+A document's part in the selection depends only on its seeded hash, its size and a cut and a few
+single documents per source, so texts are never shuffled and a hot source costs no more than its rows.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from ledgerline.sources.tables import read_table
 
 KEYS = ["no_source", "source_key"]
 
+#: A document of more than this part of the words to select counts as long.
+LONG_PART = 64
+
 
 def sized(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 17) -> DataFrame:
     """Per row: key, source key, size in words and seeded hash. Null text has no words.
@@ -57,43 +60,80 @@ def fill_targets(totals: DataFrame, share: float, max_epochs: float) -> DataFram
         "target", F.coalesce(F.least("cap", F.col("open") * F.col("weight")), F.col("cap"))).drop("cap", "level", "open")
 
 
+def long_picks(longs: Column, short_words: Column, rest: Column) -> Column:
+    """(left, below, draws): the long documents to take, and the words they leave to the short ones.
+
+    From the longest down, a document is taken at the rate that the remaining words need, and
+    always where the smaller documents together could not fill the gap without it.
+    """
+    start = F.struct(rest.cast("double").alias("left"), F.aggregate(longs, short_words.cast("long"), lambda n, x: n + x["size"]).alias("below"),
+                     F.array().cast("array<bigint>").alias("draws"))
+
+    def step(acc: Column, x: Column) -> Column:
+        smaller = acc["below"] - x["size"]
+        wanted = (x["draw"] / F.lit(2.0**64) + 0.5) * acc["below"] < acc["left"]
+        take = (x["size"] <= acc["left"]) & (wanted | (acc["left"] > smaller))
+        return F.struct(F.when(take, acc["left"] - x["size"]).otherwise(acc["left"]).alias("left"), smaller.alias("below"),
+                        F.when(take, F.array_append(acc["draws"], x["draw"])).otherwise(acc["draws"]).alias("draws"))
+
+    return F.aggregate(longs, start, step)
+
+
 def selection_cuts(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: whole repetitions, the cut of the seeded draw, and one filler draw.
+    """Per source: whole repetitions, single picks, and the cut of the seeded draw for short documents.
 
-    Documents up to the cut, taken in draw order, stay within the words that whole
-    repetitions leave open; the filler is the document beyond it that best closes the gap.
-    The cut is found in two steps, first by ranges of the draw and then inside one range,
-    so no source is ever sorted in one task.
+    Long documents are settled first, since only short ones can close the gaps they leave. Short
+    documents up to the cut, taken in draw order, stay within the words that remain; the last
+    pick is the document that best closes the gap. The cut is found in two steps, first by
+    ranges of the draw and then inside one range, so no source is ever sorted in one task.
     """
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     goals = targets.withColumn("whole", whole.cast("long")).withColumn(
-        "rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    ranged = rows.where("size > 0").withColumn("range", F.shiftright("draw", 50))
+        "rest", F.col("target") - F.col("whole") * F.col("source_size")).withColumn("short", F.col("rest") / LONG_PART)
+    sized_rows = rows.where("size > 0").join(goals.select(*KEYS, "source_size", "rest", "short"), KEYS)
+    # A small part of a large source needs few of its long documents; these are some 10,000 at most.
+    rate = 10_000 / LONG_PART * F.col("rest") / F.col("source_size")
+    longs = sized_rows.where((F.col("size") > F.col("short")) & (F.col("size") <= F.col("rest")) & (
+        F.col("draw") / F.lit(2.0**64) + 0.5 <= rate)).groupBy(*KEYS, "draw").agg(F.sum("size").alias("size")).groupBy(*KEYS).agg(
+            F.sort_array(F.collect_list(F.struct("size", "draw")), asc=False).alias("longs"))
+    ranged = sized_rows.where("size <= short").select(*KEYS, "size", "draw", F.shiftright("draw", 50).alias("range"))
+    ranges = cut_lineage(ranged.groupBy(*KEYS, "range").agg(F.sum("size").alias("words")))
+    shorts = ranges.groupBy(*KEYS).agg(F.sum("words").alias("short_words"))
+    picked = long_picks(F.coalesce("longs", F.array().cast("array<struct<size:bigint,draw:bigint>>")),
+                        F.coalesce("short_words", F.lit(0)), F.col("rest"))
+    goals = cut_lineage(goals.join(longs, KEYS, "left").join(shorts, KEYS, "left").withColumn("picked", picked).select(
+        *KEYS, "source_size", "target", "whole", "short", F.col("picked.left").alias("rest"), F.col("picked.draws").alias("picks"),
+        (F.coalesce("short_words", F.lit(0)) <= F.col("picked.left")).alias("all_short"), F.coalesce("short_words", F.lit(0)).alias("short_words")))
     running = W.partitionBy(*KEYS).orderBy("range").rowsBetween(W.unboundedPreceding, -1)
-    ranges = ranged.groupBy(*KEYS, "range").agg(F.sum("size").alias("words")).withColumn(
-        "before", F.coalesce(F.sum("words").over(running), F.lit(0)))
-    edge = ranges.join(goals, KEYS).where("before <= rest and before + words > rest").select(
-        *KEYS, "range", "before", "rest")
+    edge = ranges.withColumn("before", F.coalesce(F.sum("words").over(running), F.lit(0))).join(goals, KEYS).where(
+        "before <= rest and before + words > rest").select(*KEYS, "range", "before", "rest")
     inside = W.partitionBy(*KEYS).orderBy("draw").rangeBetween(W.unboundedPreceding, 0)
     cuts = ranged.join(edge, [*KEYS, "range"]).withColumn("upto", F.col("before") + F.sum("size").over(inside)).groupBy(
         *KEYS).agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.struct("draw", "upto"))).alias("cut"),
                    F.min("range").alias("range"), F.min("before").alias("before"))
     goals = goals.join(cuts, KEYS, "left").select(
-        *KEYS, "source_size", "target", "whole", "rest",
+        *KEYS, "source_size", "target", "whole", "short", "picks",
         # Without a document inside the range the cut lies just below it.
         # The lowest range starts at the smallest number, which has none below it.
-        F.coalesce("cut.draw", F.try_subtract(F.shiftleft("range", 50), F.lit(1)), F.shiftleft("range", 50)).alias("cut"),
-        (F.col("rest") - F.coalesce("cut.upto", "before")).alias("gap"))
+        F.when(F.col("all_short"), F.lit(2**63 - 1)).otherwise(F.coalesce(
+            "cut.draw", F.try_subtract(F.shiftleft("range", 50), F.lit(1)), F.shiftleft("range", 50))).alias("cut"),
+        (F.col("rest") - F.when(F.col("all_short"), F.col("short_words")).otherwise(F.coalesce("cut.upto", "before"))).alias("gap"))
     miss = F.abs(F.col("size") - F.col("gap"))
-    fillers = rows.join(goals.select(*KEYS, "cut", "gap"), KEYS).where("draw > cut and size > 0 and size < 2 * gap").groupBy(
-        *KEYS).agg(F.min(F.struct(miss, "draw"))["draw"].alias("filler"))
-    return goals.join(fillers, KEYS, "left").select(*KEYS, "source_size", "target", "whole", "cut", "filler")
+    fillers = rows.join(goals.select(*KEYS, "short", "picks", "cut", "gap"), KEYS).where(
+        (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")) & ~selected()).groupBy(
+            *KEYS).agg(F.min(F.struct(miss, "draw"))["draw"].alias("filler"))
+    picks = F.when(F.col("filler").isNull(), F.col("picks")).otherwise(F.array_append("picks", F.col("filler")))
+    return goals.join(fillers, KEYS, "left").select(*KEYS, "source_size", "target", "whole", "short", "cut", picks.alias("picks"))
+
+
+def selected() -> Column:
+    """Whether a source's cut or picks take a document once more."""
+    return ((F.col("draw") <= F.col("cut")) & (F.col("size") <= F.col("short"))) | F.array_contains("picks", F.col("draw"))
 
 
 def copies() -> Column:
-    """Times a document enters the mix, from its draw and its source's cuts."""
-    extra = (F.col("draw") <= F.col("cut")) | (F.col("draw") == F.col("filler"))
-    return F.col("whole") + F.when(F.coalesce(extra, F.lit(False)), 1).otherwise(0)
+    """Times a document enters the mix, from its draw, its size and its source's cut and picks."""
+    return F.col("whole") + F.when(F.coalesce(selected(), F.lit(False)) & (F.col("size") > 0), 1).otherwise(0)
 
 
 def plan_mix(rows: DataFrame, weights: list[float], share: float, max_epochs: float) -> DataFrame:
@@ -110,7 +150,7 @@ def mix_documents(docs: DataFrame, weights: list[float], share: float = 1.5, max
     an empty mix.
     """
     plan = plan_mix(cut_lineage(sized(docs, seed=seed)), weights, share, max_epochs)
-    rows = docs.select(F.struct("*").alias("row"), *source_key(F.col("source")),
+    rows = docs.select(F.struct("*").alias("row"), *source_key(F.col("source")), F.size(spaced_words(F.col("text"))).alias("size"),
                        F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("source")).alias("draw"))
     taken = rows.join(plan, KEYS).withColumn("copies", copies()).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")

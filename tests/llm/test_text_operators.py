@@ -98,6 +98,15 @@ def test_mix_meets_capped_targets(spark, corpus):
     assert all(again[i]["taken"] == r["taken"] for i, r in got.items())
 
 
+def test_a_long_document_leaves_no_gap_in_the_mix(spark):
+    docs = [(i, "a", "word " * (100_000 if i == 0 else 200)) for i in range(501)]
+    frame = spark.createDataFrame(docs, "doc_id long, source string, text string")
+    for seed in range(3):
+        mixed = source_mixing.mix_documents(frame, [1], share=0.6, max_epochs=1, seed=seed)
+        sizes = [len(r["text"].split()) for r in mixed.select("text").collect()]
+        assert abs(sum(sizes) - 120_000) <= 200
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
