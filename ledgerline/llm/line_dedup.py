@@ -1,32 +1,31 @@
-"""Delete runs of lines that a corpus already holds elsewhere.
+"""Delete passages that a corpus already holds elsewhere.
 
-A repeated run is worth deleting from `min_words` words on. Winnowing guarantees to find each:
-every line starts a gram, the fewest lines with half of `min_words`; of the grams inside each
-shortest run of `min_words`, the one with the smallest hash is a fingerprint. Two equal runs
-hold equal grams, so they pick an equal fingerprint. Equal fingerprints are matched with the
-first of their kind only, and each match is extended both ways over equal lines. The lines
-around a fingerprint travel with it as hashes, far enough to reach the next fingerprint, so
-extending needs no second look at the texts.
+A passage is a run of whole lines with at least `min_words` words. From each line on, and back
+from each line, the shortest such run gets a hash. Every longer repeated passage is made up of
+these runs, so comparing them finds all of it and nothing shorter. Of equal runs the first stays.
 
 A deleted line always has an equal line at an earlier place, and the earliest stays.
 """
 
 from __future__ import annotations
 
-from collections import deque
+import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from ledgerline.llm.common import cut_lineage
 from ledgerline.runtime import ship_package
 from ledgerline.sources.tables import read_table
 
-#: Fingerprints that leave a Python worker together.
-MARKS_AT_ONCE = 5_000
+#: Hashed runs that leave a Python worker together.
+RUNS_AT_ONCE = 50_000
+
+#: What stands between two units of comparison.
+BREAK = re.compile(r"\n")
 
 
 def reach(words: list[int], least: int) -> list[int]:
@@ -41,93 +40,81 @@ def reach(words: list[int], least: int) -> list[int]:
     return ends
 
 
-def fingerprints(text: str, min_words: int) -> list[tuple]:
-    """(hash, line, length, before, after) of each fingerprint."""
+def hashed_runs(text: str, min_words: int) -> list[tuple[int, int, int]]:
+    """(hash, start, end) of each shortest run of `min_words`, in characters with the break after it."""
     from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
-    lines = [line.encode("utf-8", "surrogatepass") for line in text.split("\n")]
-    words = [len(line.split()) for line in lines]
-    grams, windows = reach(words, -(-min_words // 2)), reach(words, min_words)
-    if not windows[0]:
+    starts, units = [0], []
+    for found in BREAK.finditer(text):
+        units.append(text[starts[-1]:found.start()].encode("utf-8", "surrogatepass"))
+        starts.append(found.end())
+    units.append(text[starts[-1]:].encode("utf-8", "surrogatepass"))
+    starts.append(len(text))
+    words = [len(unit.split()) for unit in units]
+    if sum(words) < min_words:
         return []
-    digests = b"".join(map(xxh3_64_digest, lines))
-    hashes = np.frombuffer(digests, dtype=">i8").tolist()
-    keys = [xxh3_64_intdigest(digests[8 * i:8 * end]) - 2**63 if end else 0 for i, end in enumerate(grams)]
-    # Both ends of the windows only move on, so a queue of rising hashes always starts with the smallest.
-    chosen, queue, entered = set(), deque(), 0
-    for start, end in enumerate(windows):
-        if not end:
-            break
-        while entered < len(lines) and 0 < grams[entered] <= end:
-            while queue and keys[queue[-1]] > keys[entered]:
-                queue.pop()
-            queue.append(entered)
-            entered += 1
-        while queue[0] < start:
-            queue.popleft()
-        chosen.add(queue[0])
-    back = [len(lines) - end for end in reach(words[::-1], min_words)][::-1]  # start of the run that ends with a line
-    found = []
-    for i in sorted(chosen):
-        first = back[i - 1] if i and back[i - 1] < len(lines) else 0
-        last = windows[grams[i]] if grams[i] < len(lines) and windows[grams[i]] else len(lines)
-        found.append((keys[i], i, grams[i] - i, hashes[first:i][::-1], hashes[grams[i]:last]))
-    return found
-
-
-def common_start(x: Column, y: Column) -> Column:
-    """How many leading elements two arrays share."""
-    differ = F.transform(F.arrays_zip(x.alias("x"), y.alias("y")), lambda p: ~p["x"].eqNullSafe(p["y"]))
-    first = F.array_position(differ, True)
-    return F.when(first > 0, first - 1).otherwise(F.size(x)).cast("int")
+    digests, n = b"".join(map(xxh3_64_digest, units)), len(units)
+    runs = {(start, end) for start, end in enumerate(reach(words, min_words)) if end}
+    runs |= {(n - end, n - start) for start, end in enumerate(reach(words[::-1], min_words)) if end}
+    return [(xxh3_64_intdigest(digests[8 * start:8 * end]) - 2**63, starts[start], starts[end]) for start, end in runs]
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, runs): the runs (start, end) of lines to delete.
+    """(key, runs): the separate spans (start, end) of characters to delete, in order.
 
-    Places are ordered by key, then line. Rows that repeat a key count as one document, and a
+    Places are ordered by key, then position. Rows that repeat a key count as one document, and a
     null key comes first. Null and empty texts have no runs.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    names = ["hash", "line", "length", "before", "after"]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             owners, found = [], []
             for i, body in enumerate(batch["body"], 1):
-                own = fingerprints(body, min_words)
+                own = hashed_runs(body, min_words)
                 owners += [i - 1] * len(own)
                 found += own
-                if found and (len(found) >= MARKS_AT_ONCE or i == len(batch)):
-                    out = pd.DataFrame(found, columns=names)
+                if found and (len(found) >= RUNS_AT_ONCE or i == len(batch)):
+                    out = pd.DataFrame(found, columns=["hash", "start", "end"])
                     out.insert(0, "doc", batch["doc"].array.take(owners))
                     yield out
                     owners, found = [], []
 
-    marks = cut_lineage(rows.mapInPandas(scan, f"doc {rows.schema['doc'].dataType.simpleString()}, hash bigint, line int, "
-                                               "length int, before array<bigint>, after array<bigint>"))
-    first = marks.groupBy("hash").agg(F.count("*").alias("places"), F.min(F.struct("doc", "line", "before", "after")).alias("first"))
-    later = marks.join(first.where("places > 1"), "hash").where(
-        ~(F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("line") == F.col("first.line"))))
-    start = F.col("line") - common_start(F.col("before"), F.col("first.before"))
-    end = F.col("line") + F.col("length") + common_start(F.col("after"), F.col("first.after"))
-    return later.groupBy("doc").agg(F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("runs")).withColumnRenamed("doc", key)
+    runs = cut_lineage(rows.mapInPandas(scan, f"doc {rows.schema['doc'].dataType.simpleString()}, hash bigint, start int, end int"))
+    first = runs.groupBy("hash").agg(F.count("*").alias("places"), F.min(F.struct("doc", "start")).alias("first"))
+    later = runs.join(first.where("places > 1"), "hash").where(
+        ~(F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("start") == F.col("first.start"))))
+    # Runs that touch or overlap become one span.
+    order = W.partitionBy("doc").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(W.unboundedPreceding, -1))
+    spans = later.select("doc", "start", "end", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int").alias("new")).withColumn(
+        "span", F.sum("new").over(order.rowsBetween(W.unboundedPreceding, 0)))
+    return spans.groupBy("doc", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).groupBy("doc").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs")).withColumnRenamed("doc", key)
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Pack each row as `row` and add its text without repeated runs, and how many lines that cost.
+    """Pack each row as `row` and add its text without repeated passages, and how many lines lost text.
 
     A document whose lines all repeat keeps an empty text; so does a null text.
     """
     runs = repeated_runs(docs, min_words, key, text).select(F.col(key).alias("run_key"), "runs")
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("body"), F.col(key).alias("own_key"))
-    gone = lambda i: F.exists("runs", lambda run: (i >= run["start"]) & (i < run["end"]))
-    lines = rows.join(runs, F.col("own_key").eqNullSafe(F.col("run_key")), "left").select("row", "body", "runs", F.when(
-        F.col("runs").isNotNull(), F.filter(F.split("body", "\n"), lambda _, i: ~gone(i))).alias("kept"))
-    deleted = F.size(F.split("body", "\n")) - F.size("kept")
-    return lines.select("row", F.coalesce(F.array_join("kept", "\n"), "body").alias("clean_text"),
-                        F.when(F.col("runs").isNotNull(), deleted).otherwise(0).cast("long").alias("n_deleted"))
+    body, spans = F.col("body"), F.col("runs")
+    line = lambda at: F.regexp_count(F.substring(body, F.lit(1), at), F.lit("\n"))
+    start = F.struct(F.lit(0).alias("at"), F.lit(-1).alias("line"), F.lit(0).alias("lines"), F.array().cast("array<string>").alias("kept"))
+    cut = F.aggregate(spans, start, lambda acc, run: F.struct(
+        run["end"].alias("at"), line(run["end"] - 1).alias("line"),
+        (acc["lines"] + line(run["end"] - 1) - F.greatest(line(run["start"]) - 1, acc["line"])).alias("lines"),
+        F.array_append(acc["kept"], F.substring(body, acc["at"] + 1, run["start"] - acc["at"])).alias("kept")))
+    parts = rows.join(runs, F.col("own_key").eqNullSafe(F.col("run_key")), "left").select(
+        "row", "body", F.when(spans.isNotNull(), cut).alias("cut"))
+    left = F.concat(F.array_join("cut.kept", ""), F.substring(body, F.col("cut.at") + 1, F.char_length(body)))
+    # The break before a deleted end goes with it.
+    ended = (F.col("cut.at") == F.char_length(body)) & left.endswith("\n")
+    return parts.select("row", F.coalesce(F.when(ended, F.substring(left, F.lit(1), F.char_length(left) - 1)).otherwise(left), body).alias("clean_text"),
+                        F.coalesce("cut.lines", F.lit(0)).cast("long").alias("n_deleted"))
 
 
 def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

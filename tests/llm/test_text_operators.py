@@ -171,6 +171,19 @@ def test_line_dedup_keeps_one_copy_of_every_passage(spark, corpus):
             assert got[i]["text"] == text
 
 
+def cleaned(spark, *texts):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [tuple(r) for r in line_dedup.dedup_lines(frame).select("row.doc_id", "clean_text", "n_deleted").orderBy("doc_id").select(
+        "clean_text", "n_deleted").collect()]
+
+
+def test_a_passage_goes_although_its_middle_stands_alone_earlier(spark):
+    for i in range(6):
+        a, b, c, x, y = (" ".join(f"{name}{i}w{j}" for j in range(30)) for name in "abcxy")
+        texts = [f"{x}\n{b}\n{y}", f"{a}\n{b}\n{c}", f"{a}\n{b}\n{c}", f"{x}{i}\n{a}\n{b}\n{c}\n{y}{i}"]
+        assert cleaned(spark, *texts) == [(texts[0], 0), (texts[1], 0), ("", 3), (f"{x}{i}\n{y}{i}", 3)]
+
+
 def test_shards_match_the_mixture(spark, corpus):
     docs = {d["doc_id"]: d for d in table(spark, corpus, "documents")}
     got = rows(sharding.run_sharding(spark, corpus))
