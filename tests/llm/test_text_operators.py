@@ -184,6 +184,12 @@ def test_a_passage_goes_although_its_middle_stands_alone_earlier(spark):
         assert cleaned(spark, *texts) == [(texts[0], 0), (texts[1], 0), ("", 3), (f"{x}{i}\n{y}{i}", 3)]
 
 
+def test_repeats_below_the_least_length_stay(spark):
+    shared = [" ".join(f"s{i}w{j}" for j in range(30)) for i in range(12)]
+    texts = [f"{' '.join(f'{side}{i}w{j}' for j in range(30))}\n{line}" for i, line in enumerate(shared) for side in "ab"]
+    assert cleaned(spark, *texts) == [(text, 0) for text in texts]
+
+
 def test_shards_match_the_mixture(spark, corpus):
     docs = {d["doc_id"]: d for d in table(spark, corpus, "documents")}
     got = rows(sharding.run_sharding(spark, corpus))
