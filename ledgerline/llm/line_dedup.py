@@ -1,10 +1,11 @@
 """Delete passages that a corpus already holds elsewhere.
 
-A passage is a run of whole lines with at least `min_words` words. From each line on, and back
-from each line, the shortest such run gets a hash. Every longer repeated passage is made up of
-these runs, so comparing them finds all of it and nothing shorter. Of equal runs the first stays.
+A passage is a run of whole sentences with at least `min_words` words; the end of a line also ends
+a sentence. From each sentence on, and back from each, the shortest such run gets a hash. Every
+longer repeated passage is made up of these runs, so comparing them finds all of it and nothing
+shorter. Of equal runs the first stays.
 
-A deleted line always has an equal line at an earlier place, and the earliest stays.
+A deleted sentence always has an equal one at an earlier place, and the earliest stays.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from ledgerline.sources.tables import read_table
 #: Hashed runs that leave a Python worker together.
 RUNS_AT_ONCE = 50_000
 
-#: What stands between two units of comparison.
-BREAK = re.compile(r"\n")
+#: What stands between two sentences.
+BREAK = re.compile(r"(?<=[.!?])[ \t]+\n?|\n")
 
 
 def reach(words: list[int], least: int) -> list[int]:
-    """For each line, the end of the fewest lines from it that hold `least` words; 0 if none do."""
+    """For each sentence, the end of the fewest sentences from it that hold `least` words; 0 if none do."""
     ends, end, total = [], 0, 0
     for start, own in enumerate(words):
         while end < len(words) and total < least:
@@ -44,16 +45,16 @@ def hashed_runs(text: str, min_words: int) -> list[tuple[int, int, int]]:
     """(hash, start, end) of each shortest run of `min_words`, in characters with the break after it."""
     from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
-    starts, units = [0], []
+    starts, sentences = [0], []
     for found in BREAK.finditer(text):
-        units.append(text[starts[-1]:found.start()].encode("utf-8", "surrogatepass"))
+        sentences.append(text[starts[-1]:found.start()].encode("utf-8", "surrogatepass"))
         starts.append(found.end())
-    units.append(text[starts[-1]:].encode("utf-8", "surrogatepass"))
+    sentences.append(text[starts[-1]:].encode("utf-8", "surrogatepass"))
     starts.append(len(text))
-    words = [len(unit.split()) for unit in units]
+    words = [len(sentence.split()) for sentence in sentences]
     if sum(words) < min_words:
         return []
-    digests, n = b"".join(map(xxh3_64_digest, units)), len(units)
+    digests, n = b"".join(map(xxh3_64_digest, sentences)), len(sentences)
     runs = {(start, end) for start, end in enumerate(reach(words, min_words)) if end}
     runs |= {(n - end, n - start) for start, end in enumerate(reach(words[::-1], min_words)) if end}
     return [(xxh3_64_intdigest(digests[8 * start:8 * end]) - 2**63, starts[start], starts[end]) for start, end in runs]

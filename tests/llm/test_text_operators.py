@@ -190,6 +190,12 @@ def test_repeats_below_the_least_length_stay(spark):
     assert cleaned(spark, *texts) == [(text, 0) for text in texts]
 
 
+def test_a_passage_inside_a_longer_line_goes(spark):
+    passage = " ".join(" ".join(f"p{i}w{j}" for j in range(12)) + "." for i in range(5))
+    texts = [f"First one. {passage} It ends here.\nLast line.", f"Another start! {passage} And goes on.\n{passage}"]
+    assert cleaned(spark, *texts) == [(texts[0], 0), ("Another start! And goes on.", 2)]
+
+
 def test_shards_match_the_mixture(spark, corpus):
     docs = {d["doc_id"]: d for d in table(spark, corpus, "documents")}
     got = rows(sharding.run_sharding(spark, corpus))
