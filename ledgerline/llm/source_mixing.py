@@ -55,8 +55,9 @@ def fill_targets(totals: DataFrame, share: float, max_epochs: float) -> DataFram
     levels = totals.withColumn("cap", cap).select(
         "*", ((F.sum("source_size").over(everything) * F.lit(float(share)) - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
               / F.sum("weight").over(onward)).alias("level"))
-    free = F.when(F.col("cap") > F.col("level") * F.col("weight"), F.struct(F.col("cap") / F.col("weight"), "level"))
-    return levels.withColumn("open", F.min(free).over(everything)["level"]).withColumn(
+    free = F.when(F.col("cap") > F.col("level") * F.col("weight"), F.struct(F.col("cap") / F.col("weight"), -F.col("level")))
+    # Of equal ratios the first in order has the highest level, which leaves out no free source.
+    return levels.withColumn("open", -F.min(free).over(everything)["col2"]).withColumn(
         "target", F.coalesce(F.least("cap", F.col("open") * F.col("weight")), F.col("cap"))).drop("cap", "level", "open")
 
 

@@ -98,6 +98,12 @@ def test_mix_meets_capped_targets(spark, corpus):
     assert all(again[i]["taken"] == r["taken"] for i, r in got.items())
 
 
+def test_sources_with_equal_ratios_share_the_whole_budget(spark):
+    totals = spark.createDataFrame([(False, f"s{i}", 100) for i in range(7)], "no_source boolean, source_key string, source_size long")
+    targets = source_mixing.fill_targets(source_mixing.cycled_weights(totals, [3, 1, 2]), 1.5, 2)
+    assert sum(r["target"] for r in targets.collect()) == pytest.approx(1050)
+
+
 def test_a_long_document_leaves_no_gap_in_the_mix(spark):
     docs = [(i, "a", "word " * (100_000 if i == 0 else 200)) for i in range(501)]
     frame = spark.createDataFrame(docs, "doc_id long, source string, text string")
