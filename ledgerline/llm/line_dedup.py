@@ -41,8 +41,11 @@ def reach(words: list[int], least: int) -> list[int]:
     return ends
 
 
-def hashed_runs(text: str, min_words: int) -> list[tuple[int, int, int]]:
-    """(hash, start, end) of each shortest run of `min_words`, in characters with the break after it."""
+def hashed_runs(text: str, min_words: int) -> list[tuple[int, int, int, bool]]:
+    """(hash, start, end, again) of each shortest run of `min_words`, in characters with the break after it.
+
+    `again` tells that the same text holds an equal run before.
+    """
     from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
     starts, sentences = [0], []
@@ -57,7 +60,12 @@ def hashed_runs(text: str, min_words: int) -> list[tuple[int, int, int]]:
     digests, n = b"".join(map(xxh3_64_digest, sentences)), len(sentences)
     runs = {(start, end) for start, end in enumerate(reach(words, min_words)) if end}
     runs |= {(n - end, n - start) for start, end in enumerate(reach(words[::-1], min_words)) if end}
-    return [(xxh3_64_intdigest(digests[8 * start:8 * end]) - 2**63, starts[start], starts[end]) for start, end in runs]
+    found, seen = [], set()
+    for start, end in sorted(runs):
+        run = xxh3_64_intdigest(digests[8 * start:8 * end]) - 2**63
+        found.append((run, starts[start], starts[end], run in seen))
+        seen.add(run)
+    return found
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -77,21 +85,27 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, key: str = "doc_id", tex
                 owners += [i - 1] * len(own)
                 found += own
                 if found and (len(found) >= RUNS_AT_ONCE or i == len(batch)):
-                    out = pd.DataFrame(found, columns=["hash", "start", "end"])
+                    out = pd.DataFrame(found, columns=["hash", "start", "end", "again"])
                     out.insert(0, "doc", batch["doc"].array.take(owners))
                     yield out
                     owners, found = [], []
 
-    runs = cut_lineage(rows.mapInPandas(scan, f"doc {rows.schema['doc'].dataType.simpleString()}, hash bigint, start int, end int"))
-    first = runs.groupBy("hash").agg(F.count("*").alias("places"), F.min(F.struct("doc", "start")).alias("first"))
-    later = runs.join(first.where("places > 1"), "hash").where(
-        ~(F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("start") == F.col("first.start"))))
+    runs = cut_lineage(rows.mapInPandas(
+        scan, f"doc {rows.schema['doc'].dataType.simpleString()}, hash bigint, start int, end int, again boolean"))
+    once = runs.where("not again")
+    # Written before the join, so that a passage in very many documents can be split over tasks there.
+    shared = cut_lineage(once.groupBy("hash").agg(
+        F.min("doc").alias("low"), F.max("doc").alias("high"), F.max(F.col("doc").isNull()).alias("keyless")).where(
+            "low < high or keyless and low is not null").select("hash", F.when(~F.col("keyless"), F.col("low")).alias("first")))
+    spans = ["doc", "start", "end"]
+    later = once.join(shared, "hash").where(~F.col("doc").eqNullSafe(F.col("first"))).select(spans).unionAll(
+        runs.where("again").select(spans))
     # Runs that touch or overlap become one span.
     order = W.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(W.unboundedPreceding, -1))
-    spans = later.select("doc", "start", "end", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int").alias("new")).withColumn(
+    joined = later.select(*spans, F.coalesce(F.col("start") > reached, F.lit(True)).cast("int").alias("new")).withColumn(
         "span", F.sum("new").over(order.rowsBetween(W.unboundedPreceding, 0)))
-    return spans.groupBy("doc", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).groupBy("doc").agg(
+    return joined.groupBy("doc", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).groupBy("doc").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs")).withColumnRenamed("doc", key)
 
 
