@@ -37,3 +37,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_root(df.sparkSession, "checkpoint"))
     return df.checkpoint()
+
+
+def broadcast_small(df: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """Ask for a broadcast of a narrow written frame, if a count shows that it has few enough rows.
+
+    A larger one is returned as it is, and Spark joins it by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
