@@ -44,7 +44,7 @@ def reach(words: list[int], least: int) -> list[int]:
 def hashed_runs(text: str, min_words: int) -> list[tuple[int, int, int, bool]]:
     """(hash, start, end, again) of each shortest run of `min_words`, in characters with the break after it.
 
-    `again` tells that the same text holds an equal run before.
+    `again` tells that an equal run ends before this one starts in the same text.
     """
     from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
@@ -60,11 +60,10 @@ def hashed_runs(text: str, min_words: int) -> list[tuple[int, int, int, bool]]:
     digests, n = b"".join(map(xxh3_64_digest, sentences)), len(sentences)
     runs = {(start, end) for start, end in enumerate(reach(words, min_words)) if end}
     runs |= {(n - end, n - start) for start, end in enumerate(reach(words[::-1], min_words)) if end}
-    found, seen = [], set()
+    found, ends = [], {}
     for start, end in sorted(runs):
         run = xxh3_64_intdigest(digests[8 * start:8 * end]) - 2**63
-        found.append((run, starts[start], starts[end], run in seen))
-        seen.add(run)
+        found.append((run, starts[start], starts[end], start >= ends.setdefault(run, end)))
     return found
 
 

@@ -323,3 +323,10 @@ def test_pipeline_keeps_the_columns_of_documents(spark, corpus):
         kept = function(spark, docs, corpus)
         assert kept.columns == docs.columns and 0 < kept.count()
     assert corpus_pipeline.run(spark, corpus).columns == [*docs.columns, "shard", "slot"]
+
+
+def test_a_repeat_that_overlaps_its_first_copy_stays(spark):
+    sentence = " ".join(f"w{i}" for i in range(9)) + " end."
+    six, twelve = " ".join([sentence] * 6), " ".join([sentence] * 12)
+    assert [text for text, _ in cleaned(spark, six)] == [six]
+    assert [text.split() for text, _ in cleaned(spark, twelve, six)] == [(sentence + " ").split() * 5, []]
