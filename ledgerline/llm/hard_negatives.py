@@ -160,9 +160,10 @@ def mine_negatives(rows: DataFrame, n_positives: int = 5, n_negatives: int = 5,
     """
     ship_package(rows.sparkSession)
     usable = rows.dropna(subset=["id", "label", "vector"]).groupBy("id").agg(F.min(F.struct("label", "vector", "is_anchor")).alias("row"))
-    rows = cut_lineage(usable.select("id", "row.*"))
+    # The one group of the second round is a stored column: joining on a constant would be a cross join.
+    rows = cut_lineage(usable.select("id", "row.*", F.lit("").alias("all")))
     anchors = rows.where("is_anchor").drop("is_anchor")
-    by_label, together = F.col("label").cast("string").alias("group"), F.lit("").alias("group")
+    by_label, together = F.col("label").cast("string").alias("group"), F.col("all").alias("group")
     near = in_tiles(anchors.select("*", by_label), rows.select("id", "vector", by_label), positives_in_tile(n_positives),
                     "anchor_id long, positive_id long, positive_score long")
     place = F.row_number().over(W.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id"))
