@@ -61,8 +61,9 @@ def count_terms(docs: DataFrame, min_docs: int, bits: int) -> tuple[DataFrame, D
     each = lists.select(*SOURCE, "once", F.explode("terms").alias("term")).select("*", digest_of(F.col("term"), bits).alias("digest"))
     counts = cut_lineage(kept_counts(each.withColumn("spelling", F.lit("")), min_docs))
     wanted = broadcast_small(cut_lineage(counts.select("digest").distinct()))
-    spellings = each.where("once = 1").select("digest", "term").join(wanted, "digest", "left_semi").distinct()
-    texts = cut_lineage(spellings.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")))
+    # Written apart: planned together, the smallest and largest spelling would sort every word of the corpus.
+    spellings = cut_lineage(each.where("once = 1").select("digest", "term").join(wanted, "digest", "left_semi").distinct())
+    texts = spellings.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last"))
     shared = texts.where("term < last").select("digest")
     if not shared.isEmpty():
         exact = kept_counts(each.join(shared, "digest", "left_semi").withColumn("spelling", F.col("term")), min_docs)
