@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
-import uuid
 import warnings
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,68 +52,39 @@ def _nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols) if changed else df
 
 
-def dedup_rows(df: DataFrame, cluster_by: str | None = None) -> DataFrame:
+def dedup_rows(df: DataFrame) -> DataFrame:
     """Keep one copy of rows equal in every column (nulls compare equal).
 
-    Rows are hash-partitioned first, then deduplicated within each partition:
-    repeats are rare in extracts, so a map-side partial pass would save little.
-    Hashing the whole row spreads a hot key evenly. `cluster_by` hashes on one
-    column instead; exact copies agree on it, so the dedup stays correct, and a
-    later per-key step on that column reuses the partitioning.
+    Copies are combined before the shuffle, so a row that repeats very often stays small.
     """
-    if not df.columns:
-        return df
-    if cluster_by is not None:
-        df = df.repartition(q(cluster_by))
-    else:
-        df = df.repartition(*[q(c) for c in df.columns])
-    return df.dropDuplicates()
-
-
-def null_counts(df: DataFrame) -> tuple[int, dict[str, int]]:
-    """Row count and per-column null count, in one pass."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(q(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)]
-    row = df.agg(*aggs).first()
-    total = int(row["__rows"])
-    return total, {c: int(row[f"n{i}"]) for i, c in enumerate(df.columns)}
-
+    return df.dropDuplicates() if df.columns else df
 
-def sparse_columns(df: DataFrame, missing_threshold: float = 0.5) -> list[str]:
-    """Columns whose null share exceeds the threshold. None on an empty frame."""
-    total, nulls = null_counts(df)
-    if total == 0:
-        return []
-    return [c for c in df.columns if nulls[c] / total > missing_threshold]
 
+def null_counts(df: DataFrame, distinct: bool = False) -> tuple[int, dict[str, int]]:
+    """Row count and per-column null count; with `distinct`, repeated rows count once.
 
-def drop_sparse_columns(df: DataFrame, missing_threshold: float = 0.5) -> DataFrame:
-    drop = set(sparse_columns(df, missing_threshold))
-    return df.select(*[q(c) for c in df.columns if c not in drop])
-
-
-def _null_aggs(columns: list[str]) -> list[Column]:
-    return [F.count(F.lit(1)).alias("__rows")] + [
-        F.count_if(q(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)]
+    Distinct rows are told apart by a 128-bit fingerprint of their values together with a map of
+    their nulls, so no row is shuffled whole and nothing is written.
+    """
+    nulls = F.concat(*[F.when(q(c).isNull(), "1").otherwise("0") for c in df.columns], F.lit(""))
+    rows = df.select(nulls.alias("nulls"))
+    if distinct:
+        values = [q(c) for c in df.columns]
+        rows = df.select(nulls.alias("nulls"), F.xxhash64(*values), F.xxhash64(F.lit(1), *values)).distinct()
+    counted = rows.groupBy("nulls").agg(F.count(F.lit(1)).alias("n"))
+    having = [F.coalesce(F.sum(F.when(F.substring("nulls", i, 1) == "1", F.col("n"))), F.lit(0)) for i in range(1, len(df.columns) + 1)]
+    total, *missing = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), *having).first()
+    return total, dict(zip(df.columns, missing))
 
 
-def staged_dedup(df: DataFrame, cluster_by: str | None = None) -> tuple[DataFrame, int, dict[str, int]]:
-    """Deduplicate once into the shared scratch area, counting nulls on the way.
+def dense_columns(df: DataFrame, missing_threshold: float = 0.5, distinct: bool = False) -> list[str]:
+    """Columns whose null share does not exceed the threshold; all of them on an empty frame."""
+    total, nulls = null_counts(df, distinct)
+    return [c for c in df.columns if not total or nulls[c] / total <= missing_threshold]
 
-    The null counts of the distinct rows ride on the write as an observation, so
-    the input is scanned and shuffled once; the returned frame reads the written
-    files. Returns (distinct rows, row count, null count per column).
-    """
-    from ledgerline.runtime import scratch_root
 
-    spark = df.sparkSession
-    cols = df.columns
-    obs = Observation(f"clean_{uuid.uuid4().hex[:8]}")
-    path = f"{scratch_root(spark, 'clean')}/data"
-    dedup_rows(df, cluster_by).observe(obs, *_null_aggs(cols)).write.mode("errorifexists").parquet(path)
-    stats = obs.get
-    nulls = {c: int(stats[f"n{i}"]) for i, c in enumerate(cols)}
-    return spark.read.schema(df.schema).parquet(path), int(stats["__rows"]), nulls
+def drop_sparse_columns(df: DataFrame, missing_threshold: float = 0.5) -> DataFrame:
+    return df.select(*[q(c) for c in dense_columns(df, missing_threshold)])
 
 
 def drop_null_rows(df: DataFrame) -> DataFrame:
@@ -130,6 +102,76 @@ def _is_numeric(dt: T.DataType) -> bool:
     return isinstance(dt, NUMERIC_TYPES)
 
 
+#: Values that are few enough to be sorted in one buffer.
+FEW_VALUES = 10_000
+
+
+@dataclass
+class Sought:
+    """The value at one place of a column's order, known to lie between two others."""
+    value: Column
+    place: int  # among the values between the bounds, from 0
+    size: int  # number of values between the bounds
+    low: float = float("-inf")
+    high: float = float("inf")
+    found: float | None = None
+
+    def inside(self) -> Column:
+        bounds = (self.value > self.low, self.low > float("-inf")), (self.value < self.high, self.high < float("inf"))
+        return reduce(Column.__and__, [test for test, needed in bounds if needed], self.value.isNotNull())
+
+    def narrow(self, first: float, second: float, counts: tuple[int, ...]) -> None:
+        """Settle for `first`, `second` or one of the gaps around them, whose sizes are in `counts`."""
+        gaps = [(self.low, first), None, (first, second), None, (second, self.high)]
+        for gap, value, count in zip(gaps, (None, first, None, second, None), counts):
+            if self.place < count:
+                self.found, self.size = value, count
+                self.low, self.high = gap or (self.low, self.high)
+                return
+            self.place -= count
+
+
+def find_places(df: DataFrame, sought: list[Sought]) -> None:
+    """Find exact values by place without sorting a column or holding it in one buffer.
+
+    Two estimates on either side of the place leave a narrow gap, and exact counts tell whether
+    the value is one of them or in which gap it lies. Each round shrinks the gap about
+    a thousandfold, and serves all columns in two passes.
+    """
+    while open_ones := [s for s in sought if s.found is None]:
+        looks = []
+        for s in open_ones:
+            values = F.when(s.inside(), s.value)
+            if s.size <= FEW_VALUES:
+                looks.append(F.get(F.sort_array(F.collect_list(values)), s.place))
+            else:
+                around = [min(1.0, max(0.0, s.place / s.size + step)) for step in (-0.0005, 0.0005)]
+                looks.append(F.percentile_approx(values, around, 10_000))
+        estimates = list(zip(open_ones, df.agg(*looks).first()))
+        wide = []
+        for s, seen in estimates:
+            if s.size <= FEW_VALUES:
+                s.found = seen
+            else:
+                wide.append((s, *seen))
+        if wide:
+            counts = df.agg(*[F.count_if(s.inside() & test) for s, a, b in wide for test in (
+                s.value < a, s.value == a, (s.value > a) & (s.value < b), (s.value == b) & F.lit(a < b), s.value > b)]).first()
+            for i, (s, a, b) in enumerate(wide):
+                s.narrow(a, b, counts[5 * i:5 * i + 5])
+
+
+def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """The exact median of each numeric column, None without values."""
+    if not columns:
+        return {}
+    values = [q(c).cast("double") for c in columns]
+    sizes = df.agg(*[F.count(v) for v in values]).first()
+    middle = {c: [Sought(v, place, n) for place in ((n - 1) // 2, n // 2)] for c, v, n in zip(columns, values, sizes) if n}
+    find_places(df, [s for pair in middle.values() for s in pair])
+    return {c: 0.5 * middle[c][0].found + 0.5 * middle[c][1].found if c in middle else None for c in columns}
+
+
 def fill_median(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Fill nulls of numeric (not boolean) columns with the column's exact median.
 
@@ -138,28 +180,10 @@ def fill_median(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
     stays null.
     """
     df = _nan_to_null(df)
-    numeric = [f.name for f in df.schema.fields if _is_numeric(f.dataType)]
-    if columns is not None:
-        wanted = set(columns)
-        numeric = [c for c in numeric if c in wanted]
-    if not numeric:
-        return df
-    aggs = []
-    for i, c in enumerate(numeric):
-        aggs.append(F.median(q(c).cast("double")).alias(f"m{i}"))
-    row = df.agg(*aggs).first()
-    fills = {c: row[f"m{i}"] for i, c in enumerate(numeric)}
-    out = []
-    for c in df.columns:
-        if c in fills:
-            val = fills[c]
-            filled = q(c).cast("double")
-            if val is not None:
-                filled = F.coalesce(filled, F.lit(val))
-            out.append(filled.alias(c))
-        else:
-            out.append(q(c))
-    return df.select(*out)
+    wanted = set(df.columns if columns is None else columns)
+    medians = exact_medians(df, [f.name for f in df.schema.fields if _is_numeric(f.dataType) and f.name in wanted])
+    filled = lambda c: F.coalesce(q(c).cast("double"), F.lit(medians[c]).cast("double")).alias(c)
+    return df.select(*[filled(c) if c in medians else q(c) for c in df.columns])
 
 
 def column_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
@@ -213,31 +237,21 @@ def clean_data(
     remove_duplicates: bool = True,
     handle_missing: str = "drop",
     missing_threshold: float = 0.5,
-    cluster_by: str | None = None,
-    staged: bool = True,
 ) -> DataFrame:
     """Remove exact repeats, then handle missing values.
 
-    `drop`: drop columns whose null share (after dedup) exceeds the threshold, then
+    `drop`: drop columns whose null share (repeats counted once) exceeds the threshold, then
     rows with any null left. `fill`: numeric nulls get the median, text nulls the
     mode. Any other value leaves nulls alone. An empty frame keeps all its columns.
-
-    `staged` (with dedup and `drop`) writes the distinct rows once to the shared
-    scratch area while counting their nulls, so the statistics and the output
-    share one scan and one shuffle; otherwise the statistics are a separate pass.
+    The null shares come from a narrow pass of their own; nothing is written.
     """
     df = _nan_to_null(df)
-    if remove_duplicates and handle_missing == "drop" and staged:
-        df, total, nulls = staged_dedup(df, cluster_by)
-        drop = set() if total == 0 else {c for c in df.columns if nulls[c] / total > missing_threshold}
-        return drop_null_rows(df.select(*[q(c) for c in df.columns if c not in drop]))
-    if remove_duplicates:
-        df = dedup_rows(df, cluster_by)
     if handle_missing == "drop":
-        df = drop_null_rows(drop_sparse_columns(df, missing_threshold))
-    elif handle_missing == "fill":
-        df = fill_mode(fill_median(df))
-    return df
+        dense = dense_columns(df, missing_threshold, distinct=remove_duplicates)
+        return drop_null_rows((dedup_rows(df) if remove_duplicates else df).select(*[q(c) for c in dense]))
+    if remove_duplicates:
+        df = dedup_rows(df)
+    return fill_mode(fill_median(df)) if handle_missing == "fill" else df
 
 
 def snake_case(name: str) -> str:

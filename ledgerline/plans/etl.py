@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.operators.clean import clean_data, q
+from ledgerline.functions.columns import ntz_lit
+from ledgerline.operators.clean import clean_data, dense_columns, drop_null_rows, q
 from ledgerline.plans.runlog import RunLog
 from ledgerline.runtime import scratch_root
 from ledgerline.sinks.warehouse import Warehouse
@@ -44,13 +45,22 @@ def _present(df: DataFrame, cols: list[tuple[str, str]]) -> list[Column]:
     return out
 
 
+def complete_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Rows without a null in the columns that are not sparse.
+
+    Exact repeats stay, for loads that keep one row per key anyway.
+    """
+    columns = dense_columns(df, distinct=True) if columns is None else columns
+    return drop_null_rows(df.select(*[q(c) for c in columns]))
+
+
 def transform_users(shop_users: DataFrame, min_age: int = 18, max_age: int = 100) -> DataFrame:
     """Clean user extracts, keep adult ages, keep one row per user.
 
     The kept row is the latest extraction; ties go to the latest last_active, then
     the smallest email. Values are copied unchanged.
     """
-    df = clean_data(shop_users, cluster_by="user_id")
+    df = complete_rows(shop_users)
     if "age" in df.columns:
         df = df.where(F.col("age").between(min_age, max_age))
     order = _present(df, [("extraction_timestamp", "desc"), ("last_active", "desc"), ("email", "asc")])
@@ -59,16 +69,17 @@ def transform_users(shop_users: DataFrame, min_age: int = 18, max_age: int = 100
 
 def transform_products(shop_products: DataFrame) -> DataFrame:
     """Clean the product catalog extract; values keep their types."""
-    return clean_data(shop_products, cluster_by="product_id")
+    return clean_data(shop_products)
 
 
-def transform_sales(purchases: DataFrame) -> DataFrame:
+def transform_sales(purchases: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Clean sales, drop negative amounts, keep the latest extraction of each sale.
 
     Ties on extraction time go to the larger total_amount, then the larger
-    source_file. Orphan user and product ids are kept.
+    source_file. Orphan user and product ids are kept. `columns` are those to keep, where a
+    load in parts has decided on sparse ones beforehand.
     """
-    df = clean_data(purchases, cluster_by="sale_id")
+    df = complete_rows(purchases, columns)
     if "total_amount" in df.columns:
         df = df.where(F.col("total_amount") >= 0)
     order = _present(df, [("extraction_timestamp", "desc"), ("total_amount", "desc"), ("source_file", "desc")])
@@ -142,51 +153,33 @@ def sales_etl(spark: SparkSession, warehouse: Warehouse, purchases: DataFrame,
 
 
 def incremental_sales_load(spark: SparkSession, warehouse: Warehouse, purchases: DataFrame,
-                           stop_after: int | None = None, batch_unit: str = "day",
-                           partition_by: list[str] | None = None) -> DataFrame:
-    """Load purchases batch by batch in extraction order, oldest first.
+                           stop_after: int | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """Load purchases in batches of one extraction day, oldest first.
 
-    A batch is one extraction day (or week, or month with `batch_unit`). Each is
-    cleaned and upserted as in `sales_etl`; after its write the batch's last
-    extraction day is committed as the high-water mark in a small warehouse
-    table. A restart skips days at or before the mark. `stop_after` stops after
-    that many batches, as an interrupted run would.
+    Sparse columns are decided once, over the whole input; every batch is then cleaned and
+    upserted as in `sales_etl`. The day is committed as the table's high-water mark in the
+    same step as the batch's rows, so a restart skips exactly the batches that are in the table.
+    `stop_after` stops after that many batches, as an interrupted run would.
 
     A later extraction always wins over an earlier one for the same sale, and
     batches arrive in extraction order, so upserting batch by batch ends in the
     same table as one upsert of everything. Exact repeats never span two
     batches, since the extraction time is part of the row.
 
-    `partition_by` (for example ["sale_date"]) partitions a new sales table so each
-    batch rewrites only the days it touches instead of the whole table.
+    `partition_by` (for example ["sale_date"]) splits a new sales table so that each
+    batch writes only the days it touches instead of the whole table.
     """
-    if batch_unit not in ("day", "week", "month"):
-        raise ValueError(f"batch_unit must be day, week or month, not {batch_unit!r}")
-    mark_table = "analytics.sales_load_watermark"
-    mark = None
-    if warehouse.exists(mark_table):
-        row = warehouse.read(mark_table).agg(F.max("extraction_day").alias("d")).first()
-        mark = row["d"] if row else None
+    columns = dense_columns(purchases, distinct=True)
+    if not warehouse.exists(SALES_TABLE):
+        warehouse.create(SALES_TABLE, purchases.select(*columns).schema, primary_key=["sale_id"], partition_by=partition_by)
+    mark = warehouse.note(SALES_TABLE, "loaded_until")
     day = F.to_date("extraction_timestamp")
-    pending = purchases if mark is None else purchases.where(day > F.lit(mark))
-    unit = F.date_trunc(batch_unit, day).cast("date") if batch_unit != "day" else day
-    batches = sorted((r["b"], r["last"]) for r in
-                     pending.groupBy(unit.alias("b")).agg(F.max(day).alias("last")).collect())
-    done = 0
-    for start, last in batches:
-        if stop_after is not None and done >= stop_after:
-            break
-        batch = pending.where(unit == F.lit(start))
-        cleaned = transform_sales(batch)
-        if not warehouse.exists(SALES_TABLE):
-            warehouse.create(SALES_TABLE, cleaned.schema, primary_key=["sale_id"], partition_by=partition_by)
-        warehouse.upsert(cleaned, SALES_TABLE, ["sale_id"])
-        warehouse.append(
-            spark.createDataFrame([(last, _dt.datetime.now().replace(tzinfo=None))],
-                                  "extraction_day date, committed_at timestamp_ntz"),
-            mark_table,
-        )
-        done += 1
+    pending = purchases if mark is None else purchases.where(day > F.lit(mark).cast("date"))
+    days = sorted(r["day"] for r in pending.select(day.alias("day")).distinct().collect())
+    for start in days[:stop_after]:
+        first, after = ntz_lit(_dt.datetime.combine(start, _dt.time())), ntz_lit(_dt.datetime.combine(start + _dt.timedelta(days=1), _dt.time()))
+        batch = purchases.where((F.col("extraction_timestamp") >= first) & (F.col("extraction_timestamp") < after))
+        warehouse.upsert(transform_sales(batch, columns), SALES_TABLE, ["sale_id"], notes={"loaded_until": start.isoformat()})
     return warehouse.read(SALES_TABLE)
 
 
@@ -208,11 +201,9 @@ def run_sales_etl(spark: SparkSession, tables_dir: str, warehouse_root: str | No
     return sales_etl(spark, _warehouse(spark, warehouse_root), read_table(spark, tables_dir, "purchases"))
 
 
-def run_incremental_sales_load(spark: SparkSession, tables_dir: str,
-                               warehouse_root: str | None = None, batch_unit: str = "month") -> DataFrame:
-    """Monthly batches: each batch is a full-table upsert, so batch count drives cost."""
-    return incremental_sales_load(spark, _warehouse(spark, warehouse_root),
-                                  read_table(spark, tables_dir, "purchases"), batch_unit=batch_unit)
+def run_incremental_sales_load(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """All purchases in daily batches."""
+    return incremental_sales_load(spark, _warehouse(spark, warehouse_root), read_table(spark, tables_dir, "purchases"))
 
 
 # ---- product change batches ----------------------------------------------------

@@ -69,9 +69,7 @@ def csv_etl_job(spark: SparkSession, warehouse: Warehouse, root: str,
     cleaned = clean_data(typed)
     if "total_amount" in cleaned.columns:
         cleaned = cleaned.where(F.col("total_amount") >= 0)
-    staged = warehouse.location(table) + f"__batch_{run_ts:%Y%m%d%H%M%S%f}"
-    cleaned.write.mode("errorifexists").parquet(staged)
-    batch = spark.read.parquet(staged)
+    batch = stage(cleaned, spark, "csv-batch")
     warehouse.append(batch, table)
     bad = report.where(F.col("status") != "ok").select(
         landed.relative_path(F.col("decoded"), root).alias("path"), "status")

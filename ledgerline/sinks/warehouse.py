@@ -1,9 +1,12 @@
 """A warehouse of Parquet tables in three layers under one root folder.
 
-Tables are named `layer.table` (for example `raw_data.sales`) and stored at
-`<root>/<layer>/<table>`. Loads append or replace by column name; upserts merge a
-batch into a table by key with a full outer join and presence flags, written to a
-staging folder before the table is replaced.
+Tables are named `layer.table` (for example `raw_data.sales`). A table's data lies in folders that
+never change once written; a small version file lists those that make up the table. Every load
+writes new folders and then one new version file, so a stop at any point leaves the old table or
+the new one, whole. A reader keeps the version it opened.
+
+A table can be split by the values of one column (for a time, by its day). Upserts then write only
+the parts that a batch touches, and retention moves whole parts without reading them.
 """
 
 from __future__ import annotations
@@ -13,28 +16,46 @@ import json
 import logging
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ledgerline.functions.columns import ntz_lit
 from ledgerline.operators.clean import q
-from ledgerline.operators.filters import in_list as in_values
 from ledgerline.runtime import hadoop_fs, remove_own
 
 log = logging.getLogger("ledgerline.warehouse")
 
 LAYERS = ("raw_data", "processed_data", "analytics")
 
+#: Name of the folder level that holds one part each.
+PART = "_part"
+
+#: Versions whose data stays: the current one, and the one before it for readers that opened it.
+KEPT_VERSIONS = 2
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer has published a version of the table since this one read it."""
+
+
+def part_value(schema: T.StructType, column: str) -> Column:
+    """The text that names a row's part: the column's value, or its day if it is a time."""
+    time = isinstance(schema[column].dataType, (T.TimestampType, T.TimestampNTZType))
+    return (F.to_date(q(column)) if time else q(column)).cast("string")
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Data folders and version files that this object wrote and may remove once nothing needs them.
+        self._written: dict[str, list[str]] = {}
 
-    # ---- naming and existence -------------------------------------------------
+    # ---- names and versions ---------------------------------------------------
     def location(self, table: str) -> str:
         layer, _, name = table.rpartition(".")
         layer = layer or "raw_data"
@@ -42,121 +63,165 @@ class Warehouse:
             raise ValueError(f"bad table name {table!r}")
         return f"{self.root}/{layer}/{name}"
 
-    def _meta_location(self, table: str) -> str:
-        return self.location(table) + "/_ledgerline_table.json"
-
-    def exists(self, table: str) -> bool:
+    def _version_files(self, table: str) -> list[str]:
         fs, Path = hadoop_fs(self.spark, self.root)
-        return bool(fs.exists(Path(self._meta_location(table))) or fs.exists(Path(self.location(table) + "/_SUCCESS")))
+        found = fs.globStatus(Path(f"{self.location(table)}/_versions/v*.json"))
+        return sorted(str(f.getPath().toString()) for f in found or [])
 
-    def read(self, table: str) -> DataFrame:
-        if not self.exists(table):
-            raise LookupError(f"table {table} does not exist")
-        meta = self.metadata(table)
-        schema = T.StructType.fromJson(meta["schema"]) if meta.get("schema") else None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(self.location(table))
-        return df.select(*[q(c) for c in schema.fieldNames()]) if schema is not None else df
+    def exists(self, table: str) -> bool:
+        return bool(self._version_files(table))
 
     def metadata(self, table: str) -> dict:
+        """The current version: schema, primary_key, defaults, partition_by, notes, data and version."""
+        files = self._version_files(table)
+        return self._load_version(files[-1]) if files else {}
+
+    def _load_version(self, file: str) -> dict:
         fs, Path = hadoop_fs(self.spark, self.root)
-        p = Path(self._meta_location(table))
-        if not fs.exists(p):
-            return {}
-        stream = fs.open(p)
+        stream = fs.open(Path(file))
         try:
-            reader = self.spark._jvm.java.io.BufferedReader(
-                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        return json.loads("\n".join(lines))
 
-    def _write_metadata(self, table: str, schema: T.StructType, primary_key=None, defaults=None,
-                        partition_by=None) -> None:
+    def _publish(self, table: str, meta: dict, **changes) -> None:
+        """Make the data listed in `changes` the table, if `meta` is still its current version."""
+        meta = {"table": table, "version": 0, "primary_key": None, "defaults": {}, "partition_by": [], "notes": {}, **meta, **changes}
+        meta["version"] += 1
         fs, Path = hadoop_fs(self.spark, self.root)
-        out = fs.create(Path(self._meta_location(table)), True)
+        folder = f"{self.location(table)}/_versions"
+        target, draft = f"{folder}/v{meta['version']:012d}.json", f"{folder}/draft-{uuid.uuid4().hex}"
+        out = fs.create(Path(draft), True)
         try:
-            body = json.dumps({"table": table, "schema": json.loads(schema.json()),
-                               "primary_key": primary_key, "defaults": defaults or {},
-                               "partition_by": list(partition_by or [])})
-            out.write(bytearray(body.encode("utf-8")))
+            out.write(bytearray(json.dumps(meta).encode("utf-8")))
         finally:
             out.close()
+        if fs.exists(Path(target)) or not fs.rename(Path(draft), Path(target)):
+            remove_own(self.spark, draft)
+            raise ConcurrentWriteError(f"{table} has changed since version {meta['version'] - 1} was read")
+        self._written.setdefault(table, []).append(target)
+        self._tidy(table)
+
+    def _tidy(self, table: str) -> None:
+        """Remove what this object wrote for versions that are no longer kept."""
+        kept = self._version_files(table)[-KEPT_VERSIONS:]
+        used = [part["path"] for file in kept for part in self._load_version(file)["data"]]
+        names = {file.rsplit("/", 1)[1] for file in kept}
+        left = []
+        for path in self._written[table]:
+            if path.endswith(".json"):
+                needed = path.rsplit("/", 1)[1] in names
+            else:
+                needed = any(part == path or part.startswith(path + "/") for part in used)
+            if needed:
+                left.append(path)
+            else:
+                remove_own(self.spark, path if path.endswith(".json") else f"{self.root}/{path}")
+        self._written[table] = left
 
     def tables(self) -> list[str]:
         fs, Path = hadoop_fs(self.spark, self.root)
-        found = []
+        found = set()
         for layer in LAYERS:
-            p = Path(f"{self.root}/{layer}")
-            if not fs.exists(p):
-                continue
-            for st in fs.listStatus(p):
-                name = st.getPath().getName()
-                if st.isDirectory() and "__staging_" not in name and self.exists(f"{layer}.{name}"):
-                    found.append(f"{layer}.{name}")
+            for file in fs.globStatus(Path(f"{self.root}/{layer}/*/_versions")) or []:
+                table = f"{layer}.{file.getPath().getParent().getName()}"
+                if self.exists(table):
+                    found.add(table)
         return sorted(found)
 
-    # ---- DDL ------------------------------------------------------------------
+    def _open(self, schema: T.StructType, data: list[dict]) -> DataFrame:
+        if not data:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/{part['path']}" for part in data]
+        return self.spark.read.schema(schema).parquet(*paths).select(*[q(c) for c in schema.fieldNames()])
+
+    def read(self, table: str) -> DataFrame:
+        meta = self.metadata(table)
+        if not meta:
+            raise LookupError(f"table {table} does not exist")
+        return self._open(T.StructType.fromJson(meta["schema"]), meta["data"])
+
+    def row_count(self, table: str) -> int:
+        return self.read(table).count()
+
+    def note(self, table: str, name: str):
+        """A value that a load committed together with the table's data, or None."""
+        return self.metadata(table).get("notes", {}).get(name)
+
+    # ---- writing data ---------------------------------------------------------
+    def _write(self, df: DataFrame, table: str, partition_by: Sequence[str]) -> list[dict]:
+        """Write rows to a new folder that no version lists yet, and return its parts."""
+        folder = f"{self.location(table)[len(self.root) + 1:]}/data-{uuid.uuid4().hex[:12]}"
+        self._written.setdefault(table, []).append(folder)
+        if not partition_by:
+            df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+            return [{"path": folder}]
+        parted = df.withColumn(PART, part_value(df.schema, partition_by[0]))
+        parted.write.mode("errorifexists").partitionBy(PART).parquet(f"{self.root}/{folder}")
+        fs, Path = hadoop_fs(self.spark, self.root)
+        found = fs.globStatus(Path(f"{self.root}/{folder}/{PART}=*")) or []
+        names = sorted(str(f.getPath().getName()) for f in found)
+        # Null and empty values share the part without a value.
+        value = lambda name: None if name.endswith("__HIVE_DEFAULT_PARTITION__") else unquote(name.split("=", 1)[1])
+        return [{"path": f"{folder}/{name}", "value": value(name)} for name in names]
+
+    def _discard(self, table: str, data: list[dict]) -> None:
+        """Remove data just written that will not be published."""
+        for folder in {"/".join(part["path"].split("/")[:3]) for part in data}:
+            remove_own(self.spark, f"{self.root}/{folder}")
+            self._written[table].remove(folder)
+
+    # ---- loads ----------------------------------------------------------------
     def create(self, table: str, schema: T.StructType, if_exists: str = "ignore",
                primary_key: Sequence[str] | None = None, defaults: dict | None = None,
                partition_by: Sequence[str] | None = None) -> bool:
         """Create an empty table. `if_exists`: ignore, replace or fail. Returns True if created.
 
-        `partition_by` names one column whose values become folders; upserts then
-        rewrite only the partitions a batch touches.
+        `partition_by` names one column whose values become separate parts.
         """
-        if self.exists(table):
-            if if_exists == "ignore":
-                return False
-            if if_exists == "fail":
-                raise FileExistsError(f"table {table} already exists")
+        meta = self.metadata(table)
+        if meta and if_exists == "ignore":
+            return False
+        if meta and if_exists == "fail":
+            raise FileExistsError(f"table {table} already exists")
         key = [k for k in (primary_key or []) if k in schema.fieldNames()] or None
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.location(table))
-        self._write_metadata(table, schema, key, defaults, partition_by)
+        self._publish(table, {"version": meta.get("version", 0)}, schema=json.loads(schema.json()), data=[], primary_key=key,
+                      defaults=defaults or {}, partition_by=list(partition_by or []))
         return True
 
-    def _writer(self, df: DataFrame, table: str):
-        part = self.metadata(table).get("partition_by") if self.exists(table) else None
-        writer = df.write
-        return writer.partitionBy(*part) if part else writer
-
-    # ---- loads ----------------------------------------------------------------
-    def _aligned(self, df: DataFrame, table: str) -> DataFrame:
-        target = self.read(table).schema
+    def _aligned(self, df: DataFrame, meta: dict) -> DataFrame:
+        target = T.StructType.fromJson(meta["schema"])
         extra = [c for c in df.columns if c not in target.fieldNames()]
         if extra:
-            raise ValueError(f"columns {extra} are not in table {table}")
-        defaults = self.metadata(table).get("defaults", {})
+            raise ValueError(f"columns {extra} are not in table {meta['table']}")
         cols = []
         for f in target.fields:
             if f.name in df.columns:
-                cols.append(q(f.name).cast(f.dataType).alias(f.name))
-            elif f.name in defaults:
-                cols.append(F.expr(defaults[f.name]).cast(f.dataType).alias(f.name))
+                value = q(f.name)
+            elif f.name in meta["defaults"]:
+                value = F.expr(meta["defaults"][f.name])
             else:
-                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+                value = F.lit(None)
+            cols.append(value.cast(f.dataType).alias(f.name))
         return df.select(*cols)
 
-    def append(self, df: DataFrame, table: str) -> None:
+    def append(self, df: DataFrame, table: str, notes: dict | None = None) -> None:
         """Append by column name; create the table from the frame when it is missing."""
-        if self.exists(table):
-            self._writer(self._aligned(df, table), table).mode("append").parquet(self.location(table))
-        else:
-            self.replace(df, table)
-
-    def replace(self, df: DataFrame, table: str, primary_key: Sequence[str] | None = None) -> None:
-        """Drop and recreate the table with the frame's rows and schema."""
-        meta = self.metadata(table) if self.exists(table) else {}
-        self._writer(df, table).mode("overwrite").parquet(self.location(table))
-        key = primary_key if primary_key is not None else meta.get("primary_key")
-        self._write_metadata(table, df.schema, key, meta.get("defaults"), meta.get("partition_by"))
+        meta = self.metadata(table)
+        if not meta:
+            return self.replace(df, table, notes=notes)
+        data = self._write(self._aligned(df, meta), table, meta["partition_by"])
+        self._publish(table, meta, data=meta["data"] + data, notes={**meta["notes"], **(notes or {})})
+
+    def replace(self, df: DataFrame, table: str, primary_key: Sequence[str] | None = None, notes: dict | None = None,
+                partition_by: Sequence[str] | None = None) -> None:
+        """Replace the table's rows and schema by the frame's; it may read the table itself."""
+        meta = self.metadata(table)
+        key = list(primary_key) if primary_key is not None else meta.get("primary_key")
+        part = [c for c in (partition_by if partition_by is not None else meta.get("partition_by", [])) if c in df.columns]
+        data = self._write(df, table, part)
+        self._publish(table, meta, schema=json.loads(df.schema.json()), data=data, primary_key=key, partition_by=part,
+                      notes={**meta.get("notes", {}), **(notes or {})})
 
     def load(self, df: DataFrame, table: str, if_exists: str = "append") -> None:
         """Load with a strategy: append, replace, or fail (refuse an existing table)."""
@@ -171,9 +236,8 @@ class Warehouse:
         else:
             raise ValueError(f"unknown load strategy {if_exists!r}")
 
-    def upsert(self, df: DataFrame, table: str, conflict_columns: Sequence[str],
-               update_columns: Sequence[str] | None = None,
-               precedence: Sequence[str] | None = None, _full: bool = False) -> int:
+    def upsert(self, df: DataFrame, table: str, conflict_columns: Sequence[str], update_columns: Sequence[str] | None = None,
+               precedence: Sequence[str] | None = None, notes: dict | None = None) -> int:
         """Merge a batch into a table by key and return the batch's row count.
 
         New keys are inserted; a matched key takes the batch's `update_columns`
@@ -183,13 +247,12 @@ class Warehouse:
         batch row only when its precedence tuple is greater than the stored one,
         so replaying a batch, or batches out of order, converges to the same
         table. An empty key list or a key repeated within the batch
-        is an error; the batch's repeat check rides on the merge itself, through
+        is an error; the repeat check rides on the merge itself, through
         an observed window count on the key partitioning the join uses anyway.
 
-        On a partitioned table only the partitions the batch touches are read and
-        rewritten: those of its rows and those holding the stored versions of its
-        keys. If a touched partition would end up empty, the whole table is
-        rewritten instead, so no stale partition survives.
+        On a partitioned table only the parts the batch touches are read and
+        written: those of its rows and those holding the stored versions of its
+        keys. `notes` are committed in the same step as the rows.
         """
         keys = list(conflict_columns)
         if not keys:
@@ -197,171 +260,101 @@ class Warehouse:
         missing = [k for k in keys if k not in df.columns]
         if missing:
             raise ValueError(f"conflict columns {missing} are not in the batch")
-        if not self.exists(table):
-            return self._write_new(df, table, keys)
         meta = self.metadata(table)
-        part = (meta.get("partition_by") or [None])[0]
-        target = self.read(table)
-        batch = self._aligned(df, table)
-        scope = None
-        if part is not None and not _full:
-            scope = self._touched_partitions(target, batch, keys, part)
-            target = target.where(in_values(q(part), scope))
+        batch = self._aligned(df, meta) if meta else df
+        schema = T.StructType.fromJson(meta["schema"]) if meta else df.schema
+        scope, rest = meta.get("data", []), []
+        if scope and meta["partition_by"]:
+            touched = self._touched_parts(self._open(schema, scope), batch, keys, part_value(schema, meta["partition_by"][0]))
+            scope, rest = ([p for p in scope if (p["value"] in touched) == inside] for inside in (True, False))
+        obs = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
+        copies = F.count(F.lit(1)).over(Window.partitionBy(*[q(k) for k in keys]))
+        counted = batch.withColumn("__copies", F.when(~_any_null(keys), copies)).withColumn("__in_b", F.lit(True))
+        rows = self._merged(self._open(schema, scope), counted, keys, set(update_columns or df.columns) - set(keys), precedence) if scope else counted
+        watched = rows.observe(obs, F.coalesce(F.max("__copies"), F.lit(0)).alias("copies"), F.count("__in_b").alias("rows"))
+        data = self._write(watched.drop("__copies", "__in_b"), table, meta.get("partition_by", []))
+        found = obs.get
+        if found["copies"] > 1:
+            self._discard(table, data)
+            raise ValueError(f"upsert into {table}: a key of {keys} repeats within the batch")
+        self._publish(table, meta, schema=json.loads(schema.json()), data=rest + data, primary_key=meta.get("primary_key") or keys,
+                      notes={**meta.get("notes", {}), **(notes or {})})
+        return int(found["rows"])
+
+    def _merged(self, target: DataFrame, batch: DataFrame, keys: list[str], updates: set[str], precedence: Sequence[str] | None) -> DataFrame:
+        """Stored and batch rows joined by key; `__in_b` is set on rows that the batch holds."""
         cols = target.columns
-        updates = set(update_columns) if update_columns is not None else set(df.columns) - set(keys)
-
-        by_key = Window.partitionBy(*[q(k) for k in keys])
-        batch = batch.withColumn("__copies", F.count(F.lit(1)).over(by_key))
-        t = target.select(*[q(c).alias(f"t_{i}") for i, c in enumerate(cols)], F.lit(True).alias("__in_t"))
-        b = batch.select(*[q(c).alias(f"b_{i}") for i, c in enumerate(cols)],
-                         F.lit(True).alias("__in_b"), F.col("__copies"))
-        idx = {c: i for i, c in enumerate(cols)}
-        cond = None
-        for k in keys:
-            term = F.col(f"t_{idx[k]}") == F.col(f"b_{idx[k]}")
-            cond = term if cond is None else (cond & term)
-        joined = t.join(b, cond, "full_outer")
-        in_b = F.coalesce(F.col("__in_b"), F.lit(False))
-        in_t = F.coalesce(F.col("__in_t"), F.lit(False))
+        old = target.select(F.struct(*[q(c) for c in cols]).alias("t"), *[q(k).alias(f"t_{i}") for i, k in enumerate(keys)])
+        new = batch.select(F.struct(*[q(c) for c in cols]).alias("b"), *[q(k).alias(f"b_{i}") for i, k in enumerate(keys)], "__copies", "__in_b")
+        joined = old.join(new, [F.col(f"t_{i}") == F.col(f"b_{i}") for i in range(len(keys))], "full_outer")
+        take, stored = F.col("b").isNotNull(), F.col("t").isNotNull()
         if precedence:
-            newer = (F.struct(*[F.col(f"b_{idx[c]}") for c in precedence])
-                     > F.struct(*[F.col(f"t_{idx[c]}") for c in precedence]))
-            in_b = in_b & (~in_t | F.coalesce(newer, F.lit(False)))
-            updates = set(df.columns) - set(keys)
-        out = []
-        for c in cols:
-            i = idx[c]
-            if c in keys:
-                out.append(F.when(in_b, F.col(f"b_{i}")).otherwise(F.col(f"t_{i}")).alias(c))
-            elif c in updates:
-                out.append(F.when(in_b, F.col(f"b_{i}")).otherwise(F.col(f"t_{i}")).alias(c))
-            else:
-                out.append(F.when(in_t, F.col(f"t_{i}")).otherwise(F.col(f"b_{i}")).alias(c))
-        b_key_set = None
-        for k in keys:
-            term = F.col(f"b_{idx[k]}").isNotNull()
-            b_key_set = term if b_key_set is None else (b_key_set & term)
-        obs = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
-        merged = joined.observe(
-            obs,
-            F.coalesce(F.max(F.when(b_key_set, F.col("__copies"))), F.lit(0)).alias("max_copies"),
-            F.count_if(F.coalesce(F.col("__in_b"), F.lit(False))).alias("batch_rows"),
-        ).select(*out)
-        staging = self.location(table) + f"__staging_{uuid.uuid4().hex[:12]}"
-        writer = merged.write.partitionBy(part) if part is not None else merged.write
-        writer.mode("errorifexists").parquet(staging)
-        metrics = obs.get
-        disposable = True  # while the live table is whole; once it is being replaced, the staged rows are the only copy
-        try:
-            if metrics["max_copies"] > 1:
-                raise ValueError(f"upsert into {table}: a key of {keys} repeats within the batch")
-            schema = target.schema
-            staged = self.spark.read.schema(schema).parquet(staging).select(*[q(c) for c in cols])
-            if scope is not None:
-                written = {r[0] for r in staged.select(q(part)).distinct().collect()}
-                if set(scope) - written:
-                    log.info("upsert into %s would empty a partition; rewriting the whole table", table)
-                    return self.upsert(df, table, conflict_columns, update_columns, precedence, _full=True)
-                disposable = False
-                (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(part).parquet(self.location(table)))
-            else:
-                disposable = False
-                out = staged.write.partitionBy(part) if part is not None else staged.write
-                out.mode("overwrite").parquet(self.location(table))
-            self._write_metadata(table, schema, meta.get("primary_key") or keys, meta.get("defaults"),
-                                 meta.get("partition_by"))
-            disposable = True
-        finally:
-            if disposable:
-                remove_own(self.spark, staging)
-            else:
-                log.error("replacing %s failed; its merged rows are in %s", table, staging)
-        return int(metrics["batch_rows"])
+            newer = F.struct(*[F.col("b")[c] for c in precedence]) > F.struct(*[F.col("t")[c] for c in precedence])
+            take = take & (~stored | F.coalesce(newer, F.lit(False)))
+        choose = lambda c: F.when(take if c in updates or c in keys else ~stored, F.col("b")[c]).otherwise(F.col("t")[c])
+        return joined.select(*[choose(c).alias(c) for c in cols], "__copies", "__in_b")
 
-    def _touched_partitions(self, target: DataFrame, batch: DataFrame, keys: list[str], part: str) -> list:
-        """Partition values of the batch's rows and of the stored versions of its keys.
+    def _touched_parts(self, target: DataFrame, batch: DataFrame, keys: list[str], value: Column) -> set[str | None]:
+        """Parts of the batch's rows and of the stored versions of its keys.
 
         The stored side reads only the key and partition columns. The list is
-        bounded by the number of partitions.
+        bounded by the number of parts.
         """
-        keyed = batch.select(*[q(k) for k in keys]).dropna()
-        old = target.select(*[q(k) for k in keys], q(part)).join(keyed, keys, "left_semi").select(q(part))
-        both = batch.select(q(part)).unionByName(old).distinct()
-        return [r[0] for r in both.collect()]
-
-    def _write_new(self, df: DataFrame, table: str, keys: list[str]) -> int:
-        """First load of an upsert target: the batch is the table, once its keys are unique."""
-        by_key = Window.partitionBy(*[q(k) for k in keys])
-        obs = Observation(f"first_load_{uuid.uuid4().hex[:8]}")
-        counted = df.withColumn("__copies", F.count(F.lit(1)).over(by_key))
-        valid_key = None
-        for k in keys:
-            term = q(k).isNotNull()
-            valid_key = term if valid_key is None else (valid_key & term)
-        staging = self.location(table) + f"__staging_{uuid.uuid4().hex[:12]}"
-        (counted.observe(obs, F.coalesce(F.max(F.when(valid_key, F.col("__copies"))), F.lit(0)).alias("max_copies"),
-                         F.count(F.lit(1)).alias("batch_rows"))
-         .drop("__copies").write.mode("errorifexists").parquet(staging))
-        metrics = obs.get
-        try:
-            if metrics["max_copies"] > 1:
-                raise ValueError(f"upsert into {table}: a key of {keys} repeats within the batch")
-            fs, Path = hadoop_fs(self.spark, self.root)
-            parent = Path(self.location(table)).getParent()
-            fs.mkdirs(parent)
-            if not fs.rename(Path(staging), Path(self.location(table))):
-                raise OSError(f"could not move the first load of {table} into place")
-            self._write_metadata(table, df.schema, keys)
-        finally:
-            remove_own(self.spark, staging)
-        return int(metrics["batch_rows"])
+        stored = target.join(batch.select(*[q(k) for k in keys]).dropna(), keys, "left_semi")
+        both = batch.select(value.alias("value")).unionByName(stored.select(value.alias("value"))).distinct()
+        return {r["value"] or None for r in both.collect()}
 
     def backup(self, table: str, suffix: str) -> str:
         """Copy a table to `<table>_backup_<suffix>`; an existing backup name is an error."""
-        name = f"{table}_backup_{suffix}"
+        name, meta = f"{table}_backup_{suffix}", self.metadata(table)
         if self.exists(name):
             raise FileExistsError(f"table {name} already exists")
-        src = self.read(table)
-        src.write.mode("errorifexists").parquet(self.location(name))
-        meta = self.metadata(table)
-        self._write_metadata(name, src.schema, meta.get("primary_key"), meta.get("defaults"))
+        data = self._write(self.read(table), name, meta["partition_by"])
+        self._publish(name, {**meta, "table": name, "version": 0}, data=data)
         return name
 
-    def row_count(self, table: str) -> int:
-        return self.read(table).count()
+
+def _any_null(columns: Sequence[str]) -> Column:
+    return F.array_contains(F.array(*[q(c).isNull() for c in columns]), True)
 
 
-def split_by_age(warehouse: Warehouse, table: str, archive_table: str, ts_column: str, cutoff) -> dict:
+def split_by_age(warehouse: Warehouse, table: str, archive_table: str, ts_column: str, cutoff: _dt.datetime) -> dict:
     """Move rows with `ts_column` strictly before `cutoff` to an archive table.
 
-    The archive is written first, the live rows go to a staging folder, and the
-    table is replaced only after archived + live equals the rows read. Rows with
-    a null time stay live.
+    Where the table is split by the days of that column, whole days change hands in the version
+    files, and only a day that the cutoff divides is written anew. The archive is published
+    first and notes which version of the table it took rows from, so a rerun after a stop
+    finishes the move without taking them twice. Rows with a null time stay live.
     """
-    spark = warehouse.spark
-    src = warehouse.read(table)
-    total = src.count()
-    is_old = F.coalesce(F.col(ts_column) < (ntz_lit(cutoff) if isinstance(cutoff, _dt.datetime) else F.lit(cutoff)), F.lit(False))
-    old_obs, live_obs = Observation("archived_rows"), Observation("live_rows")
-    warehouse.append(src.where(is_old).observe(old_obs, F.count(F.lit(1)).alias("n")), archive_table)
-    staging = warehouse.location(table) + f"__staging_{uuid.uuid4().hex[:12]}"
-    src.where(~is_old).observe(live_obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(staging)
-    archived, live = int(old_obs.get["n"]), int(live_obs.get["n"])
-    disposable = True
-    try:
-        if archived + live != total:
-            raise RuntimeError(f"retention of {table}: {archived} archived + {live} live != {total} read")
-        schema, meta = src.schema, warehouse.metadata(table)
-        part = meta.get("partition_by")
-        staged = spark.read.schema(schema).parquet(staging).write.mode("overwrite")
-        disposable = False
-        (staged.partitionBy(*part) if part else staged).parquet(warehouse.location(table))
-        warehouse._write_metadata(table, schema, meta.get("primary_key"), meta.get("defaults"), part)
-        disposable = True
-    finally:
-        if disposable:
-            remove_own(spark, staging)
-        else:
-            log.error("replacing %s failed; its live rows are in %s", table, staging)
-    return {"archive": archived, "live": live, "total": total}
+    meta = warehouse.metadata(table)
+    schema, total = T.StructType.fromJson(meta["schema"]), warehouse.row_count(table)
+    is_old = F.coalesce(q(ts_column) < ntz_lit(cutoff), F.lit(False))
+    moved, divided, live = [], meta["data"], []
+    if meta["partition_by"] == [ts_column]:
+        day = cutoff.date().isoformat()
+        moved = [p for p in meta["data"] if p["value"] is not None and p["value"] < day]
+        divided = [p for p in meta["data"] if p["value"] == day and cutoff.time() != _dt.time()]
+        live = [p for p in meta["data"] if p not in moved and p not in divided]
+    # Parts that another table lists are no longer this object's to remove.
+    taken = {"/".join(p["path"].split("/")[:3]) for p in moved}
+    warehouse._written[table] = [w for w in warehouse._written.get(table, []) if w not in taken]
+    rows = warehouse._open(schema, divided)
+    if divided:
+        live = live + warehouse._write(rows.where(~is_old), table, meta["partition_by"])
+    source = {"table": table, "version": meta["version"], "cutoff": cutoff.isoformat()}
+    archive = warehouse.metadata(archive_table) or {
+        "version": 0, "data": [], "schema": meta["schema"], "primary_key": None, "defaults": meta["defaults"],
+        "partition_by": meta["partition_by"], "notes": {}}
+    if archive["partition_by"] != meta["partition_by"] or archive["schema"] != meta["schema"]:
+        raise ValueError(f"{archive_table} does not have the columns and parts of {table}")
+    if archive["notes"].get("taken") != source:
+        if divided:
+            moved = moved + warehouse._write(rows.where(is_old), archive_table, meta["partition_by"])
+        warehouse._publish(archive_table, archive, data=archive["data"] + moved, notes={**archive["notes"], "taken": source, "taken_parts": len(moved)})
+    else:
+        moved = archive["data"][len(archive["data"]) - archive["notes"]["taken_parts"]:]
+    counts = {"archive": warehouse._open(schema, moved).count(), "live": warehouse._open(schema, live).count(), "total": total}
+    if counts["archive"] + counts["live"] != total:
+        raise RuntimeError(f"retention of {table}: {counts['archive']} archived + {counts['live']} live != {total} read")
+    warehouse._publish(table, meta, data=live)
+    return counts

@@ -3,8 +3,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import clean
 from ledgerline.operators.clean import (
-    cast_datetime, cast_types, clean_data, dedup_rows, fill_median, fill_mode, snake_case, standardize_columns,
+    cast_datetime, cast_types, clean_data, dedup_rows, exact_medians, fill_median, fill_mode, null_counts, snake_case, standardize_columns,
 )
 
 
@@ -94,3 +95,30 @@ def test_cast_datetime_keeps_wall_time_in_a_daylight_saving_gap(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == ["2024-03-10 02:30:00", "2024-03-10 00:00:00", "1969-12-31 23:59:59", "None"]
+
+
+def test_null_counts_of_distinct_rows(spark):
+    rows = [(1, None, "a"), (None, 1, "a"), (1, None, "a"), (None, None, None), (None, None, None), (1, None, "b")]
+    df = spark.createDataFrame(rows * 3, "a int, `b.c` int, d string")
+    assert null_counts(df, distinct=True) == (4, {"a": 2, "b.c": 3, "d": 1})
+    assert null_counts(df) == (18, {"a": 9, "b.c": 15, "d": 6})
+
+
+def test_repeats_are_combined_before_the_shuffle(spark, capsys):
+    dedup_rows(spark.createDataFrame([(1, "a")], "a int, b string")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("HashAggregate") == 2 and plan.rindex("HashAggregate") > plan.index("Exchange")
+
+
+def test_medians_are_exact_without_holding_a_column(spark, monkeypatch):
+    import random
+    import statistics
+    rng = random.Random(4)
+    monkeypatch.setattr(clean, "FEW_VALUES", 5)
+    columns = {
+        "wide": [rng.choice([-1, 1]) * 10 ** rng.uniform(-300, 300) for _ in range(801)],
+        "two": [1.0, 2.0] * 400 + [None], "same": [7.0] * 801, "none": [None] * 801, "one": [3.5] + [None] * 800,
+        "skewed": [0.0] * 500 + [rng.random() for _ in range(301)], "even": [float(i) for i in range(800)] + [None]}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    expected = {c: statistics.median([x for x in v if x is not None]) if any(x is not None for x in v) else None for c, v in columns.items()}
+    assert exact_medians(df, list(columns)) == expected

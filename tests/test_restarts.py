@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans.etl import incremental_sales_load, run_sales_etl
+from ledgerline.plans.etl import incremental_sales_load, run_sales_etl, sales_etl
 from ledgerline.sinks.warehouse import Warehouse
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming.sales import DAILY_TABLE, PURCHASES_SCHEMA, _apply_batch, daily_revenue_view, stream_sales
@@ -18,16 +18,34 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_incremental_load_resumes_after_a_stop(spark, sf0001, scratch):
+def stopped(*args, **kwargs):
+    raise OSError("stopped")
+
+
+def test_incremental_load_resumes_after_a_stop(spark, sf0001, scratch, monkeypatch):
     purchases = read_table(spark, sf0001, "purchases")
     wh = Warehouse(spark, f"{scratch}/inc")
-    incremental_sales_load(spark, wh, purchases, stop_after=3, batch_unit="month")
-    marks = wh.read("analytics.sales_load_watermark").count()
-    assert marks == 3
-    final = incremental_sales_load(spark, wh, purchases, batch_unit="month")
-    assert _same(final, run_sales_etl(spark, sf0001, f"{scratch}/batch"))
-    again = incremental_sales_load(spark, wh, purchases, batch_unit="month")
-    assert _same(again, final)
+    days = sorted(r["d"] for r in purchases.select(F.to_date("extraction_timestamp").alias("d")).distinct().collect())
+    purchases = purchases.where(F.to_date("extraction_timestamp") <= days[11])
+    incremental_sales_load(spark, wh, purchases, stop_after=3)
+    assert wh.note("raw_data.sales", "loaded_until") == days[2].isoformat()
+    with pytest.raises(OSError), monkeypatch.context() as patch:
+        patch.setattr(wh, "_publish", stopped)
+        incremental_sales_load(spark, wh, purchases)
+    final = incremental_sales_load(spark, Warehouse(spark, f"{scratch}/inc"), purchases)
+    assert _same(final, sales_etl(spark, Warehouse(spark, f"{scratch}/batch"), purchases))
+    version = wh.metadata("raw_data.sales")["version"]
+    incremental_sales_load(spark, wh, purchases)
+    assert wh.metadata("raw_data.sales")["version"] == version
+
+
+def test_sparse_columns_are_decided_over_the_whole_input(spark, scratch):
+    rows = [(f"s{i}", None if i < 3 else 1, Decimal("1.00"), "f", dt.datetime(2024, 1, 1 + i // 3)) for i in range(9)]
+    purchases = spark.createDataFrame(
+        rows, "sale_id string, quantity int, total_amount decimal(10,2), source_file string, extraction_timestamp timestamp_ntz")
+    final = incremental_sales_load(spark, Warehouse(spark, f"{scratch}/inc"), purchases)
+    assert "quantity" in final.columns and final.count() == 6
+    assert _same(final, sales_etl(spark, Warehouse(spark, f"{scratch}/batch"), purchases))
 
 
 def test_stream_restart_converges_to_the_batch_load(spark, sf0001, scratch):

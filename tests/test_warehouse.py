@@ -9,7 +9,7 @@ from ledgerline.plans.etl import latest_changes
 from ledgerline.plans.maintenance import lake_round_trip
 from ledgerline.sinks.lake import dated_backup
 from ledgerline.sinks.tables import warehouse_init
-from ledgerline.sinks.warehouse import Warehouse, split_by_age
+from ledgerline.sinks.warehouse import ConcurrentWriteError, Warehouse, split_by_age
 
 SCHEMA = "k int, a string, b string"
 
@@ -180,19 +180,101 @@ def test_upsert_keeps_stored_values_of_columns_the_batch_lacks(spark, scratch):
     assert sorted(map(tuple, wh.read("raw_data.t").collect())) == [(1, "z", "x"), (2, "b", "y"), (3, "n", None)]
 
 
-def test_failed_publish_leaves_the_merged_rows(spark, scratch, monkeypatch):
-    import glob
-    wh = Warehouse(spark, scratch)
-    wh.upsert(spark.createDataFrame([(1, "a", "x")], SCHEMA), "raw_data.t", ["k"])
+def rows_of(wh, table):
+    return sorted(map(tuple, wh.read(table).collect()), key=str)
+
+
+def stopping_at(step):
+    """A file system call count after which every further write fails, as a killed run would."""
+    seen = {"n": 0}
+
+    def wrap(method):
+        def call(*args, **kwargs):
+            seen["n"] += 1
+            if seen["n"] > step:
+                raise OSError("stopped")
+            return method(*args, **kwargs)
+        return call
 
-    def fail(*args, **kwargs):
-        raise OSError("disk full")
+    return wrap
 
-    monkeypatch.setattr(wh, "_write_metadata", fail)
-    with pytest.raises(OSError):
-        wh.upsert(spark.createDataFrame([(2, "b", "y")], SCHEMA), "raw_data.t", ["k"])
-    (staged,) = [p for p in glob.glob(f"{scratch}/**/*__staging_*", recursive=True)]
-    assert sorted(r["k"] for r in spark.read.parquet(staged).collect()) == [1, 2]
+
+@pytest.mark.parametrize("partition_by", [[], ["b"]])
+@pytest.mark.parametrize("step", [0, 1])
+def test_a_stopped_upsert_leaves_the_old_table_and_a_retry_completes_it(spark, scratch, monkeypatch, step, partition_by):
+    wh = Warehouse(spark, scratch)
+    wh.replace(spark.createDataFrame([(i, "a", "xy"[i % 2]) for i in range(5)], SCHEMA), "raw_data.t", ["k"], partition_by=partition_by)
+    before, batch = rows_of(wh, "raw_data.t"), spark.createDataFrame([(4, "b", "y"), (9, "n", "z")], SCHEMA)
+    with monkeypatch.context() as patch:
+        wrap = stopping_at(step)
+        for name in ("_write", "_publish"):
+            patch.setattr(wh, name, wrap(getattr(wh, name)))
+        with pytest.raises(OSError):
+            wh.upsert(batch, "raw_data.t", ["k"])
+    assert rows_of(Warehouse(spark, scratch), "raw_data.t") == before
+    again = Warehouse(spark, scratch)
+    again.upsert(batch, "raw_data.t", ["k"])
+    assert rows_of(again, "raw_data.t") == sorted([*before[:4], (4, "b", "y"), (9, "n", "z")], key=str)
+
+
+@pytest.mark.parametrize("partition_by", [[], ["ts"]])
+def test_a_stopped_retention_run_neither_loses_nor_repeats_rows(spark, scratch, monkeypatch, partition_by):
+    rows = [(i, dt.datetime(2024, 1, 1 + i // 4, 6 * (i % 4))) for i in range(40)] + [(99, None)]
+    for step in range(5):
+        wh = Warehouse(spark, f"{scratch}/{step}")
+        wh.replace(spark.createDataFrame(rows, "k int, ts timestamp_ntz"), "raw_data.t", partition_by=partition_by)
+        cutoff = dt.datetime(2024, 1, 5, 12)
+        with monkeypatch.context() as patch:
+            wrap = stopping_at(step)
+            for name in ("_write", "_publish"):
+                patch.setattr(wh, name, wrap(getattr(wh, name)))
+            try:
+                split_by_age(wh, "raw_data.t", "raw_data.old", "ts", cutoff)
+            except OSError:
+                assert wh.row_count("raw_data.t") == len(rows)
+        again = Warehouse(spark, wh.root)
+        split_by_age(again, "raw_data.t", "raw_data.old", "ts", cutoff)
+        assert sorted(r["k"] for r in again.read("raw_data.old").collect()) == list(range(18))
+        assert sorted(r["k"] for r in again.read("raw_data.t").collect()) == [*range(18, 40), 99]
+
+
+def test_retention_moves_whole_days_without_writing_live_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = [(i, dt.datetime(2024, 1, 1 + i)) for i in range(9)]
+    wh.replace(spark.createDataFrame(rows, "k int, ts timestamp_ntz"), "raw_data.t", partition_by=["ts"])
+    before = {p["path"] for p in wh.metadata("raw_data.t")["data"]}
+    assert split_by_age(wh, "raw_data.t", "raw_data.old", "ts", dt.datetime(2024, 1, 4)) == {"archive": 3, "live": 6, "total": 9}
+    after = [{p["path"] for p in wh.metadata(t)["data"]} for t in ("raw_data.t", "raw_data.old")]
+    assert after[0] | after[1] == before and not after[0] & after[1]
+    for i in range(4):  # later versions of the table leave the archived days alone
+        wh.upsert(spark.createDataFrame([(20 + i, dt.datetime(2024, 1, 9))], "k int, ts timestamp_ntz"), "raw_data.t", ["k"])
+    assert wh.row_count("raw_data.old") == 3 and wh.row_count("raw_data.t") == 10
+
+
+def test_a_second_writer_is_refused_and_old_data_is_removed(spark, scratch):
+    import glob
+    wh, other = Warehouse(spark, scratch), Warehouse(spark, scratch)
+    one = lambda k: spark.createDataFrame([(k, "a", "x")], SCHEMA)
+    wh.replace(one(0), "raw_data.t")
+    stale = other.metadata("raw_data.t")
+    wh.append(one(1), "raw_data.t", notes={"mark": "2024-01-02"})
+    with pytest.raises(ConcurrentWriteError):
+        other._publish("raw_data.t", stale, data=[])
+    assert wh.row_count("raw_data.t") == 2 and wh.note("raw_data.t", "mark") == "2024-01-02"
+    opened = wh.read("raw_data.t")
+    for k in range(2, 7):
+        wh.replace(one(k), "raw_data.t")
+        if k == 2:
+            assert opened.count() == 2  # a reader keeps the version it opened
+    assert len(glob.glob(f"{scratch}/raw_data/t/data-*")) == 2 and wh.tables() == ["raw_data.t"]
+
+
+def test_part_values_may_hold_any_text(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    odd = ["a/b=c", "100%", "é ü", "", None, "x:y", "%2F", "plain"]
+    wh.replace(spark.createDataFrame([(i, "a", v) for i, v in enumerate(odd)], SCHEMA), "raw_data.t", partition_by=["b"])
+    wh.upsert(spark.createDataFrame([(i, "n", v) for i, v in enumerate(odd)], SCHEMA), "raw_data.t", ["k"])
+    assert rows_of(wh, "raw_data.t") == sorted(((i, "n", v) for i, v in enumerate(odd)), key=str)
 
 
 def test_retention_keeps_the_primary_key(spark, scratch):
