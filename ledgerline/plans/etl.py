@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.functions.columns import ntz_lit
 from ledgerline.operators.clean import clean_data, dense_columns, drop_null_rows, q
 from ledgerline.plans.runlog import RunLog
 from ledgerline.runtime import scratch_root
@@ -72,18 +71,24 @@ def transform_products(shop_products: DataFrame) -> DataFrame:
     return clean_data(shop_products)
 
 
-def transform_sales(purchases: DataFrame, columns: list[str] | None = None) -> DataFrame:
+#: Of the versions of a sale, the greatest in these columns counts.
+SALES_ORDER = ["extraction_timestamp", "total_amount", "source_file"]
+
+
+def complete_sales(purchases: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Sales without nulls and negative amounts, every extraction of them."""
+    df = complete_rows(purchases, columns)
+    return df.where(F.col("total_amount") >= 0) if "total_amount" in df.columns else df
+
+
+def transform_sales(purchases: DataFrame) -> DataFrame:
     """Clean sales, drop negative amounts, keep the latest extraction of each sale.
 
     Ties on extraction time go to the larger total_amount, then the larger
-    source_file. Orphan user and product ids are kept. `columns` are those to keep, where a
-    load in parts has decided on sparse ones beforehand.
+    source_file. Orphan user and product ids are kept.
     """
-    df = complete_rows(purchases, columns)
-    if "total_amount" in df.columns:
-        df = df.where(F.col("total_amount") >= 0)
-    order = _present(df, [("extraction_timestamp", "desc"), ("total_amount", "desc"), ("source_file", "desc")])
-    return latest_per_key(df, "sale_id", order)
+    df = complete_sales(purchases)
+    return latest_per_key(df, "sale_id", _present(df, [(c, "desc") for c in SALES_ORDER]))
 
 
 def _observed(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
@@ -153,33 +158,31 @@ def sales_etl(spark: SparkSession, warehouse: Warehouse, purchases: DataFrame,
 
 
 def incremental_sales_load(spark: SparkSession, warehouse: Warehouse, purchases: DataFrame,
-                           stop_after: int | None = None, partition_by: list[str] | None = None) -> DataFrame:
+                           stop_after: int | None = None) -> DataFrame:
     """Load purchases in batches of one extraction day, oldest first.
 
-    Sparse columns are decided once, over the whole input; every batch is then cleaned and
-    upserted as in `sales_etl`. The day is committed as the table's high-water mark in the
-    same step as the batch's rows, so a restart skips exactly the batches that are in the table.
-    `stop_after` stops after that many batches, as an interrupted run would.
-
-    A later extraction always wins over an earlier one for the same sale, and
-    batches arrive in extraction order, so upserting batch by batch ends in the
-    same table as one upsert of everything. Exact repeats never span two
-    batches, since the extraction time is part of the row.
+    Sparse columns are decided once, over the whole input; the rows are then cleaned as in
+    `sales_etl` and upserted day by day. A day is committed as the table's high-water mark in the
+    same step as its rows, so a restart skips exactly the days that are in the table.
+    `stop_after` stops after that many days, as an interrupted run would.
 
-    `partition_by` (for example ["sale_date"]) splits a new sales table so that each
-    batch writes only the days it touches instead of the whole table.
+    A later extraction always wins over an earlier one for the same sale, so
+    this ends in the same table as one upsert of everything. Exact repeats never span two
+    days, since the extraction time is part of the row.
     """
     columns = dense_columns(purchases, distinct=True)
     if not warehouse.exists(SALES_TABLE):
-        warehouse.create(SALES_TABLE, purchases.select(*columns).schema, primary_key=["sale_id"], partition_by=partition_by)
+        warehouse.create(SALES_TABLE, purchases.select(*columns).schema, primary_key=["sale_id"])
     mark = warehouse.note(SALES_TABLE, "loaded_until")
     day = F.to_date("extraction_timestamp")
     pending = purchases if mark is None else purchases.where(day > F.lit(mark).cast("date"))
-    days = sorted(r["day"] for r in pending.select(day.alias("day")).distinct().collect())
-    for start in days[:stop_after]:
-        first, after = ntz_lit(_dt.datetime.combine(start, _dt.time())), ntz_lit(_dt.datetime.combine(start + _dt.timedelta(days=1), _dt.time()))
-        batch = purchases.where((F.col("extraction_timestamp") >= first) & (F.col("extraction_timestamp") < after))
-        warehouse.upsert(transform_sales(batch, columns), SALES_TABLE, ["sale_id"], notes={"loaded_until": start.isoformat()})
+    if stop_after is not None:
+        days = pending.select(day.alias("day")).distinct().orderBy("day").limit(stop_after)
+        pending = pending.where(day <= days.agg(F.max("day")).first()[0])
+    rows = complete_sales(pending, columns)
+    if not rows.isEmpty():
+        order = [c for c in SALES_ORDER if c in columns]
+        warehouse.upsert_in_steps(rows, SALES_TABLE, "extraction_timestamp", ["sale_id"], order, "loaded_until")
     return warehouse.read(SALES_TABLE)
 
 

@@ -84,9 +84,9 @@ class Warehouse:
         finally:
             stream.close()
 
-    def _publish(self, table: str, meta: dict, **changes) -> None:
+    def _publish(self, table: str, meta: dict, tidy: bool = True, **changes) -> dict:
         """Make the data listed in `changes` the table, if `meta` is still its current version."""
-        meta = {"table": table, "version": 0, "primary_key": None, "defaults": {}, "partition_by": [], "notes": {}, **meta, **changes}
+        meta = {"table": table, "version": 0, "primary_key": None, "defaults": {}, "partition_by": [], "notes": {}, "latest": None, **meta, **changes}
         meta["version"] += 1
         fs, Path = hadoop_fs(self.spark, self.root)
         folder = f"{self.location(table)}/_versions"
@@ -100,7 +100,9 @@ class Warehouse:
             remove_own(self.spark, draft)
             raise ConcurrentWriteError(f"{table} has changed since version {meta['version'] - 1} was read")
         self._written.setdefault(table, []).append(target)
-        self._tidy(table)
+        if tidy:
+            self._tidy(table)
+        return meta
 
     def _tidy(self, table: str) -> None:
         """Remove what this object wrote for versions that are no longer kept."""
@@ -139,7 +141,19 @@ class Warehouse:
         meta = self.metadata(table)
         if not meta:
             raise LookupError(f"table {table} does not exist")
-        return self._open(T.StructType.fromJson(meta["schema"]), meta["data"])
+        rows = self._open(T.StructType.fromJson(meta["schema"]), meta["data"])
+        if not meta["latest"]:
+            return rows
+        keys, order = meta["latest"]
+        newest = Window.partitionBy(*[q(k) for k in keys]).orderBy(*[q(c).desc_nulls_last() for c in order])
+        return rows.withColumn("__place", F.row_number().over(newest)).where("__place = 1").drop("__place")
+
+    def _settled(self, table: str) -> dict:
+        """The table's metadata, once rows that newer ones replace are gone from its data."""
+        meta = self.metadata(table)
+        if not meta or not meta["latest"]:
+            return meta
+        return self._publish(table, meta, data=self._write(self.read(table), table, meta["partition_by"]), latest=None)
 
     def row_count(self, table: str) -> int:
         return self.read(table).count()
@@ -157,7 +171,8 @@ class Warehouse:
             df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
             return [{"path": folder}]
         parted = df.withColumn(PART, part_value(df.schema, partition_by[0]))
-        parted.write.mode("errorifexists").partitionBy(PART).parquet(f"{self.root}/{folder}")
+        # Each part gets files of a good size, however many tasks hold rows of it.
+        parted.hint("rebalance", F.col(PART)).write.mode("errorifexists").partitionBy(PART).parquet(f"{self.root}/{folder}")
         fs, Path = hadoop_fs(self.spark, self.root)
         found = fs.globStatus(Path(f"{self.root}/{folder}/{PART}=*")) or []
         names = sorted(str(f.getPath().getName()) for f in found)
@@ -207,7 +222,7 @@ class Warehouse:
 
     def append(self, df: DataFrame, table: str, notes: dict | None = None) -> None:
         """Append by column name; create the table from the frame when it is missing."""
-        meta = self.metadata(table)
+        meta = self._settled(table)
         if not meta:
             return self.replace(df, table, notes=notes)
         data = self._write(self._aligned(df, meta), table, meta["partition_by"])
@@ -220,7 +235,7 @@ class Warehouse:
         key = list(primary_key) if primary_key is not None else meta.get("primary_key")
         part = [c for c in (partition_by if partition_by is not None else meta.get("partition_by", [])) if c in df.columns]
         data = self._write(df, table, part)
-        self._publish(table, meta, schema=json.loads(df.schema.json()), data=data, primary_key=key, partition_by=part,
+        self._publish(table, meta, schema=json.loads(df.schema.json()), data=data, primary_key=key, partition_by=part, latest=None,
                       notes={**meta.get("notes", {}), **(notes or {})})
 
     def load(self, df: DataFrame, table: str, if_exists: str = "append") -> None:
@@ -260,7 +275,7 @@ class Warehouse:
         missing = [k for k in keys if k not in df.columns]
         if missing:
             raise ValueError(f"conflict columns {missing} are not in the batch")
-        meta = self.metadata(table)
+        meta = self._settled(table)
         batch = self._aligned(df, meta) if meta else df
         schema = T.StructType.fromJson(meta["schema"]) if meta else df.schema
         scope, rest = meta.get("data", []), []
@@ -304,13 +319,27 @@ class Warehouse:
         both = batch.select(value.alias("value")).unionByName(stored.select(value.alias("value"))).distinct()
         return {r["value"] or None for r in both.collect()}
 
+    def upsert_in_steps(self, df: DataFrame, table: str, by: str, keys: Sequence[str], order: Sequence[str], mark: str) -> None:
+        """Upsert the batches that the values (or days) of column `by` form, one after the other.
+
+        The table must exist. One job writes all batches; each is then committed on its own, in
+        order, with its value as the note `mark`. Of the rows of a key, the one that is greatest in the
+        `order` columns counts. Readers choose it until all batches are in, when the table is written
+        without the replaced rows.
+        """
+        meta = self.metadata(table)
+        for part in self._write(self._aligned(df, meta), table, [by]):
+            meta = self._publish(table, meta, tidy=False, data=meta["data"] + [{"path": part["path"], "value": None}], latest=[list(keys), list(order)],
+                                 notes={**meta["notes"], mark: part["value"]})
+        self._settled(table)
+
     def backup(self, table: str, suffix: str) -> str:
         """Copy a table to `<table>_backup_<suffix>`; an existing backup name is an error."""
         name, meta = f"{table}_backup_{suffix}", self.metadata(table)
         if self.exists(name):
             raise FileExistsError(f"table {name} already exists")
         data = self._write(self.read(table), name, meta["partition_by"])
-        self._publish(name, {**meta, "table": name, "version": 0}, data=data)
+        self._publish(name, {**meta, "table": name, "version": 0, "latest": None}, data=data)
         return name
 
 
@@ -326,7 +355,7 @@ def split_by_age(warehouse: Warehouse, table: str, archive_table: str, ts_column
     first and notes which version of the table it took rows from, so a rerun after a stop
     finishes the move without taking them twice. Rows with a null time stay live.
     """
-    meta = warehouse.metadata(table)
+    meta = warehouse._settled(table)
     schema, total = T.StructType.fromJson(meta["schema"]), warehouse.row_count(table)
     is_old = F.coalesce(q(ts_column) < ntz_lit(cutoff), F.lit(False))
     moved, divided, live = [], meta["data"], []
