@@ -27,13 +27,14 @@ REPORT_SCHEMA = T.StructType([
 def validate_data(df: DataFrame, validation_rules: Mapping[str, Mapping]) -> tuple[DataFrame, DataFrame]:
     """Run not-null, range and allowed-value rules; return the data unchanged and a report.
 
-    All rules are measured in one aggregation. A range check lets nulls pass; an
+    Nulls and ranges are measured in one aggregation, allowed values of all columns in a group-by, so that
+    repeated offenders are counted before they are listed. A range check lets nulls pass; an
     allowed-values check fails nulls unless null is listed, and lists the distinct
     offenders sorted by code point with a null last when nulls offend.
     """
     spark = df.sparkSession
     aggs = [F.count(F.lit(1)).alias("n")]
-    plan = []
+    plan, offenders = [], []
     for i, (col, rules) in enumerate(validation_rules.items()):
         if col not in df.columns:
             continue
@@ -48,12 +49,16 @@ def validate_data(df: DataFrame, validation_rules: Mapping[str, Mapping]) -> tup
         if "allowed_values" in rules:
             allowed = list(rules["allowed_values"])
             bad = ~F.coalesce(in_list(c, allowed), F.lit(False))
-            aggs.append(F.count_if(bad).alias(f"av{i}"))
-            aggs.append(F.sort_array(F.collect_set(F.when(bad, c.cast("string")))).alias(f"ai{i}"))
-            aggs.append(F.count_if(bad & c.isNull()).alias(f"an{i}"))
+            offenders.append(F.when(bad, F.struct(F.lit(i).alias("rule"), c.cast("string").alias("value"))))
             plan.append((col, "allowed_values_check", i, allowed))
     row = df.agg(*aggs).first()
     n = row["n"]
+    listed = {}
+    if offenders:
+        counted = df.select(F.explode(F.array_compact(F.array(*offenders))).alias("o")).groupBy("o.rule", "o.value").count()
+        values = F.sort_array(F.collect_list("value"))
+        listed = {r["rule"]: r for r in counted.groupBy("rule").agg(
+            F.sum("count").alias("n"), values.alias("values"), F.max(F.col("value").isNull()).alias("nulls")).collect()}
     rows = []
     for col, check, i, arg in plan:
         if check == "null_check":
@@ -63,10 +68,9 @@ def validate_data(df: DataFrame, validation_rules: Mapping[str, Mapping]) -> tup
             k = row[f"rg{i}"]
             rows.append((col, check, k == 0, k, None, float(arg[0]), float(arg[1]), None))
         else:
-            k = row[f"av{i}"]
-            vals = list(row[f"ai{i}"])
-            if row[f"an{i}"]:
-                vals.append(None)
+            k, vals = 0, []
+            if i in listed:
+                k, vals = listed[i]["n"], listed[i]["values"] + [None] * listed[i]["nulls"]
             rows.append((col, check, k == 0, k, None, None, None, vals))
     return df, spark.createDataFrame(rows, REPORT_SCHEMA)
 

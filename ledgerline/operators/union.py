@@ -12,6 +12,9 @@ from ledgerline.operators.clean import q
 
 _NUMERIC_RANK = [T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType]
 
+# Decimal digits that hold every value of a whole-number type.
+_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+
 
 def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
     if a == b:
@@ -20,6 +23,9 @@ def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
     rb = next((i for i, t in enumerate(_NUMERIC_RANK) if isinstance(b, t)), None)
     if ra is not None and rb is not None:
         return _NUMERIC_RANK[max(ra, rb)]()
+    if {type(a), type(b)} & {T.FloatType, T.DoubleType} and {type(a), type(b)} & {T.DecimalType}:
+        return T.DoubleType()
+    a, b = (T.DecimalType(_DIGITS[type(t)], 0) if type(t) in _DIGITS and isinstance(other, T.DecimalType) else t for t, other in ((a, b), (b, a)))
     if isinstance(a, T.DecimalType) and isinstance(b, T.DecimalType):
         scale = max(a.scale, b.scale)
         digits = max(a.precision - a.scale, b.precision - b.scale)

@@ -100,9 +100,10 @@ def run_load_job(spark: SparkSession, warehouse: Warehouse, job_name: str, sourc
                  transform, table: str, strategy: str, runlog: RunLog,
                  keys: list[str] | None = None) -> DataFrame:
     """Extract -> transform -> load with logged row counts. Returns the loaded rows."""
-    src, extracted = _observed(source, "extract")
+    rows_in = source.count()
+    runlog.add(job_name, "extract", "success", rows_in, rows_extracted=rows_in)
     try:
-        out = transform(src)
+        out = transform(source)
     except Exception as exc:
         runlog.add(job_name, "transform", "error", error=str(exc))
         raise
@@ -116,9 +117,7 @@ def run_load_job(spark: SparkSession, warehouse: Warehouse, job_name: str, sourc
     except Exception as exc:
         runlog.add(job_name, "load", "error", table_name=table, operation=strategy, error=str(exc))
         raise
-    rows_in = extracted.get["rows"]
     rows_out = written.get["rows"]
-    runlog.add(job_name, "extract", "success", rows_in, rows_extracted=rows_in)
     runlog.add(job_name, "transform", "success", rows_out, rows_in=rows_in, rows_out=rows_out)
     runlog.add(job_name, "load", "success", rows_out, table_name=table, operation=strategy,
                rows_loaded=rows_out, table=table)

@@ -9,6 +9,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import ntz_lit
 from ledgerline.plans import etl
@@ -82,33 +83,52 @@ def load_jobs(spark: SparkSession, warehouse: Warehouse, tables_dir: str, upsert
     ]
 
 
+STEP_TABLE = "analytics.refresh_steps"
+
+
 def warehouse_refresh(spark: SparkSession, warehouse: Warehouse, tables_dir: str,
-                      as_of=_dt.date(2025, 1, 1)) -> DataFrame:
+                      as_of=_dt.date(2025, 1, 1), run_id: str | None = None) -> DataFrame:
     """Create tables, load users, products and sales, refresh the marts, run the gate.
 
-    Products and sales are upserted, so a daily rerun does not repeat keys.
-    Returns one row per step with its status.
+    Each finished step is saved under `run_id`. Running the same id again after a stop continues
+    with the first step that is not finished. A step that fails raises, and so does the gate.
+    Products and sales are upserted, so a daily rerun does not repeat keys. Returns one row per
+    step with its status.
     """
-    steps = []
-    warehouse_init(spark, warehouse)
-    steps.append(("warehouse_init", "success", None))
-    row, results = multi_job_run(spark, warehouse, load_jobs(spark, warehouse, tables_dir, upsert_products=True),
-                                 "warehouse_refresh")
-    status = row.first()["status"]
-    steps.append(("load", status, json.dumps(results)))
-    if status != "success":
-        return spark.createDataFrame(steps, "step string, status string, details string")
-    users = warehouse.read(etl.USERS_TABLE)
-    products = warehouse.read(etl.PRODUCTS_TABLE)
-    sales = warehouse.read(etl.SALES_TABLE)
-    marts = mart_refresh(spark, warehouse, users, products, sales, as_of)
-    steps.append(("mart_refresh", "success", json.dumps({r["mart"]: r["rows_after"] for r in marts.collect()})))
-    try:
-        quality_gate(warehouse, users, products, sales)
-        steps.append(("quality_gate", "success", None))
-    except QualityGateError as exc:
-        steps.append(("quality_gate", "failed", str(exc)))
-    return spark.createDataFrame(steps, "step string, status string, details string")
+    run_id = run_id or uuid.uuid4().hex
+    schema = "run_id string, step string, status string, details string"
+    saved = lambda: warehouse.read(STEP_TABLE).where(F.col("run_id") == run_id)
+    save = lambda *row: warehouse.append(spark.createDataFrame([(run_id, *row)], schema), STEP_TABLE)
+    done = {r["step"] for r in saved().where("status = 'success'").collect()} if warehouse.exists(STEP_TABLE) else set()
+
+    def step(name, work):
+        def run(*args):
+            if name not in done:
+                found = work(*args)
+                save(name, "success", found if isinstance(found, str) else None)
+        return run
+
+    def marts():
+        tables = [warehouse.read(t) for t in (etl.USERS_TABLE, etl.PRODUCTS_TABLE, etl.SALES_TABLE)]
+        return json.dumps({r["mart"]: r["rows_after"] for r in mart_refresh(spark, warehouse, *tables, as_of).collect()})
+
+    def gate():
+        try:
+            quality_gate(warehouse, *[warehouse.read(t) for t in (etl.USERS_TABLE, etl.PRODUCTS_TABLE, etl.SALES_TABLE)])
+        except QualityGateError as exc:
+            save("quality_gate", "failed", str(exc))
+            raise
+
+    step("warehouse_init", lambda: warehouse_init(spark, warehouse))()
+    jobs = load_jobs(spark, warehouse, tables_dir, upsert_products=True)
+    pending = [(name, step(name, job)) for name, job in jobs if name not in done]
+    if pending:
+        row, results = multi_job_run(spark, warehouse, pending, "warehouse_refresh")
+        if not all(results.values()):
+            raise RuntimeError(f"warehouse refresh stopped: {row.first()['error_message']}")
+    step("mart_refresh", marts)()
+    step("quality_gate", gate)()
+    return saved().drop("run_id")
 
 
 def run_multi_job_run(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
@@ -118,4 +138,10 @@ def run_multi_job_run(spark: SparkSession, tables_dir: str, warehouse_root: str
 
 
 def run_warehouse_refresh(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    return warehouse_refresh(spark, _warehouse(spark, warehouse_root), tables_dir)
+    """The steps of one refresh. Data that fails the quality gate is reported as its failed step."""
+    wh = _warehouse(spark, warehouse_root)
+    try:
+        return warehouse_refresh(spark, wh, tables_dir)
+    except QualityGateError as exc:
+        log.error("%s", exc)
+        return wh.read(STEP_TABLE).drop("run_id")
