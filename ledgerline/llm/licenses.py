@@ -38,7 +38,7 @@ BINDING = {"or": 1, "and": 2, "with": 3}
 
 #: How freely a text may be reused: 1 on notice alone, lower the more conditions apply.
 FREEDOM = {"mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "public-domain": 1.0, "cc0": 1.0, "cc-by": 0.9,
-           "mpl": 0.6, "lgpl": 0.5, "gpl": 0.3, "agpl": 0.2, "reserved": 0.0}
+           "cc-by-sa": 0.5, "cc-by-nc": 0.2, "cc-by-nc-sa": 0.2, "cc-by-nd": 0.1, "cc-by-nc-nd": 0.1, "mpl": 0.6, "lgpl": 0.5, "gpl": 0.3, "agpl": 0.2, "reserved": 0.0}
 
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -47,7 +47,7 @@ WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97
 def family(name: str) -> str:
     """Licence family of an SPDX id: apache for Apache-2.0, gpl for GPL-3.0-or-later."""
     name = name.lower()
-    return next((f for f in sorted(FREEDOM, key=len, reverse=True) if name.startswith(f)), name)
+    return next((f for f in sorted(FREEDOM, key=len, reverse=True) if f"{name}-".startswith(f"{f}-")), name)
 
 
 def evaluate(expression: str) -> tuple[float, set[str]]:

@@ -20,10 +20,12 @@ from ledgerline.runtime import ship_package
 from ledgerline.sources.tables import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-#: `login` is a url with a user name before its host, `account` the number after a cue such as "iban".
-KINDS = (*BASE_KINDS, "login", "account")
+#: `login` is a url with a user name before its host, `account` the number after a cue such as "iban",
+#: `secret` the value given to a name such as "password".
+KINDS = (*BASE_KINDS, "login", "account", "secret")
 
 CUES = ("iban", "ssn", "passport", "account no", "account number", "konto", "tax id", "customer id")
+SECRET_CUES = ("password", "passwd", "token", "secret", "api key", "api_key", "apikey")
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -32,7 +34,11 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 USER = re.compile(r"[^\s/?#@]+@[^\s/?#@]+")
-NUMBER = re.compile(r"[ :#.]{1,3}((?:[A-Z]{2})?[0-9](?:[ -]?[0-9A-Z]){5,33})(?![0-9A-Za-z])")
+CUE_END = re.compile(r"[ :#.]{1,3}")
+NUMBER = re.compile(r"(?:[0-9](?:[ -]?[0-9]){5,17}|[A-Z]{1,2}[0-9]{6,12})(?![0-9A-Za-z])")
+IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?: ?[0-9A-Za-z]){11,30}")
+SECRET = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}["']?([^\s"'<>]{8,})""")
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def luhn(digits: str) -> bool:
@@ -44,7 +50,7 @@ def automaton():
     import ahocorasick
 
     found = ahocorasick.Automaton()
-    for word in ("@", "://", *CUES, *(c.upper() for c in CUES), *(c.capitalize() for c in CUES)):
+    for word in ("@", "://", *CUES, *SECRET_CUES):
         found.add_word(word, word)
     found.make_automaton()
     return found
@@ -59,21 +65,42 @@ def email_at(text: str, at: int, after: int) -> tuple[int, int] | None:
     return (start, domain.end()) if start < at and domain else None
 
 
+def account_at(text: str, at: int) -> tuple[int, int] | None:
+    """The number after a cue: an IBAN whose check digits are right, else digits or a short code."""
+    if not (gap := CUE_END.match(text, at)):
+        return None
+    start = gap.end()
+    if iban := IBAN.match(text, start):
+        # Words may follow, so the longest valid end counts.
+        for end in range(iban.end(), start + 14, -1):
+            if text[end - 1] != " " and not text[end:end + 1].isalnum():
+                code = text[start:end].replace(" ", "")
+                if len(code) >= 15 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+                    return start, end
+    number = NUMBER.match(text, start)
+    return number.span() if number else None
+
+
 def find_spans(text: str, anchors) -> dict[str, list[tuple[int, int]]]:
     """Spans per kind, in text order. Spans of one kind never overlap."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     mail_end = 0
-    for end, word in anchors.iter(text):
+    for end, word in anchors.iter(text.translate(LOWER)):
         if word == "@":
             if span := email_at(text, end, mail_end):
                 found["email"].append(span)
                 mail_end = span[1]
-        elif word == "://":
-            if user := USER.match(text, end + 1):
-                found["login"].append(user.span())
-        elif number := NUMBER.match(text, end + 1):
-            if not found["account"] or number.start(1) >= found["account"][-1][1]:
-                found["account"].append(number.span(1))
+            continue
+        if word == "://":
+            match = USER.match(text, end + 1)
+            kind, span = "login", match and match.span()
+        elif word in SECRET_CUES:
+            match = SECRET.match(text, end + 1)
+            kind, span = "secret", match and match.span(1)
+        else:
+            kind, span = "account", account_at(text, end + 1)
+        if span and (not found[kind] or span[0] >= found[kind][-1][1]):
+            found[kind].append(span)
     for m in IP.finditer(text):
         parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
         if all(len(part) <= 3 and int(part) <= 255 for part in parts):

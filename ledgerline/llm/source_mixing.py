@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from ledgerline.llm.common import cut_lineage, source_key, spaced_words
+from ledgerline.llm.common import broadcast_small, cut_lineage, source_key, spaced_words
 from ledgerline.sources.tables import read_table
 
 KEYS = ["no_source", "source_key"]
@@ -138,10 +138,13 @@ def copies() -> Column:
 
 
 def plan_mix(rows: DataFrame, weights: list[float], share: float, max_epochs: float) -> DataFrame:
-    """The cuts of `selection_cuts`, for sources weighted in turn."""
+    """The cuts of `selection_cuts`, for sources weighted in turn.
+
+    It holds a row per source and is broadcast while these are few, so that no text moves to its source.
+    """
     totals = rows.groupBy(*KEYS).agg(F.sum("size").alias("source_size"))
     targets = cut_lineage(fill_targets(cycled_weights(totals, weights), share, max_epochs))
-    return cut_lineage(selection_cuts(rows, targets))
+    return broadcast_small(cut_lineage(selection_cuts(rows, targets)), most_rows=10_000)
 
 
 def mix_documents(docs: DataFrame, weights: list[float], share: float = 1.5, max_epochs: float = 2, seed: int = 17) -> DataFrame:

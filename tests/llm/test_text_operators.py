@@ -330,3 +330,22 @@ def test_a_repeat_that_overlaps_its_first_copy_stays(spark):
     six, twelve = " ".join([sentence] * 6), " ".join([sentence] * 12)
     assert [text for text, _ in cleaned(spark, six)] == [six]
     assert [text.split() for text, _ in cleaned(spark, twelve, six)] == [(sentence + " ").split() * 5, []]
+
+
+def test_account_numbers_end_with_their_format():
+    # Numbers and secrets are made up for the test; the IBAN is the usual documentation example.
+    anchors = pii.automaton()
+    spans = lambda text, kind: [text[a:b] for a, b in pii.find_spans(text, anchors)[kind]]
+    assert spans("account no 12345678 PLEASE CALL ME NOW", "account") == ["12345678"]
+    assert spans("Account No: 12345678, aCCount number 99-88 77 66.", "account") == ["12345678", "99-88 77 66"]
+    assert spans("IBAN DE89 3704 0044 0532 0130 00 PLEASE PAY", "account") == ["DE89 3704 0044 0532 0130 00"]
+    assert spans("iban DE88370400440532013000 no", "account") == [] and spans("passport C1234567x", "account") == []
+    assert spans('API_KEY = "abcdef0123456789", token: short', "secret") == ["abcdef0123456789"]
+    assert spans("x" * 50_000 + " Konto 123456 " + "9" * 50_000, "account") == ["123456"]
+
+
+@pytest.mark.parametrize("name, family, freedom", [
+    ("CC-BY-NC-ND-4.0", "cc-by-nc-nd", 0.1), ("CC-BY-4.0", "cc-by", 0.9), ("CC-BY-SA-3.0", "cc-by-sa", 0.5), ("MITRE", "mitre", 0.0),
+    ("MIT", "mit", 1.0), ("MIT-0", "mit", 1.0), ("GPL-3.0-or-later", "gpl", 0.3), ("Apache-2.0", "apache", 1.0)])
+def test_licence_families_are_whole_identifiers(name, family, freedom):
+    assert licenses.evaluate(name) == (freedom, {family})
