@@ -23,7 +23,7 @@ from ledgerline.operators.clean import q
 from ledgerline.plans.api import ORDER_SCHEMA
 from ledgerline.plans.runlog import RunLog
 from ledgerline.plans.transform_chain import transform_data
-from ledgerline.runtime import now_ntz
+from ledgerline.runtime import now_ntz, path_exists
 from ledgerline.sinks.warehouse import Warehouse
 from ledgerline.sources.csv_records import cell_counts, column_type, csv_records
 from ledgerline.sources.files import snake_case_column
@@ -89,11 +89,14 @@ def configured_run(spark: SparkSession, warehouse: Warehouse, root: str, respons
                    run_ts: _dt.datetime | None = None) -> DataFrame:
     """Run the jobs in order; one row per job and source with rows_extracted and rows_loaded.
 
-    Sources without rows are listed too. Files that are empty, hold only a header or are cut short go to
+    Sources without rows are listed too; a job whose folder does not exist leaves its table alone. Files that are empty, hold only a header or are cut short go to
     `analytics.source_problems`, the steps of the run to `analytics.job_steps`.
     """
     run_ts, runlog = run_ts or now_ntz(), RunLog(uuid.uuid4().hex)
     for name, job in jobs.items():
+        if "csv" in job and not path_exists(spark, root.rstrip("/") + job["csv"]):
+            runlog.add(name, "extract", "success", 0, note="no such folder")
+            continue
         if "csv" in job:
             sources, rows = csv_rows(spark, root.rstrip("/") + job["csv"], job.get("rename", {}))
         else:
@@ -111,6 +114,8 @@ def configured_run(spark: SparkSession, warehouse: Warehouse, root: str, respons
         runlog.add(name, "transform", "success", kept or 0)
         runlog.add(name, "load", "success", kept or 0, job["table"], job["load"])
     warehouse.append(runlog.to_df(spark), "analytics.job_steps")
+    if not warehouse.exists(f"analytics.run_{runlog.run_id}"):
+        return spark.createDataFrame([], "job string, source string, rows_extracted bigint, rows_loaded bigint")
     accounts = warehouse.read(f"analytics.run_{runlog.run_id}")
     warehouse.append(accounts.where("problem is not null").select(F.lit(runlog.run_id).alias("run_id"), "job", "source", "problem"), "analytics.source_problems")
     return accounts.drop("problem")

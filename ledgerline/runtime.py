@@ -78,6 +78,11 @@ def hadoop_fs(spark: SparkSession, uri: str):
     return fs, jvm.org.apache.hadoop.fs.Path
 
 
+def path_exists(spark: SparkSession, uri: str) -> bool:
+    fs, Path = hadoop_fs(spark, uri)
+    return bool(fs.exists(Path(uri)))
+
+
 def remove_own(spark: SparkSession, uri: str) -> None:
     """Delete a folder this run created (staging output only)."""
     fs, Path = hadoop_fs(spark, uri)
