@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from ledgerline.llm.common import cut_lineage
+from ledgerline.llm.common import broadcast_small, cut_lineage
 from ledgerline.runtime import ship_package
 from ledgerline.sources.tables import read_table
 
@@ -113,7 +113,8 @@ def dedup_lines(docs: DataFrame, min_words: int = 50, key: str = "doc_id", text:
 
     A document whose lines all repeat keeps an empty text; so does a null text.
     """
-    runs = repeated_runs(docs, min_words, key, text).select(F.col(key).alias("run_key"), "runs")
+    # Few documents hold repeats, so the texts stay where they are unless the spans are too many to broadcast.
+    runs = broadcast_small(cut_lineage(repeated_runs(docs, min_words, key, text).select(F.col(key).alias("run_key"), "runs")), most_rows=1_000_000)
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("body"), F.col(key).alias("own_key"))
     body, spans = F.col("body"), F.col("runs")
     line = lambda at: F.regexp_count(F.substring(body, F.lit(1), at), F.lit("\n"))
