@@ -16,6 +16,7 @@ from ledgerline.operators.aggregate import histogram, ranked, value_counts
 from ledgerline.operators.clean import clean_data
 from ledgerline.plans.etl import _warehouse
 from ledgerline.plans.marts import col_or_null
+from ledgerline.runtime import written_once
 from ledgerline.sinks.warehouse import Warehouse
 from ledgerline.plans.reference_sql import CLEAN_PRODUCTS, CLEAN_PURCHASES, CLEAN_USERS
 from ledgerline.sources.tables import read_table
@@ -135,32 +136,31 @@ def dashboard_refresh(spark: SparkSession, warehouse: Warehouse, shop_users: Dat
                       shop_products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Clean the three tables once, then write every figure to `analytics.dashboard_*`.
 
-    Cleaning stages the distinct rows to the shared scratch area, so all twelve
-    figures read them instead of repeating the dedup shuffles. Returns one row per
-    figure.
+    All twelve figures read the cleaned rows from the shared scratch area, where they are removed
+    at the end. Returns one row per figure.
     """
     with ThreadPoolExecutor(max_workers=3) as pool:
-        users, products, sales = [f.result() for f in [pool.submit(clean_data, t)
-                                                       for t in (shop_users, shop_products, purchases)]]
-    figures = {
-        "kpis": dashboard_kpis(users, products, sales),
-        "daily_revenue": daily_revenue(sales),
-        "top_products": top_products(sales),
-        "recent_sales": recent_sales(sales),
-        "age_bands": age_bands(users),
-        "age_histogram": histogram(users, "age", 8),
-        "price_histogram": histogram(products, "price", 10),
-        "payment_method_counts": value_counts(sales, "payment_method"),
-        "user_location_counts": value_counts(users, "location"),
-        "category_share": category_share(products),
-        "store_revenue": store_revenue(sales),
-        "store_avg_order": store_avg_order(sales),
-    }
-    rows = []
-    for name, frame in figures.items():
-        table = f"analytics.dashboard_{name}"
-        warehouse.replace(frame, table)
-        rows.append((name, table, warehouse.row_count(table)))
+        cleaned_tables = list(pool.map(clean_data, (shop_users, shop_products, purchases)))
+    with written_once(spark, *cleaned_tables) as (users, products, sales):
+        figures = {
+            "kpis": dashboard_kpis(users, products, sales),
+            "daily_revenue": daily_revenue(sales),
+            "top_products": top_products(sales),
+            "recent_sales": recent_sales(sales),
+            "age_bands": age_bands(users),
+            "age_histogram": histogram(users, "age", 8),
+            "price_histogram": histogram(products, "price", 10),
+            "payment_method_counts": value_counts(sales, "payment_method"),
+            "user_location_counts": value_counts(users, "location"),
+            "category_share": category_share(products),
+            "store_revenue": store_revenue(sales),
+            "store_avg_order": store_avg_order(sales),
+        }
+        rows = []
+        for name, frame in figures.items():
+            table = f"analytics.dashboard_{name}"
+            warehouse.replace(frame, table)
+            rows.append((name, table, warehouse.row_count(table)))
     return spark.createDataFrame(rows, "figure string, table_name string, rows bigint")
 
 

@@ -18,6 +18,7 @@ from ledgerline.functions.columns import (
 )
 from ledgerline.operators.aggregate import top_value_per_group
 from ledgerline.plans.etl import _warehouse, transform_products, transform_sales, transform_users
+from ledgerline.runtime import written_once
 from ledgerline.sinks.warehouse import Warehouse
 from ledgerline.plans.reference_sql import LOADED_PRODUCTS, LOADED_SALES, LOADED_USERS, half_up_average
 from ledgerline.sources.tables import read_table
@@ -187,8 +188,8 @@ def run_daily_sales_analytics(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_mart_refresh(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    users, products, sales = cleaned_inputs(spark, tables_dir)
-    return mart_refresh(spark, _warehouse(spark, warehouse_root), users, products, sales)
+    with written_once(spark, *cleaned_inputs(spark, tables_dir)) as (users, products, sales):
+        return mart_refresh(spark, _warehouse(spark, warehouse_root), users, products, sales)
 
 
 # ---- reference SQL -------------------------------------------------------------

@@ -6,6 +6,8 @@ import datetime as _dt
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +72,18 @@ def stage(df: DataFrame, spark: SparkSession, label: str = "stage") -> DataFrame
     return spark.read.parquet(path)
 
 
+@contextmanager
+def written_once(spark: SparkSession, *frames: DataFrame) -> Iterator[list[DataFrame]]:
+    """Frames that several jobs read, written to the shared scratch area and removed at the end."""
+    root = scratch_root(spark, "shared")
+    try:
+        for i, frame in enumerate(frames):
+            frame.write.parquet(f"{root}/{i}")
+        yield [spark.read.schema(frame.schema).parquet(f"{root}/{i}") for i, frame in enumerate(frames)]
+    finally:
+        remove_own(spark, root)
+
+
 def hadoop_fs(spark: SparkSession, uri: str):
     """The Hadoop file system that serves a URI, with a Path factory."""
     jvm = spark._jvm

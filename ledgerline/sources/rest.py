@@ -2,8 +2,7 @@
 
 A table of requests (one row each) is fetched with `mapInPandas`, so the work is
 spread over tasks; `max_partitions` caps the parallelism to respect an API's rate
-limits. The transport is injectable: the default speaks HTTP with urllib, and a
-replaying transport serves recorded responses.
+limits. The transport can be replaced; the default speaks HTTP with urllib.
 """
 
 from __future__ import annotations
@@ -107,49 +106,6 @@ def rest_fetch(requests: DataFrame, transport: Transport | None = None, token: s
     return cols.mapInPandas(run, FETCH_SCHEMA)
 
 
-class ReplayTransport:
-    """Serves recorded responses per URL and parameters, attempt by attempt.
-
-    Meant to run inside one task over the recorded attempts of one request.
-    """
-
-    def __init__(self, recorded: dict[tuple[str, str], list[tuple[int, str, str]]]):
-        self.recorded = {k: list(v) for k, v in recorded.items()}
-
-    def __call__(self, url, params, headers, timeout):
-        key = (url, json.dumps(params, sort_keys=True))
-        queue = self.recorded.get(key)
-        if not queue:
-            raise ConnectionError(f"no recorded response left for {url}")
-        return queue.pop(0)
-
-
-def replay_fetch(recorded: DataFrame, token: str | None = None, retries: int = 3) -> DataFrame:
-    """Run the retry loop over recorded attempts, one request per group.
-
-    `recorded` has run_id, endpoint, params, page, attempt, status, content_type,
-    body. Each request's attempts are few, so a group is small.
-    """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("attempt")
-        first = pdf.iloc[0]
-        params = json.loads(first["params"]) if first["params"] else {}
-        key = (first["endpoint"], json.dumps(params, sort_keys=True))
-        transport = ReplayTransport({key: [(int(r.status), r.content_type, r.body) for r in pdf.itertuples()]})
-        attempts, status, ctype, body, error = fetch_with_retries(
-            transport, first["endpoint"], params, token, retries=retries, sleep=lambda _s: None)
-        page = first["page"]
-        return pd.DataFrame([(first["run_id"], first["endpoint"], None if pd.isna(page) else int(page),
-                              attempts, status, ctype, body, error)],
-                            columns=FETCH_SCHEMA.fieldNames()).astype(
-            {"page": "Int32", "attempts": "Int32", "status": "Int32"})
-
-    ship_package(recorded.sparkSession)
-    grouped = recorded.select(F.col("run_id").alias("request_id"), "run_id", "endpoint", "params",
-                              F.col("page").cast("int"), "attempt", "status", "content_type", "body")
-    return grouped.groupBy("run_id", "page").applyInPandas(run, FETCH_SCHEMA)
-
-
 PAGE_SCHEMA = T.StructType([
     T.StructField("endpoint", T.StringType()),
     T.StructField("page", T.IntegerType()),
