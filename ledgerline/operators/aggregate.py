@@ -23,11 +23,16 @@ def top_value_per_group(counts: DataFrame, key: str, value: str, count: str = "n
     return counts.groupBy(key).agg(F.min_by(F.col(value), order).alias(value))
 
 
-def _agg_expr(column: str, func) -> Column:
+def _agg_expr(column: str, func, order_by: Sequence[str] = ()) -> Column:
     c = q(column)
     if callable(func):
         return func(c)
     name = str(func)
+    if name in ("first", "last"):
+        if not order_by:
+            raise ValueError(f"{name!r} needs order_by, since rows have no order of their own")
+        pick = F.min_by if name == "first" else F.max_by
+        return pick(c, F.when(c.isNotNull(), F.struct(*[q(o) for o in order_by])))
     table: dict[str, Callable[[], Column]] = {
         "sum": lambda: F.coalesce(F.sum(c), F.lit(0)),
         "mean": lambda: F.try_divide(F.sum(c), F.count(c)).cast("double"),
@@ -51,14 +56,17 @@ def _agg_expr(column: str, func) -> Column:
 
 
 def aggregate_data(df: DataFrame, group_by: Sequence[str] | str,
-                   aggregations: Mapping[str, Sequence | str | Callable]) -> DataFrame:
+                   aggregations: Mapping[str, Sequence | str | Callable],
+                   order_by: Sequence[str] | str = ()) -> DataFrame:
     """Group by keys and apply functions per column; outputs `{column}_{function}`.
 
     Rows with a null key are dropped. A single function name counts as a
-    one-item list. The result is ordered by the keys.
+    one-item list. `first` and `last` give the first and last value that is not null
+    in the order of the `order_by` columns. The result is ordered by the keys.
     """
     keys = [group_by] if isinstance(group_by, str) else list(group_by)
-    missing = [c for c in list(keys) + list(aggregations) if c not in df.columns]
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    missing = [c for c in keys + list(aggregations) + order if c not in df.columns]
     if missing:
         raise KeyError(f"columns not found: {missing}")
     exprs = []
@@ -67,7 +75,7 @@ def aggregate_data(df: DataFrame, group_by: Sequence[str] | str,
             funcs = [funcs]
         for func in funcs:
             label = func if isinstance(func, str) else getattr(func, "__name__", "custom")
-            exprs.append(_agg_expr(column, func).alias(f"{column}_{label}"))
+            exprs.append(_agg_expr(column, func, order).alias(f"{column}_{label}"))
     kept = df.dropna(subset=keys)
     return kept.groupBy(*[q(k) for k in keys]).agg(*exprs).orderBy(*[q(k) for k in keys])
 

@@ -81,14 +81,18 @@ def complete_sales(purchases: DataFrame, columns: list[str] | None = None) -> Da
     return df.where(F.col("total_amount") >= 0) if "total_amount" in df.columns else df
 
 
+def latest_sales(complete: DataFrame) -> DataFrame:
+    """The version of each sale that counts."""
+    return latest_per_key(complete, "sale_id", _present(complete, [(c, "desc") for c in SALES_ORDER]))
+
+
 def transform_sales(purchases: DataFrame) -> DataFrame:
     """Clean sales, drop negative amounts, keep the latest extraction of each sale.
 
     Ties on extraction time go to the larger total_amount, then the larger
     source_file. Orphan user and product ids are kept.
     """
-    df = complete_sales(purchases)
-    return latest_per_key(df, "sale_id", _present(df, [(c, "desc") for c in SALES_ORDER]))
+    return latest_sales(complete_sales(purchases))
 
 
 def _observed(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
