@@ -29,6 +29,7 @@ CASES = [
     (purchases.run_first_last_purchase, purchases.FIRST_LAST_PURCHASE_SQL),
     (purchases.run_revenue_restatements, purchases.REVENUE_RESTATEMENTS_SQL),
     (purchases.run_sales_load_reconciliation, purchases.SALES_LOAD_RECONCILIATION_SQL),
+    (purchases.run_product_returns, purchases.PRODUCT_RETURNS_SQL),
     (transforms.run_filter_in_list, transforms.FILTER_IN_LIST_SQL),
     (transforms.run_filter_not_in_list, transforms.FILTER_NOT_IN_LIST_SQL),
     (transforms.run_filter_equals, transforms.FILTER_EQUALS_SQL),
