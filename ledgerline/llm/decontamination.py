@@ -106,11 +106,11 @@ def is_contaminated() -> Column:
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The clean documents, with their own columns."""
-    found = contamination(docs, benchmark, **options).where(is_contaminated()).select(
+    found = contamination(docs, benchmark, window, key, text).where(is_contaminated()).select(
         F.col("key").alias("bad_key"), F.col("text_hash").alias("bad_hash"))
-    match = F.xxhash64(docs["text"]).eqNullSafe(F.col("bad_hash")) & docs["doc_id"].eqNullSafe(F.col("bad_key"))
+    match = F.xxhash64(docs[text]).eqNullSafe(F.col("bad_hash")) & docs[key].eqNullSafe(F.col("bad_key"))
     return docs.join(found, match, "left_anti")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from ledgerline.llm.common import cut_lineage, spaced_words
+from ledgerline.llm.common import broadcast_small, cut_lineage, spaced_words
 from ledgerline.sources.tables import read_table
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks"]
@@ -115,14 +115,17 @@ def calibrate(measured: DataFrame, labels: DataFrame, stratum: str = "lang", key
     `measured` comes from `measure`, its rows holding `key` and `stratum`. Cutoffs are tested
     from the most lenient down, which needs no correction. The doubt is split evenly over the
     strata whose good labels could certify a cutoff at all, so it holds for all of them together.
-    Labels without a document, or without a verdict, are left out.
+    Labels without a document, or without a verdict, are left out. Each labelled key counts once, whatever
+    rows repeat it: with its worst text, and as good only if all its labels say so.
     """
     doubt = 1 - confidence
     marks = labels.where(F.col(key).isNotNull() & F.col(good).isNotNull()).select(
         F.col(key).alias("label_key"), (F.col(good) == 1).alias("good"))
     known = measured.select(F.col(f"row.{key}").alias("label_key"), F.coalesce(
         F.col(f"row.{stratum}").cast("string"), F.lit("")).alias("stratum"), excess().alias("level"))
-    levels = known.join(marks, "label_key").groupBy("stratum", "level").agg(
+    each = known.join(marks, "label_key").groupBy("label_key").agg(
+        F.min("stratum").alias("stratum"), F.max("level").alias("level"), F.bool_and("good").alias("good"))
+    levels = each.groupBy("stratum", "level").agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     above = W.partitionBy("stratum").orderBy(F.desc("level")).rowsBetween(W.unboundedPreceding, -1)
     tests = levels.select(
@@ -149,9 +152,12 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The documents that pass, with their own columns. Empty tables give empty results."""
-    sizes = cut_lineage(measure(docs).withColumn("row", F.struct("row.doc_id", "row.lang")))
-    cutoffs = cut_lineage(calibrate(sizes, labels, **options))
+    """The documents that pass, with their own columns. Empty tables give empty results.
+
+    Labelled documents are measured first, for the cutoffs, and then each document once.
+    """
+    labelled = broadcast_small(cut_lineage(labels.select("doc_id").distinct()))
+    cutoffs = cut_lineage(calibrate(measure(docs.join(labelled, "doc_id", "left_semi")), labels, **options))
     return judge(measure(docs), cutoffs).where("kept").select("row.*")
 
 

@@ -295,6 +295,23 @@ def test_a_hundred_good_labels_certify_the_rules(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, lang, text in docs if text == clean or lang == "fr"}
 
 
+def test_repeated_rows_count_as_one_label(spark):
+    # Made-up texts: 40 good documents are too few to certify a cutoff, however often their rows repeat.
+    clean = " ".join(f"word{i}" for i in range(80))
+    docs = [(i, "en", clean if i < 40 else clean.upper()) for i in range(50)] * 3
+    labels = [(i, int(i < 40)) for i in range(50)] * 2
+    kept = quality_rules.keep_good(spark.createDataFrame(docs, "doc_id int, lang string, text string"), spark.createDataFrame(labels, "doc_id int, quality int"))
+    assert kept.count() == len(docs)
+
+
+def test_contaminated_documents_go_whatever_their_columns_are_called(spark):
+    # Made-up texts.
+    item = " ".join(f"w{i}" for i in range(15))
+    docs = spark.createDataFrame([(1, f"so {item} ends"), (2, "clean"), (3, None)], "id int, body string")
+    kept = decontamination.drop_contaminated(docs, spark.createDataFrame([(7, item)], "item_id int, text string"), key="id", text="body")
+    assert sorted(r["id"] for r in kept.collect()) == [2, 3]
+
+
 def test_quality_model_tells_classes_apart(spark):
     docs = [(i, ("river stone wandering through quiet valleys " + str(i) + " ") * (i % 5 + 3) if i % 2 else "BUY!! NOW!! $$$ ### " * (i % 7 + 2)) for i in range(400)]
     scored = quality_model.described(spark.createDataFrame(docs, "doc_id long, text string"))
