@@ -14,7 +14,7 @@ from ledgerline.llm.jaccard_join import drop_near_copies
 from ledgerline.llm.quality_rules import keep_good
 from ledgerline.llm.sharding import shard_documents
 from ledgerline.llm.source_mixing import mix_documents
-from ledgerline.runtime import stage
+from ledgerline.runtime import remove_own, scratch_root
 from ledgerline.sources.tables import read_table
 
 
@@ -53,8 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table."""
-    docs = read_table(spark, tables_dir, "documents")
+    """All stages over the documents table. A stage's files go once the next stage is written."""
+    docs, before = read_table(spark, tables_dir, "documents"), None
     for name, function in STAGES:
-        docs = stage(function(spark, docs, tables_dir), spark, name)
+        root = scratch_root(spark, name)
+        function(spark, docs, tables_dir).write.parquet(f"{root}/data")
+        docs = spark.read.parquet(f"{root}/data")
+        if before:
+            remove_own(spark, before)
+        before = root
     return docs
