@@ -158,7 +158,8 @@ def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """
     labelled = broadcast_small(cut_lineage(labels.select("doc_id").distinct()))
     cutoffs = cut_lineage(calibrate(measure(docs.join(labelled, "doc_id", "left_semi")), labels, **options))
-    return judge(measure(docs), cutoffs).where("kept").select("row.*")
+    # Broadcast, so that texts are not shuffled by stratum, where one language may hold most of them.
+    return judge(measure(docs), broadcast_small(cutoffs)).where("kept").select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

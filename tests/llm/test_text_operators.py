@@ -302,6 +302,7 @@ def test_repeated_rows_count_as_one_label(spark):
     labels = [(i, int(i < 40)) for i in range(50)] * 2
     kept = quality_rules.keep_good(spark.createDataFrame(docs, "doc_id int, lang string, text string"), spark.createDataFrame(labels, "doc_id int, quality int"))
     assert kept.count() == len(docs)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
 def test_contaminated_documents_go_whatever_their_columns_are_called(spark):
