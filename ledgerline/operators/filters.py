@@ -4,15 +4,18 @@
 `{col: {'values': [...]}}` keeps listed values (null matches only if listed);
 `{col: {'not_values': [...]}}` is its complement, so it keeps nulls unless null is listed;
 `{col: value}` keeps rows equal to a scalar (None matches nothing).
+A text column is compared with numbers as numbers; text that is none meets no such condition.
 Absent columns and unknown condition keys are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from numbers import Number
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators.clean import q
 
@@ -52,6 +55,14 @@ def equals(c: Column, value) -> Column:
     return c == F.lit(value)
 
 
+def comparable(df: DataFrame, name: str, *values) -> Column:
+    """The column, read as numbers where it is text and a value to compare it with is a number."""
+    numeric = any(isinstance(v, Number) and not isinstance(v, bool) for v in values)
+    if numeric and isinstance(df.schema[name].dataType, T.StringType):
+        return F.nanvl(q(name).try_cast("double"), F.lit(None))
+    return q(name)
+
+
 def filter_predicate(df: DataFrame, filters: Mapping) -> Column:
     pred = F.lit(True)
     for name, cond in filters.items():
@@ -60,13 +71,13 @@ def filter_predicate(df: DataFrame, filters: Mapping) -> Column:
         c = q(name)
         if isinstance(cond, Mapping):
             if "min" in cond or "max" in cond:
-                pred = pred & in_range(c, cond.get("min"), cond.get("max"))
+                pred = pred & in_range(comparable(df, name, cond.get("min"), cond.get("max")), cond.get("min"), cond.get("max"))
             if "values" in cond:
                 pred = pred & in_list(c, cond["values"])
             if "not_values" in cond:
                 pred = pred & not_in_list(c, cond["not_values"])
         else:
-            pred = pred & equals(c, cond)
+            pred = pred & equals(comparable(df, name, cond), cond)
     return pred
 
 

@@ -70,6 +70,13 @@ def test_one_hot_null_row_all_false(spark):
     assert (last["c_x"], last["c_y"]) == (False, False)
 
 
+def test_numbers_in_a_text_column_are_compared_as_numbers(spark):
+    df = spark.createDataFrame([("9",), ("346.11",), ("-1",), ("-N/A",), (None,)], "v string")
+    assert {r["v"] for r in filter_data(df, {"v": {"min": 0}}).collect()} == {"9", "346.11"}
+    assert {r["v"] for r in filter_data(df, {"v": {"min": -5, "max": 10.5}}).collect()} == {"9", "-1"}
+    assert [r["v"] for r in filter_data(df, {"v": 9}).collect()] == ["9"]
+
+
 @pytest.mark.parametrize("filters, pushed", [({"k": {"values": [1, 2]}}, "In(k"), ({"k": 1}, "EqualTo(k,1)"), ({"k": {"not_values": [1, 2]}}, "Or(IsNull(k),Not(In(k")])
 def test_filters_reach_the_scan(spark, scratch, filters, pushed):
     spark.createDataFrame([(1,), (3,), (None,)], "k int").write.parquet(f"{scratch}/t")
