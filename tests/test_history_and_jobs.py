@@ -59,6 +59,8 @@ def test_spellings_become_the_most_frequent_one(spark):
     out = unify_spellings(df, ["t"])
     assert [r["t"] for r in out.orderBy("i").collect()] == ["Online"] * 3 + ["B c"] * 3 + [None] + ["É x"] * 2
     assert same(unify_spellings(out, ["t"]), out)
+    # The rows stay where they are: only the short list of spellings is sent to them.
+    assert "Exchange hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
 
 
 def test_processed_sales_keep_every_sale(spark, sf0001):
