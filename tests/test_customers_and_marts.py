@@ -142,3 +142,9 @@ def test_updated_marts_equal_a_full_refresh(spark, sf0001, scratch):
         versions = {t: updated.metadata(t)["version"] for t in stored}
         assert mart_updates.update_marts(updated, users, products, extracts, since).count() == 0
         assert {t: updated.metadata(t)["version"] for t in stored} == versions
+
+
+def test_sales_cube_does_not_move_a_copy_of_each_row_per_selection(spark):
+    schema = "user_id string, sale_date date, category string, store_location string, payment_method string, total_amount decimal(10,2)"
+    plan = sales_cube(spark.createDataFrame([], schema))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("Exchange hashpartitioning") == 3
