@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import clean
 from ledgerline.operators.clean import (
-    cast_datetime, cast_types, clean_data, dedup_rows, exact_medians, fill_median, fill_mode, null_counts, snake_case, standardize_columns,
+    cast_datetime, cast_types, clean_data, dedup_rows, dense_columns, exact_medians, fill_median, fill_mode, null_counts, snake_case,
+    standardize_columns,
 )
 
 
@@ -122,3 +123,13 @@ def test_medians_are_exact_without_holding_a_column(spark, monkeypatch):
     df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
     expected = {c: statistics.median([x for x in v if x is not None]) if any(x is not None for x in v) else None for c, v in columns.items()}
     assert exact_medians(df, list(columns)) == expected
+
+
+def test_sparse_columns_are_found_without_telling_all_rows_apart(spark, monkeypatch):
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 10 > 0, F.col("id")).alias("dense"), F.when(F.col("id") % 10 == 0, F.col("id")).alias("sparse"))
+    # Repeats of rows without `dense` would make it sparse if each of them counted.
+    repeated = rows.unionByName(spark.range(100_000).select(F.lit(0).cast("long").alias("id"), F.lit(None).cast("long").alias("dense"), F.lit(0).cast("long").alias("sparse")))
+    half = spark.createDataFrame([(1, None), (1, None), (2, 5)], "a int, b int")
+    assert dense_columns(half, distinct=True) == ["a", "b"] and dense_columns(half) == ["a"]
+    monkeypatch.setattr(clean, "null_counts", None)
+    assert dense_columns(repeated, distinct=True) == ["id", "dense"]
