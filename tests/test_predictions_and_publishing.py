@@ -7,6 +7,8 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from ledgerline.plans.etl import transform_sales, transform_users
 from ledgerline.plans.predictions import recommend_products, repurchase_propensity, run_product_recommendations, run_repurchase_propensity
@@ -56,6 +58,16 @@ def test_later_sales_do_not_change_predictions(spark):
     assert repurchase_propensity(none).count() == recommend_products(none).count() == 0
 
 
+def test_propensity_works_in_a_session_that_has_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    # Invented sales: "a" buys every 20 days, "b" bought twice long ago.
+    rows = [("a", CUTOFF - dt.timedelta(20 * k)) for k in range(1, 12)] + [("b", CUTOFF - dt.timedelta(k)) for k in (200, 210)]
+    chance = dict(map(tuple, repurchase_propensity(spark.createDataFrame(rows, "user_id string, sale_date date")).collect()))
+    assert chance.keys() == {"a", "b"} and 1 >= chance["a"] > 0.5 > chance["b"] >= 0
+
+
 def test_recommendations_hit_nearly_as_often_as_best_sellers(spark, sf001, history):
     known = {r["user_id"] for r in history if r["sale_date"] < CUTOFF}
     best = [p for p, _ in Counter(r["product_id"] for r in history if r["sale_date"] < CUTOFF).most_common(10)]
