@@ -28,8 +28,8 @@ DAILY_TABLE = "processed_data.daily_revenue_live"
 
 
 def clean_batch(df: DataFrame) -> DataFrame:
-    """Exact repeats once, rows with any null dropped, non-negative amounts, best version per sale."""
-    cleaned = drop_null_rows(df.dropDuplicates()).where(F.col("total_amount") >= 0)
+    """Rows with any null dropped, non-negative amounts, best version per sale (so exact repeats once)."""
+    cleaned = drop_null_rows(df).where(F.col("total_amount") >= 0)
     order = [F.col(c).desc_nulls_last() for c in PRECEDENCE]
     return latest_per_key(cleaned, "sale_id", order)
 
