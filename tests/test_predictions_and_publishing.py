@@ -3,6 +3,7 @@
 import datetime as dt
 import hashlib
 import hmac
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -88,6 +89,14 @@ def test_recommendations_stay_within_a_group_of_customers(spark):
     assert len(got) == 10 * sum(sizes) and own >= 0.99 * len(got)
 
 
+def test_recommendations_reach_customers_as_lists(spark, capsys):
+    # Invented sales.
+    rows = [(f"c{c}", f"p{(c + k) % 5}", CUTOFF - dt.timedelta(9)) for c in range(6) for k in range(3)]
+    recommend_products(spark.createDataFrame(rows, "user_id string, product_id string, sale_date date")).explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan and not re.search(r"hashpartitioning\(user_id#\d+, product", plan)
+
+
 def test_returns_are_told_from_wrong_amounts(spark):
     # Invented rows: sale, its return, wrong signs, a corrected version, a return alone, a gift.
     at = dt.datetime(2024, 1, 1)
