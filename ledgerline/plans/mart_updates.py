@@ -83,5 +83,6 @@ def run_mart_delta_refresh(spark: SparkSession, tables_dir: str, since: _dt.date
     users, products = cleaned_inputs(spark, tables_dir, ("users", "products"))
     with written_once(spark, users, products, complete_sales(read_table(spark, tables_dir, "purchases"))) as (users, products, extracts):
         earlier = extracts.where(F.col("extraction_timestamp") < ntz_lit(since))
-        mart_refresh(spark, wh, users, products, latest_sales(earlier))
+        with written_once(spark, latest_sales(earlier)) as (sales,):
+            mart_refresh(spark, wh, users, products, sales)
         return update_marts(wh, users, products, extracts, since)

@@ -144,6 +144,18 @@ def test_updated_marts_equal_a_full_refresh(spark, sf0001, scratch):
         assert {t: updated.metadata(t)["version"] for t in stored} == versions
 
 
+def test_marts_are_filled_from_sales_chosen_once(spark, sf0001, monkeypatch):
+    plans, fill = [], mart_updates.mart_refresh
+
+    def watched(spark, warehouse, users, products, sales):
+        plans.append(sales._jdf.queryExecution().optimizedPlan().toString())
+        return fill(spark, warehouse, users, products, sales)
+
+    monkeypatch.setattr(mart_updates, "mart_refresh", watched)
+    mart_updates.run_mart_delta_refresh(spark, sf0001)
+    assert len(plans) == 1 and "Window" not in plans[0]
+
+
 def test_sales_cube_does_not_move_a_copy_of_each_row_per_selection(spark):
     schema = "user_id string, sale_date date, category string, store_location string, payment_method string, total_amount decimal(10,2)"
     plan = sales_cube(spark.createDataFrame([], schema))._jdf.queryExecution().executedPlan().toString()
