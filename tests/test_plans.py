@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from ledgerline.plans import checks, dashboard, marts, reports, transforms
 from ledgerline.plans.marts import daily_sales_analytics, product_analytics, user_analytics
+from ledgerline.plans.purchases import sales_load_reconciliation
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming.sales import clean_batch
 
@@ -40,6 +41,11 @@ def test_marts_do_not_depend_on_partitioning(spark, sf0001, parts):
     assert _rows(daily_sales_analytics(split[1], split[2])) == _rows(daily_sales_analytics(products, sales))
 
 
+def test_extracts_are_dealt_out_before_their_copies_are_counted(spark, sf0001):
+    plan = sales_load_reconciliation(read_table(spark, sf0001, "purchases"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
+
+
 def test_a_streamed_batch_is_moved_once(spark, sf0001):
     plan = clean_batch(read_table(spark, sf0001, "purchases"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan
