@@ -48,13 +48,17 @@ def _apply_batch(warehouse: Warehouse, table: str, daily_table: str | None):
             days = [r["sale_date"] for r in best.select("sale_date").distinct().collect()]
         if not warehouse.exists(table):
             warehouse.create(table, T.StructType.fromDDL(PURCHASES_SCHEMA), primary_key=["sale_id"])
-        if daily_table is not None and days:
+        if daily_table is None:
+            # No figure reads the table between batches, so its stored sales stay where they are.
+            warehouse.add_versions(best, table, ["sale_id"], PRECEDENCE)
+            return
+        if days:
             # Once the sales are replaced, their old dates are gone; a replay of the batch reads them here.
             noted = f"{daily_table}_touched"
             warehouse.append(warehouse.spark.createDataFrame([(batch_id, d) for d in days], "batch_id bigint, date date"), noted)
             days = [r["date"] for r in warehouse.read(noted).where(F.col("batch_id") == batch_id).select("date").distinct().collect()]
         warehouse.upsert(best, table, ["sale_id"], precedence=PRECEDENCE)
-        if daily_table is not None and days:
+        if days:
             sales = warehouse.read(table)
             fresh = (sales.where(F.col("sale_date").isin(days))
                      .groupBy(F.col("sale_date").alias("date"))
@@ -95,6 +99,8 @@ def stream_sales(spark: SparkSession, warehouse: Warehouse, source_dir: str, che
     except Exception as exc:
         if max_batches is None or "_Stop" not in str(exc):
             raise
+    if warehouse.exists(table):
+        warehouse.settle(table)
     return query
 
 

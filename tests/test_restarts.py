@@ -92,3 +92,23 @@ def test_replay_after_a_stop_between_sales_and_daily_figures_moves_the_sale(spar
             apply(batch(2, 2), 1)
     apply(batch(2, 2), 1)
     assert [(r["date"], r["total_sales"]) for r in daily_revenue_view(wh).collect()] == [(dt.date(2024, 1, 2), 1)]
+
+
+def test_a_stream_without_daily_figures_leaves_stored_sales_in_place(spark, scratch):
+    # Invented sales; the second batch holds a correction, an older version and a new sale.
+    def batch(*rows):
+        return spark.createDataFrame([(s, "u", "p", 1, Decimal(a), Decimal(a), dt.date(2024, 1, 1), "x", "Cash", "f", dt.datetime(2024, 1, d)) for s, a, d in rows], PURCHASES_SCHEMA)
+
+    wh, table = Warehouse(spark, f"{scratch}/wh"), "raw_data.sales"
+    apply = _apply_batch(wh, table, None)
+    first, second = batch(("a", "1", 2), ("a", "1", 2), ("b", "2", 5)), batch(("a", "3", 4), ("b", "4", 3), ("c", "5", 4))
+    apply(first, 0)
+    stored = wh.metadata(table)["data"]
+    for _ in range(2):  # the second time as a replay after a stop
+        apply(second, 1)
+        assert wh.metadata(table)["data"][:len(stored)] == stored
+        assert {(r["sale_id"], int(r["total_amount"])) for r in wh.read(table).collect()} == {("a", 3), ("b", 2), ("c", 5)}
+        assert wh.row_count(table) == 3
+    wh.settle(table)
+    assert wh.metadata(table)["latest"] is None and wh.row_count(table) == 3
+    assert sum(spark.read.parquet(f"{scratch}/wh/{p['path']}").count() for p in wh.metadata(table)["data"]) == 3
