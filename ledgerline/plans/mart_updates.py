@@ -16,7 +16,7 @@ from ledgerline.functions.columns import ntz_lit
 from ledgerline.plans.etl import _warehouse, complete_sales, latest_sales
 from ledgerline.plans.marts import (
     DAILY_MART, DEFAULT_AS_OF, PRODUCT_MART, USER_MART, cleaned_inputs, daily_sales_analytics, mart_refresh,
-    product_analytics, user_analytics,
+    mart_sales, product_analytics, user_analytics,
 )
 from ledgerline.runtime import now_ntz, written_once
 from ledgerline.sinks.warehouse import Warehouse
@@ -50,7 +50,7 @@ def update_marts(warehouse: Warehouse, users: DataFrame, products: DataFrame, ex
     spark, run_ts = warehouse.spark, run_ts or now_ntz()
     new = extracts.where(F.col("extraction_timestamp") >= ntz_lit(since)).select("sale_id").distinct()
     moved = extracts.join(new, "sale_id", "left_semi").select("user_id", "product_id", "sale_date").distinct()
-    with written_once(spark, moved, latest_sales(extracts)) as (touched, sales):
+    with written_once(spark, moved, mart_sales(latest_sales(extracts))) as (touched, sales):
         def of(df: DataFrame, key: str) -> DataFrame:
             return df.join(touched.select(key).distinct(), key, "left_semi")
 
@@ -83,6 +83,6 @@ def run_mart_delta_refresh(spark: SparkSession, tables_dir: str, since: _dt.date
     users, products = cleaned_inputs(spark, tables_dir, ("users", "products"))
     with written_once(spark, users, products, complete_sales(read_table(spark, tables_dir, "purchases"))) as (users, products, extracts):
         earlier = extracts.where(F.col("extraction_timestamp") < ntz_lit(since))
-        with written_once(spark, latest_sales(earlier)) as (sales,):
+        with written_once(spark, mart_sales(latest_sales(earlier))) as (sales,):
             mart_refresh(spark, wh, users, products, sales)
         return update_marts(wh, users, products, extracts, since)

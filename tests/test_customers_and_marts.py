@@ -160,3 +160,16 @@ def test_sales_cube_does_not_move_a_copy_of_each_row_per_selection(spark):
     schema = "user_id string, sale_date date, category string, store_location string, payment_method string, total_amount decimal(10,2)"
     plan = sales_cube(spark.createDataFrame([], schema))._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan and plan.count("Exchange hashpartitioning") == 3
+
+
+def test_marts_are_filled_from_the_columns_they_read(spark, sf0001, monkeypatch):
+    handed, fill = [], marts.mart_refresh
+
+    def watched(spark, warehouse, users, products, sales):
+        handed.append(sales.columns)
+        return fill(spark, warehouse, users, products, sales)
+
+    monkeypatch.setattr(marts, "mart_refresh", watched)
+    rows = {r["mart"]: (r["rows_upserted"], r["rows_after"]) for r in marts.run_mart_refresh(spark, sf0001).collect()}
+    assert handed == [["user_id", "product_id", "total_amount", "sale_date", "store_location"]]
+    assert rows.keys() == {"user_analytics", "product_analytics", "sales_analytics"} and all(new == stored > 0 for new, stored in rows.values())
