@@ -15,12 +15,12 @@ from ledgerline.operators.clean import q
 def top_value_per_group(counts: DataFrame, key: str, value: str, count: str = "n") -> DataFrame:
     """(key, value) with the largest count per key; ties go to the smallest value.
 
-    `counts` holds one row per (key, value). `min_by` over (-count, value) is a
+    `counts` holds one row per (key, value). The minimum of (-count, value) is a
     streaming aggregate with map-side partials, so a key with many values never
     has them gathered into one buffer.
     """
     order = F.struct((-F.col(count)).alias("neg"), F.col(value).alias("v"))
-    return counts.groupBy(key).agg(F.min_by(F.col(value), order).alias(value))
+    return counts.groupBy(key).agg(F.min(order)["v"].alias(value))
 
 
 def _agg_expr(column: str, func, order_by: Sequence[str] = ()) -> Column:

@@ -173,3 +173,13 @@ def test_marts_are_filled_from_the_columns_they_read(spark, sf0001, monkeypatch)
     rows = {r["mart"]: (r["rows_upserted"], r["rows_after"]) for r in marts.run_mart_refresh(spark, sf0001).collect()}
     assert handed == [["user_id", "product_id", "total_amount", "sale_date", "store_location"]]
     assert rows.keys() == {"user_analytics", "product_analytics", "sales_analytics"} and all(new == stored > 0 for new, stored in rows.values())
+
+
+def test_marts_move_sales_once_per_figure(spark):
+    products = spark.createDataFrame([], "product_id string, category string")
+    sales = spark.createDataFrame([], "user_id string, product_id string, sale_date date, store_location string, total_amount decimal(10,2)")
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    aggregates = [line for line in plan(marts.product_analytics(products, sales)) if "Aggregate [" in line]
+    assert not any("collect_set" in line and "user_id" in line for line in aggregates)
+    counted = [line for line in plan(marts._category_sales(sales, products, "user_id")) if "Aggregate [" in line]
+    assert len(counted) == 1
